@@ -18,13 +18,13 @@ def _col(c) -> Column:
 def parse_iso_date(c) -> Column:
     """A yyyy-mm-dd date; anything else (or an impossible date) is null."""
     s = strip_ws(_col(c))
-    return F.when(s.rlike(_ISO), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(_ISO), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def parse_compact_date(c) -> Column:
     """Registry dates written yyyymmdd; all zeros, empty or impossible give null."""
     s = strip_ws(_col(c))
-    return F.when(s.rlike(r"^\d{8}$") & (s != "00000000"), F.try_to_date(s, F.lit("yyyyMMdd")))
+    return F.when(s.rlike(r"^\d{8}$") & (s != "00000000"), F.try_to_date(s, "yyyyMMdd"))
 
 
 def parse_br_date(c) -> tuple[Column, Column]:
@@ -40,9 +40,9 @@ def parse_br_date(c) -> tuple[Column, Column]:
     marker = s.startswith("#") | F.lower(s).startswith("sem ")
     br = s.rlike(_BR)
     iso = s.rlike(_ISO)
-    iso_date = F.try_to_date(s, F.lit("yyyy-MM-dd"))
+    iso_date = F.try_to_date(s, "yyyy-MM-dd")
     date = (F.when(s.isNull() | marker, F.lit(None).cast("date"))
-            .when(br, F.try_to_date(s, F.lit("d/M/yyyy")))
+            .when(br, F.try_to_date(s, "d/M/yyyy"))
             .when(iso, iso_date))
     ok = s.isNull() | marker | br | (iso & iso_date.isNotNull())
     return date, ok
