@@ -7,7 +7,8 @@ from __future__ import annotations
 from importlib import resources
 
 # Named fragments other statements include as "{name}".
-_FRAGMENTS = ["parsed_expenses"]
+_FRAGMENTS = ["parsed_expenses", "federal_candidates", "federal_assets", "federal_donations",
+              "conformed_donations"]
 
 
 def reference_sql(name: str) -> str:
