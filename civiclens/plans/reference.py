@@ -8,7 +8,7 @@ from importlib import resources
 
 # Named fragments other statements include as "{name}".
 _FRAGMENTS = ["parsed_expenses", "federal_candidates", "federal_assets", "federal_donations",
-              "conformed_donations", "roster_latest"]
+              "conformed_donations", "roster_latest", "accepted_votes"]
 
 
 def reference_sql(name: str) -> str:
