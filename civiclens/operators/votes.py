@@ -19,7 +19,12 @@ SENATE_RECODE = {"P-NRV": "Abstenção"}
 EDGE_TYPES = {"Sim": "VOTOU_SIM", "Não": "VOTOU_NAO", "Abstenção": "VOTOU_ABSTENCAO",
               "Ausente": "VOTOU_AUSENTE", "Obstrução": "VOTOU_OBSTRUCAO"}
 ROLL_CALL = ["source", "id_votacao", "data"]
-ORDER = F.struct("run_date", "page", "pos")
+ORDER_COLUMNS = ["run_date", "page", "pos"]
+
+
+def vote_order():
+    """Position of a vote row: crawl run, then page, then place on the page."""
+    return F.struct(*ORDER_COLUMNS)
 
 
 def _known(v):
@@ -45,7 +50,7 @@ def conform_votes(votes: DataFrame) -> tuple[DataFrame, DataFrame]:
     recoded = F.coalesce(F.create_map(*[F.lit(x) for kv in SENATE_RECODE.items() for x in kv])[F.col("_v")],
                          F.col("_v"))
     rows = (ok.groupBy("source", "legislator_id", "id_votacao", "data")
-            .agg(F.max_by(F.col("_v"), ORDER).alias("_v"), F.max(ORDER).alias("_order"))
+            .agg(F.max_by(F.col("_v"), vote_order()).alias("_v"), F.max(vote_order()).alias("_order"))
             .withColumn("_v", F.when(F.col("source") == "senado", recoded).otherwise(F.col("_v"))))
     accepted = rows.select(
         "source", F.col("legislator_id").cast("string").alias("mandatario_id_externo"),
@@ -59,8 +64,8 @@ def roll_call_headers(votes: DataFrame) -> DataFrame:
     """One header per roll call with its description and bill id (the
     last non-null ones in crawl order)."""
     return (votes.groupBy(*ROLL_CALL)
-            .agg(F.max_by("descricao", F.when(F.col("descricao").isNotNull(), ORDER)).alias("descricao"),
-                 F.max_by("id_proposicao", F.when(F.col("id_proposicao").isNotNull(), ORDER)).alias("id_proposicao"),
+            .agg(F.max_by("descricao", F.when(F.col("descricao").isNotNull(), vote_order())).alias("descricao"),
+                 F.max_by("id_proposicao", F.when(F.col("id_proposicao").isNotNull(), vote_order())).alias("id_proposicao"),
                  F.count(F.lit(1)).alias("n_votos"))
             .withColumnRenamed("id_votacao", "id_externo"))
 
