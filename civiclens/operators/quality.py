@@ -139,8 +139,11 @@ def privacy_gate(tables: dict[str, DataFrame], exempt: dict[str, Sequence[str]]
                 [(name, 0)], "table_name string, violations bigint"))
             continue
         flagged = df.filter(bad)
-        one = flagged.select(F.lit(1).alias("_hit")).limit(1)
-        gated[name] = df.join(F.broadcast(one), F.lit(True), "left_anti")
+        # At most one row, keyed on a constant: an equi anti join that
+        # empties the table when a violation exists.
+        one = flagged.select(F.lit(1).alias("_gate")).limit(1)
+        gated[name] = (df.withColumn("_gate", F.lit(1)).join(F.broadcast(one), "_gate", "left_anti")
+                       .drop("_gate"))
         reports.append(flagged.agg(F.count(F.lit(1)).alias("violations"))
                        .select(F.lit(name).alias("table_name"), "violations"))
     report = reports[0]

@@ -9,7 +9,8 @@ from importlib import resources
 # Named fragments other statements include as "{name}".
 _FRAGMENTS = ["parsed_expenses", "federal_candidates", "federal_assets", "federal_donations",
               "conformed_donations", "roster_latest", "accepted_votes",
-              "current_contracts", "ingested_partners", "partner_links"]
+              "current_contracts", "ingested_partners", "partner_links",
+              "gazette_publications", "lawsuit_hits"]
 
 
 def reference_sql(name: str) -> str:

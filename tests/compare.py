@@ -40,12 +40,13 @@ def _norm(v):
         return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        # a nested struct: compared by field name, like DuckDB's dicts
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     return v
