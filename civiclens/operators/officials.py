@@ -48,6 +48,12 @@ def link_officials(records: DataFrame) -> DataFrame:
     name key of coalesce(nome_civil, nome); with no or several such
     records it stands alone. The person id is the smallest
     'source:id_externo' of the person.
+
+    Each (state, name key) group is reduced to its size and its two
+    smallest and largest records, which is all the rule needs: a record
+    has a single other exactly when its group has two records. No pairs
+    are formed, so a common name held by many records costs one
+    aggregate, not the square of its size.
     """
     r = records.select(*KEY, "uf", "cpf_hash",
                        name_key(F.coalesce(F.col("nome_civil"), F.col("nome"))).alias("_name"),
@@ -56,18 +62,18 @@ def link_officials(records: DataFrame) -> DataFrame:
     by_hash = (r.filter(F.col("cpf_hash").isNotNull()).groupBy("cpf_hash")
                .agg(F.min_by("_rid", "_ord").alias("_hash_pid")))
     r = r.join(by_hash, "cpf_hash", "left")
-    own = F.coalesce(F.col("_hash_pid"), F.col("_rid"))
-    r = r.withColumn("_pid", own)
-    unhashed = r.filter(F.col("cpf_hash").isNull())
-    others = r.select(F.col("uf").alias("_uf"), F.col("_name").alias("_n"), F.col("_rid").alias("_orid"),
-                      F.col("_pid").alias("_opid"), F.col("_ord").alias("_oord"), F.col("cpf_hash").alias("_oh"))
-    pairs = unhashed.join(others, (F.col("uf") == F.col("_uf")) & (F.col("_name") == F.col("_n"))
-                          & (F.col("_rid") != F.col("_orid")), "inner")
-    single = (pairs.groupBy("_rid")
-              .agg(F.count(F.lit(1)).alias("_m"), F.first("_opid").alias("_opid"),
-                   F.first("_orid").alias("_orid"), F.first("_oh").alias("_oh"))
-              .filter(F.col("_m") == 1))
-    out = r.join(single.select("_rid", "_opid", "_orid", "_oh"), "_rid", "left")
+    r = r.withColumn("_pid", F.coalesce(F.col("_hash_pid"), F.col("_rid")))
+    rec = F.struct("_rid", "_pid", "cpf_hash")
+    groups = (r.filter(F.col("uf").isNotNull() & F.col("_name").isNotNull())
+              .select("uf", "_name", "_rid", rec.alias("_rec")).distinct()
+              .groupBy("uf", "_name")
+              .agg(F.count(F.lit(1)).alias("_m"), F.min("_rec").alias("_lo"), F.max("_rec").alias("_hi"))
+              .filter(F.col("_m") == 2))
+    out = r.join(groups, ["uf", "_name"], "left")
+    other = F.when(F.col("_lo._rid") == F.col("_rid"), F.col("_hi")).otherwise(F.col("_lo"))
+    out = (out.withColumn("_other", F.when(F.col("_m") == 2, other))
+           .withColumn("_opid", F.col("_other._pid")).withColumn("_orid", F.col("_other._rid"))
+           .withColumn("_oh", F.col("_other.cpf_hash")))
     # An unhashed match joins the other record's person; two unhashed
     # records matching each other take the smaller id of the pair.
     matched_pid = F.when(F.col("_oh").isNotNull(), F.col("_opid")) \
