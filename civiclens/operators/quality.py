@@ -15,7 +15,9 @@ def dedup_first(df: DataFrame, key: Sequence[str] | None = None) -> tuple[DataFr
 
     Identity is ``key`` or, without one, the whole row (``_seq`` excluded);
     null equals null. ``kept`` carries ``dup_count``, the number of further
-    copies dropped, and the first ``_seq`` when the input has one.
+    copies dropped, and the first ``_seq`` when the input has one. Without a
+    key, ``duplicates`` holds each repeated row once with its ``dup_count``;
+    with a key, it holds every row that is not its key's first.
 
     Both sides are aggregations, so Spark combines map-side before the
     shuffle and no group is gathered row by row.
@@ -28,11 +30,11 @@ def dedup_first(df: DataFrame, key: Sequence[str] | None = None) -> tuple[DataFr
             aggs.append(F.min(SEQ).alias(SEQ))
         kept = df.groupBy(*cols).agg(*aggs)
         kept = kept.withColumn("dup_count", F.col("_n") - 1).drop("_n")
-        # Equal rows are indistinguishable, so the dropped copies are the
-        # kept row repeated dup_count times.
-        duplicates = (kept.filter(F.col("dup_count") > 0)
-                      .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("dup_count"))))
-                      .select(*cols))
+        # Equal rows are indistinguishable, so the dropped copies are stated
+        # as the repeated row once with its count of dropped copies. Writing
+        # the copies out one by one would put a whole group of copies into
+        # the single task that holds its aggregated row.
+        duplicates = kept.filter(F.col("dup_count") > 0).select(*cols, "dup_count")
         return kept, duplicates
     if not has_seq:
         raise ValueError("keyed dedup needs _seq to know which row came first")

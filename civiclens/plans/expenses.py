@@ -41,8 +41,8 @@ def expense_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_first(spark: SparkSession, tables_dir: str, side_output: str | None = None) -> DataFrame:
-    """Kept expense rows with their ``dup_count``; the dropped copies are
-    written as a side output."""
+    """Kept expense rows with their ``dup_count``; the repeated rows, each
+    once with its number of dropped copies, are written as a side output."""
     kept, dups = expenses_kept(spark, tables_dir)
     out = side_output or new_run_dir(spark, "expense_duplicates")
     dups.write.mode("overwrite").parquet(out)
