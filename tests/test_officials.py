@@ -46,3 +46,32 @@ def test_link_matches_the_rule(spark):
     assert got == _brute_force(rows)
     assert got[("senado", "6")] == ("senado:6", "name") and got[("tse", "901")] == ("senado:6", "name")
     assert got[("senado", "7")] == ("tse:902", "name")
+
+
+def test_graph_properties_are_text_without_nulls(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from civiclens.operators import graph as GR
+    nodes = spark.createDataFrame([("a", 1, Decimal("2.50"), dt.date(2024, 1, 2), None)],
+                                  "k string, n int, v decimal(18,2), d date, e string")
+    v = GR.vertices(nodes, "L", ["k", "n"], ["v", "d", "e"]).collect()[0]
+    assert v.id == "L:a|1"
+    assert v.propriedades == {"v": "2.50", "d": "2024-01-02"}
+    e = GR.edges(nodes, "T", "L", ["k"], "M", ["n"], []).collect()[0]
+    assert (e.origem, e.destino, e.propriedades) == ("L:a", "M:1", {})
+
+
+def test_exported_edges_have_both_endpoints(spark):
+    from pyspark.sql import functions as F
+
+    from civiclens.plans.graph import export_graph
+
+    from .conftest import sf_dir
+    g = export_graph(spark, sf_dir("sf0.01"))
+    ids = g.filter(F.col("elemento") == "vertice").select(F.col("id").alias("vid"))
+    e = g.filter(F.col("elemento") == "aresta").select("origem", "destino")
+    assert e.count() > 0
+    assert e.join(ids, F.col("origem") == F.col("vid"), "left_anti").count() == 0
+    assert e.join(ids, F.col("destino") == F.col("vid"), "left_anti").count() == 0
+    assert g.filter(F.col("elemento") == "vertice").groupBy("id").count().filter("count > 1").count() == 0
