@@ -75,3 +75,34 @@ def test_exported_edges_have_both_endpoints(spark):
     assert e.join(ids, F.col("origem") == F.col("vid"), "left_anti").count() == 0
     assert e.join(ids, F.col("destino") == F.col("vid"), "left_anti").count() == 0
     assert g.filter(F.col("elemento") == "vertice").groupBy("id").count().filter("count > 1").count() == 0
+
+
+def test_resolve_by_name_priorities(spark):
+    from pyspark.sql import functions as F
+
+    from civiclens.operators.linking import resolve_by_name
+    # names made up for the test
+    rows = spark.createDataFrame([("r1", "Ana Lima"), ("r2", "BRUNO REIS"), ("r3", "Caio"), ("r4", None)],
+                                 "rid string, nome string")
+    batch = spark.createDataFrame([("camara", "9", "ANA LIMA", 1), ("camara", "8", "Ana  Lima", 2),
+                                   ("camara", "7", "ana lima", 3)],
+                                  "source string, id_externo string, nome string, o int")
+    stored = spark.createDataFrame([("camara", "3", "Ana Lima"), ("senado", "5", "Bruno Réis"),
+                                    ("camara", "4", "bruno reis")],
+                                   "source string, id_externo string, nome string")
+    out = resolve_by_name(rows, "nome", batch, stored, ["source", "id_externo"], F.col("o"))
+    got = {r.rid: (r.oficial.id_externo if r.oficial else None, r.via, r.ambiguo) for r in out.collect()}
+    assert got["r1"] == ("7", "lote", False)
+    assert got["r2"] == ("4", "armazenado", True)
+    assert got["r3"] == (None, None, False) and got["r4"] == (None, None, False)
+
+
+def test_surrogate_ids_are_stable_and_resolved(spark):
+    from civiclens.operators.linking import ForeignKey, resolve_foreign_keys, surrogate_id
+    links = spark.createDataFrame([("camara", "1"), ("camara", "2"), (None, "1")], "s string, i string")
+    dim = spark.createDataFrame([("camara", "1"), ("camara", "1")], "source string, id_externo string")
+    out = resolve_foreign_keys(links, [ForeignKey(["s", "i"], dim, ["source", "id_externo"], "t", "fk")])
+    got = {(r.s, r.i): r.fk for r in out.collect()}
+    expected = links.select(surrogate_id("t", ["s", "i"]).alias("x")).first().x
+    assert got == {("camara", "1"): expected, ("camara", "2"): None, (None, "1"): None}
+    assert len(expected) == 64
