@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 from civiclens.sources.tables import read_table
 
 
-def read_pages(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
-    """Pages of one API source with ``doc``, the parsed body (null when the
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """``pages`` with ``doc``, the body parsed as VARIANT (null when the
     body is not valid JSON)."""
-    pages = read_table(spark, tables_dir, "api_pages").filter(F.col("source") == source)
     return pages.withColumn("doc", F.try_parse_json("body"))
 
 
+def read_pages(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
+    """Pages of one API source with ``doc``, the parsed body."""
+    return parse_pages(read_table(spark, tables_dir, "api_pages").filter(F.col("source") == source))
+
+
 def shape(v: Column) -> Column:
     """The JSON type of a variant value: OBJECT, ARRAY, STRING, ... or null."""
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
