@@ -8,11 +8,12 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Any Unicode white space at either end (Spark's trim only removes spaces).
-_OUTER_WS = r"(?U)^\s+|\s+$"
-# White space and double quotes at either end, removed together so that a
-# second pass finds nothing left to remove.
-_OUTER_WS_QUOTES = r'(?U)^[\s"]+|[\s"]+$'
+# The Unicode White_Space characters: tab to carriage return, space, next
+# line, no-break space, Ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space. Spark's trim only removes the plain space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
+               "\u200a\u2028\u2029\u202f\u205f\u3000")
 
 # Null markers of the election dumps, compared after stripping.
 ELECTION_NULLS = ["", "#NULO#", "#NULO", "#NE#", "#NE", "-1"]
@@ -25,8 +26,10 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove outer white space of any kind (tabs, newlines, Unicode spaces)."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    """Remove outer white space of any kind (tabs, newlines, Unicode spaces).
+    A character-set trim, not a regular expression, so it stays cheap where
+    the optimizer repeats it inside pushed-down filters."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def null_if_blank(c) -> Column:
@@ -36,8 +39,9 @@ def null_if_blank(c) -> Column:
 
 
 def clean_sentinel(c, markers: list[str] = ELECTION_NULLS) -> Column:
-    """Strip outer white space and quotes; a null marker becomes null."""
-    s = F.regexp_replace(_col(c), _OUTER_WS_QUOTES, "")
+    """Strip outer white space and double quotes (together, so nothing is
+    left for a second pass); a null marker becomes null."""
+    s = F.btrim(_col(c), F.lit(WHITE_SPACE + '"'))
     return F.when(~s.isin(*markers), s)
 
 

@@ -84,3 +84,11 @@ def test_functions_stay_on_the_jvm(spark):
     df = _one_col(spark, ["1.234,56"]).select(parse_number("v", "auto").alias("x"), name_key(F.col("v")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_strip_matches_the_unicode_white_space_class(spark):
+    from civiclens.functions.text import strip_ws
+    chars = [chr(cp) for cp in range(0x0, 0x3100) if cp not in range(0xD800, 0xE000)]
+    df = spark.createDataFrame([(f"{c}{c}x{c}y{c}",) for c in chars], "v string")
+    diff = df.filter(strip_ws("v") != F.regexp_replace("v", r"(?U)^\s+|\s+$", ""))
+    assert diff.count() == 0
