@@ -150,3 +150,18 @@ def conform_donations(donations: DataFrame, salt: str) -> tuple[DataFrame, DataF
                .agg(F.min_by("doador_nome", F.col(SEQ)).alias("nome"))
                .withColumn("tipo", F.lit("Doador")))
     return out, persons
+
+
+def ingest_campaign_expenses(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Campaign expenses of each dump year's federal candidates that have a
+    contracted amount and an origin; the date is day/month/year."""
+    d = clean_strings(rows, keep=("vr_despesa_contratada",))
+    d = restrict_to_candidates(d, sets)
+    date, ok = parse_br_date("dt_despesa")
+    extra = [SEQ] if SEQ in rows.columns else []
+    return (d.withColumn("valor", parse_number("vr_despesa_contratada", "strict")).withColumn("_ok", ok)
+            .filter(F.col("valor").isNotNull() & F.col("ds_origem_despesa").isNotNull() & F.col("_ok"))
+            .select("sq_candidato", election_year().alias("ano_eleicao"), "valor",
+                    F.col("ds_origem_despesa").alias("tipo_despesa"), F.col("nm_fornecedor").alias("nome_fornecedor"),
+                    F.col("nr_cpf_cnpj_fornecedor").alias("cnpj_cpf_fornecedor"), date.alias("data_despesa"),
+                    F.col("ds_despesa").alias("descricao"), *extra))

@@ -228,3 +228,70 @@ def flatten_contracts(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = (shape(F.col("e")) == "OBJECT") & numero.isNotNull()
     good, bad = _split(e, ok, "contrato sem numero", ["page_id", "pos", *fields])
     return good, bad.unionByName(bad_bodies(pages))
+
+
+def flatten_bills(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Chamber bill pages (``dados[]``): id, type, number, year and summary;
+    status, theme and author are not in these pages and stay null."""
+    e = _elements(pages, "$.dados")
+    fields = [get("e", "$.id", "bigint").alias("id"), get("e", "$.siglaTipo").alias("tipo"),
+              get("e", "$.numero", "int").alias("numero"), get("e", "$.ano", "int").alias("ano"),
+              get("e", "$.ementa").alias("ementa"), F.lit(None).cast("string").alias("situacao"),
+              F.lit(None).cast("string").alias("tema"), F.lit(None).cast("bigint").alias("id_autor")]
+    ok = ((shape(F.col("e")) == "OBJECT") & get("e", "$.id", "bigint").isNotNull()
+          & get("e", "$.numero", "int").isNotNull() & get("e", "$.ano", "int").isNotNull())
+    good, bad = _split(e, ok, "proposicao sem id, numero ou ano", ["page_id", "pos", *fields])
+    return good, bad.unionByName(bad_bodies(pages))
+
+
+def flatten_senate_bills(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Senate bill pages: the list sits under an optional
+    ``ListaMateriasTramitando`` wrapper, at ``Materias`` or
+    ``Materias.Materia``. Zero-padded numbers become integers; an absent
+    number is 0; an element whose number is not numeric is quarantined."""
+    root = F.coalesce(get("doc", "$.ListaMateriasTramitando.Materias", "variant"), get("doc", "$.Materias", "variant"))
+    lst = F.when(shape(root) == "OBJECT", F.coalesce(get(root, "$.Materia", "variant"), root)).otherwise(root)
+    base = pages.filter(F.col("doc").isNotNull()).select("page_id", lst.alias("_l"))
+    e = base.select("page_id", F.posexplode(as_array(F.col("_l"))).alias("pos", "e"))
+    ident = "$.IdentificacaoMateria"
+    num_text = get("e", f"{ident}.NumeroMateria")
+    numero = F.when(num_text.isNull(), F.lit(0)).otherwise(num_text.try_cast("int"))
+    fields = [get("e", f"{ident}.CodigoMateria").alias("codigo"), get("e", f"{ident}.SiglaSubtipoMateria").alias("tipo"),
+              numero.alias("numero"), get("e", f"{ident}.AnoMateria").try_cast("int").alias("ano"),
+              get("e", "$.Ementa").alias("ementa"), get("e", "$.SituacaoAtual").alias("situacao"),
+              get("e", "$.Autor").alias("autor")]
+    ok = (shape(F.col("e")) == "OBJECT") & numero.isNotNull() & get("e", f"{ident}.CodigoMateria").isNotNull()
+    good, bad = _split(e, ok, "materia invalida", ["page_id", "pos", *fields])
+    return good, bad.unionByName(bad_bodies(pages))
+
+
+def assemble_caucuses(header_pages: DataFrame, member_pages: DataFrame) -> DataFrame:
+    """Chamber caucuses (``dados[]``: id, titulo, idLegislatura) with the
+    member ids of their member pages (context ``id_frente``); null and zero
+    ids are dropped. A caucus without members keeps an empty list."""
+    h = _elements(header_pages, "$.dados").select(
+        get("e", "$.id", "bigint").alias("id"), get("e", "$.titulo").alias("titulo"),
+        get("e", "$.idLegislatura", "int").alias("id_legislatura")).filter(F.col("id").isNotNull())
+    m = _elements(member_pages, "$.dados").select(
+        F.col("context")["id_frente"].try_cast("bigint").alias("id"), "page", "pos",
+        get("e", "$.id", "bigint").alias("membro"))
+    members = (m.filter(F.col("membro").isNotNull() & (F.col("membro") != 0))
+               .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("page", "pos", "membro"))).alias("_m")))
+    return (h.dropDuplicates(["id"]).join(members, "id", "left")
+            .select("id", "titulo", "id_legislatura",
+                    F.coalesce(F.transform("_m", lambda x: x["membro"]), F.array().cast("array<bigint>"))
+                    .alias("membros")))
+
+
+def conform_bills(chamber: DataFrame, senate: DataFrame) -> DataFrame:
+    """Bills of both houses as one table keyed by (tipo, numero, ano), the
+    source id carried along; the senate has no theme. Of two rows with one
+    key the chamber's comes first, then the higher source id."""
+    c = chamber.select(F.lit("camara").alias("source"), F.col("id").cast("string").alias("id_externo"),
+                       "tipo", "numero", "ano", "ementa", "tema", "situacao")
+    s = senate.select(F.lit("senado").alias("source"), F.col("codigo").alias("id_externo"), "tipo", "numero",
+                      "ano", "ementa", F.lit(None).cast("string").alias("tema"), "situacao")
+    both = c.unionByName(s)
+    keep = F.struct(F.when(F.col("source") == "camara", 1).otherwise(0), "id_externo")
+    return (both.groupBy("tipo", "numero", "ano").agg(F.max_by(F.struct(*both.columns), keep).alias("b"))
+            .select("b.*"))

@@ -85,3 +85,52 @@ def conform_partners(partners: DataFrame, salt: str) -> tuple[DataFrame, DataFra
                .withColumn("tipo", F.lit("Socio")))
     errors = partners.filter(error).select("cnpj_basico", F.lit("cpf do socio invalido").alias("reason"))
     return links.drop("nome_socio"), persons, errors
+
+
+ESTABLISHMENT_COLUMNS = ["cnpj_basico", "cnpj_ordem", "cnpj_dv", "situacao_cadastral", "data_situacao",
+                         "cnae_principal", "cnaes_secundarios", "logradouro", "municipio", "uf", "cep"]
+
+
+def ingest_establishments(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(establishments, rejected)`` from establishment dump rows.
+
+    All three id parts are required. Secondary industries are split on
+    commas with blanks dropped; the street is its type and name joined,
+    null without a name; the status date is compact (yyyymmdd)."""
+    ok = _present("cnpj_basico") & _present("cnpj_ordem") & _present("cnpj_dv")
+    extra = [c for c in (SEQ,) if c in rows.columns]
+    secondary = F.filter(F.transform(F.split(F.coalesce(F.col("cnae_fiscal_secundaria"), F.lit("")), ","),
+                                     lambda x: strip_ws(x)), lambda x: x != "")
+    street_name = _optional("logradouro")
+    street = F.when(street_name.isNotNull(), F.concat_ws(" ", _optional("tipo_logradouro"), street_name))
+    r = rows.withColumn("_ok", ok)
+    good = r.filter("_ok").select(
+        strip_ws("cnpj_basico").alias("cnpj_basico"), strip_ws("cnpj_ordem").alias("cnpj_ordem"),
+        strip_ws("cnpj_dv").alias("cnpj_dv"), _optional("situacao_cadastral").alias("situacao_cadastral"),
+        parse_compact_date("data_situacao_cadastral").alias("data_situacao"),
+        _optional("cnae_fiscal_principal").alias("cnae_principal"), secondary.alias("cnaes_secundarios"),
+        street.alias("logradouro"), _optional("municipio").alias("municipio"), _optional("uf").alias("uf"),
+        _optional("cep").alias("cep"), *extra)
+    bad = r.filter(~F.col("_ok")).select(*extra, F.lit("identificador incompleto").alias("reason"))
+    return good, bad
+
+
+def conform_establishments(est: DataFrame) -> DataFrame:
+    """Company enrichments: the full 14-digit id, its root, main industry,
+    status, city and state."""
+    extra = [SEQ] if SEQ in est.columns else []
+    return est.select(F.concat("cnpj_basico", "cnpj_ordem", "cnpj_dv").alias("cnpj"), "cnpj_basico",
+                      "cnae_principal", F.col("situacao_cadastral").alias("situacao"), "municipio", "uf", *extra)
+
+
+ENRICHMENT_FIELDS = ["cnae_principal", "situacao", "municipio", "uf"]
+
+
+def enrich_companies(companies: DataFrame, enrichments: DataFrame, order: str = SEQ) -> DataFrame:
+    """Company nodes with establishment fields merged by root: per field the
+    last non-null value of the company's establishments (in ``order``).
+    Roots with establishments but no company get a node of their own."""
+    per_root = enrichments.groupBy("cnpj_basico").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(c) for c in ENRICHMENT_FIELDS])
+    base = companies.drop(*[c for c in ENRICHMENT_FIELDS if c in companies.columns])
+    return base.join(per_root, "cnpj_basico", "full_outer")
