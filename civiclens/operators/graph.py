@@ -52,3 +52,9 @@ def export_graph(parts: Sequence[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def write_graph(graph: DataFrame, path: str) -> None:
+    """Write the export as Parquet, one folder per element kind and label,
+    so a loader can read each label and edge type alone."""
+    graph.write.mode("overwrite").partitionBy("elemento", "rotulo").parquet(path)

@@ -75,3 +75,26 @@ def resolve_foreign_keys(links: DataFrame, fks: Sequence[ForeignKey]) -> DataFra
             cond = c if cond is None else cond & c
         out = out.join(keys, cond, "left").drop(*[f"_fk_{l}" for l in fk.link_cols])
     return out
+
+
+# The office holder's name in an agency text such as "Gabinete do Deputado
+# Fulano de Tal" or "Gabinete da Senadora Fulana": the words after the title.
+OFFICE_HOLDER = r"(?iU)gabinete\s+d[oa]\s+(?:deputad[oa](?:\s+federal)?|senador[a]?)\s+([\p{L} .'-]+?)\s*(?:[,;(]|$)"
+
+
+def hiring_edges(hirings: DataFrame, batch: DataFrame, stored: DataFrame, keys: Sequence[str],
+                 batch_order: Column, pattern: str = OFFICE_HOLDER) -> tuple[DataFrame, DataFrame]:
+    """CONTRATOU edges official -> hired person.
+
+    ``hirings`` carry the hiring agency text ``orgao`` and the person's
+    ``pessoa_cpf_hash``. The office holder's name is taken from ``orgao``
+    with ``pattern`` (first group) and resolved by name as in
+    ``resolve_by_name``. Returns ``(edges, unresolved)``; hirings whose
+    agency names no office holder are unresolved too."""
+    h = hirings.withColumn("_titular", F.nullif(F.trim(F.regexp_extract("orgao", pattern, 1)), F.lit("")))
+    r = resolve_by_name(h, "_titular", batch, stored, keys, batch_order)
+    edges = r.filter(F.col("oficial").isNotNull()).select(
+        *[F.col(f"oficial.{k}").alias(k) for k in keys], "pessoa_cpf_hash", "cargo", "data_publicacao", "via",
+        "ambiguo")
+    unresolved = r.filter(F.col("oficial").isNull()).select("pessoa_cpf_hash", "orgao", "cargo", "data_publicacao")
+    return edges, unresolved

@@ -106,3 +106,22 @@ def test_surrogate_ids_are_stable_and_resolved(spark):
     expected = links.select(surrogate_id("t", ["s", "i"]).alias("x")).first().x
     assert got == {("camara", "1"): expected, ("camara", "2"): None, (None, "1"): None}
     assert len(expected) == 64
+
+
+def test_hiring_edges_from_agency_text(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from civiclens.operators.linking import hiring_edges
+    # made-up agencies and names for the test
+    hirings = spark.createDataFrame(
+        [("h1", "Gabinete do Deputado Ana Lima, Câmara", "Assessor", dt.date(2024, 1, 1)),
+         ("h2", "GABINETE DA SENADORA Bruna Reis", "Assessora", dt.date(2024, 2, 1)),
+         ("h3", "Ministério da Educação", "Chefe", dt.date(2024, 3, 1))],
+        "pessoa_cpf_hash string, orgao string, cargo string, data_publicacao date")
+    batch = spark.createDataFrame([("camara", "1", "ANA LIMA", 1)], "source string, id_externo string, nome string, o int")
+    stored = spark.createDataFrame([("senado", "9", "Bruna Réis")], "source string, id_externo string, nome string")
+    edges, unresolved = hiring_edges(hirings, batch, stored, ["source", "id_externo"], F.col("o"))
+    assert sorted((r.id_externo, r.pessoa_cpf_hash) for r in edges.collect()) == [("1", "h1"), ("9", "h2")]
+    assert [r.pessoa_cpf_hash for r in unresolved.collect()] == ["h3"]
