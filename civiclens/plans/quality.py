@@ -137,3 +137,22 @@ def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.col("duplicate").cast("bigint"), F.col("invalid").cast("bigint"))
         out = c if out is None else out.unionByName(c)
     return out
+
+
+def enforce_record_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every source table with a declared record type, validated against
+    it: rows per table and outcome (``valid`` or the failed rules)."""
+    from civiclens.operators.record_contracts import CONTRACTS, enforce_contract
+    out = None
+    for name, fields in CONTRACTS.items():
+        table, _, source = name.partition("/")
+        df = read_table(spark, tables_dir, table)
+        if source:
+            df = df.filter(F.col("source") == source)
+        valid, errors = enforce_contract(df, fields)
+        counts = (valid.select(F.lit("valid").alias("outcome"))
+                  .unionByName(errors.select(F.col("reason").alias("outcome")))
+                  .groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
+                  .select(F.lit(name).alias("record_type"), "outcome", "rows"))
+        out = counts if out is None else out.unionByName(counts)
+    return out

@@ -77,3 +77,19 @@ def test_privacy_gate_finds_raw_ids(spark):
     table = spark.createDataFrame([("52601815908", "x"), (None, "y")], "cpf_socio string, nome string")
     gated, _ = privacy_gate({"t": table})
     assert gated["t"].count() == 0
+
+
+def test_record_contract_rules(spark):
+    from civiclens.operators.record_contracts import Field, enforce_contract
+    fields = [Field("id", "int", True), Field("nome", required=True), Field("valor", "money", True),
+              Field("dia", "date"), Field("url", "url"), Field("voto", "enum", values=("Sim", "Não")),
+              Field("ausente_na_tabela", "text", True)]
+    df = spark.createDataFrame(
+        [("1", "", "1.234,50", "2024-01-31", "https://x.example.org/a", " Sim "),
+         ("x", None, "n/d", "31/01/2024", "ftp://x", "sim")],
+        "id string, nome string, valor string, dia string, url string, voto string")
+    valid, errors = enforce_contract(df, fields)
+    assert valid.count() == 0
+    got = [r.reason for r in errors.orderBy("id").collect()]
+    assert got[0] == "missing:ausente_na_tabela"
+    assert got[1] == ("bad:id; missing:nome; bad:valor; bad:dia; bad:url; bad:voto; missing:ausente_na_tabela")
