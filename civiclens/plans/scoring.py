@@ -45,6 +45,15 @@ def crosswalk(spark: SparkSession, tables_dir: str, salt: str | None = None) ->
     return link_officials(spark, tables_dir, salt).select("source", "id_externo", "person_id")
 
 
+def stored_crosswalk(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
+    """The crosswalk written once below the shared folder and read back:
+    every dimension joins it, so it is computed once per job, and the
+    jobs' plans start from a short lineage."""
+    path = f"{new_run_dir(spark, 'crosswalk')}"
+    crosswalk(spark, tables_dir, salt).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def officials(xw: DataFrame) -> DataFrame:
     """The scored population: people with a chamber or senate record."""
     return xw.filter(F.col("source").isin(*ROSTER_SOURCES)).select("person_id").distinct()
@@ -139,7 +148,8 @@ def vote_donor_alignment(spark: SparkSession, tables_dir: str, bill_sectors: Dat
     favourable share of votes on that sector's bills in the following
     term. ``bill_sectors`` maps ``id_proposicao`` to a ``setor`` named like
     the donor classes (PF, PJ, Partido, Candidato)."""
-    detail, _ = vote_donor_detail(spark, tables_dir, bill_sectors, term_years=term_years)
+    detail, _ = vote_donor_detail(spark, tables_dir, bill_sectors, stored_crosswalk(spark, tables_dir),
+                                  term_years=term_years)
     return detail
 
 
@@ -154,7 +164,7 @@ def vote_shift_after_donation(spark: SparkSession, tables_dir: str, bill_sectors
                               days: int = 180) -> DataFrame:
     """Per official, donor sector and donation day: favourable share on the
     sector's bills in the ``days`` before and after, and the change."""
-    detail, _ = vote_shift_detail(spark, tables_dir, bill_sectors, days=days)
+    detail, _ = vote_shift_detail(spark, tables_dir, bill_sectors, stored_crosswalk(spark, tables_dir), days=days)
     return detail
 
 
@@ -190,13 +200,13 @@ def consistency_score(spark: SparkSession, tables_dir: str, bill_sectors: DataFr
                       amendments: DataFrame | None = None) -> DataFrame:
     """Score per rostered official: 1000 minus the summed deductions,
     clamped, with band and breakdown; null when no dimension has data."""
-    xw = crosswalk(spark, tables_dir)
+    xw = stored_crosswalk(spark, tables_dir)
     return S.consistency_score(officials(xw), deductions(spark, tables_dir, bill_sectors, amendments, xw=xw))
 
 
 def score_findings(spark: SparkSession, tables_dir: str, bill_sectors: DataFrame | None = None) -> DataFrame:
     """One neutral finding per deduction with points."""
-    return S.score_findings(deductions(spark, tables_dir, bill_sectors))
+    return S.score_findings(deductions(spark, tables_dir, bill_sectors, xw=stored_crosswalk(spark, tables_dir)))
 
 
 def score_extremes(spark: SparkSession, tables_dir: str, k: int = 10,
@@ -233,9 +243,7 @@ def consistency_score_job(spark: SparkSession, tables_dir: str, bill_sectors: Da
     ``as_of`` (replacing that date). Returns the stored scores."""
     root = out_dir or new_run_dir(spark, "consistency_score")
     day = F.lit(as_of or _as_of(spark, tables_dir)).cast("date")
-    xw = crosswalk(spark, tables_dir)
-    xw.write.mode("overwrite").parquet(f"{root}/_crosswalk")
-    xw = spark.read.parquet(f"{root}/_crosswalk")
+    xw = stored_crosswalk(spark, tables_dir)
     deductions(spark, tables_dir, bill_sectors, amendments, xw=xw) \
         .write.mode("overwrite").parquet(f"{root}/_deductions")
     ded = spark.read.parquet(f"{root}/_deductions")
