@@ -114,7 +114,7 @@ def concentration_from_profile(profile: DataFrame, group: Sequence[str]) -> Data
     shares = per.join(totals, list(group)).withColumn(
         "share", F.col("t").cast("double") / F.col("group_total").cast("double"))
     hhi = shares.groupBy(*group).agg((F.sum(F.col("share") * F.col("share")) * 10000).alias("hhi"),
-                                     F.first("n_suppliers").alias("n_suppliers"))
+                                     F.max("n_suppliers").alias("n_suppliers"))
     top = top_k(shares, group, [F.col("t").desc(), F.col("supplier")], 5)
     tops = top.groupBy(*group).agg(
         *[(F.sum(F.when(F.col("rank") <= k, F.col("share"))) * 100).alias(f"top{k}_pct")

@@ -111,5 +111,5 @@ def search_names(people: DataFrame, queries: DataFrame, keys: Sequence[str],
          .filter(F.size("_qt") > 0))
     qt = q.select("query", F.size("_qt").alias("_need"), F.explode("_qt").alias("_tok"))
     hits = prefixes.join(qt, "_tok")
-    found = hits.groupBy("query", *keys).agg(F.count(F.lit(1)).alias("_got"), F.first("_need").alias("_need"))
+    found = hits.groupBy("query", *keys).agg(F.count(F.lit(1)).alias("_got"), F.max("_need").alias("_need"))
     return found.filter(F.col("_got") == F.col("_need")).select("query", *keys)

@@ -112,7 +112,7 @@ def vote_donor_alignment(votes: DataFrame, donations: DataFrame, bill_sectors: D
     j = d.join(vy, ["person_id", "setor"]).filter(
         (F.col("ano") > F.col("ano_eleicao")) & (F.col("ano") <= F.col("ano_eleicao") + term_years))
     detail = (j.groupBy("person_id", "ano_eleicao", "setor")
-              .agg(F.first("doacoes").alias("doacoes"), F.sum("favoraveis").cast("bigint").alias("favoraveis"),
+              .agg(F.max("doacoes").alias("doacoes"), F.sum("favoraveis").cast("bigint").alias("favoraveis"),
                    F.sum("votos").cast("bigint").alias("votos"))
               .withColumn("share", F.col("favoraveis") / F.col("votos")))
     worst = (detail.groupBy("person_id")

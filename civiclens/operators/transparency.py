@@ -130,7 +130,7 @@ def flag_sanctioned(persons: DataFrame, flags: DataFrame) -> DataFrame:
     are not carried."""
     f = flags.groupBy(F.col("cpf_cnpj_hash").alias("cpf_hash")).agg(
         F.max("tipo_sancao").alias("tipo_sancao"), F.max("orgao_sancionador").alias("orgao_sancionador"),
-        F.min("nome").alias("_nome_ceis"), F.first("id_kind").alias("_kind"))
+        F.min("nome").alias("_nome_ceis"))
     j = persons.join(f, "cpf_hash", "full_outer")
     flagged = F.col("tipo_sancao").isNotNull() | F.col("_nome_ceis").isNotNull()
     return j.select(*[c for c in persons.columns if c not in ("cpf_hash", "nome")], "cpf_hash",
