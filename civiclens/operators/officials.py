@@ -90,21 +90,23 @@ def _tokens(c: Column) -> Column:
 
 
 def search_names(people: DataFrame, queries: DataFrame, keys: Sequence[str],
-                 names: Sequence[str], max_prefix: int = 64) -> DataFrame:
+                 names: Sequence[str]) -> DataFrame:
     """Rows of ``people`` matching each query: every query token must be a
     prefix of some word of the ``names`` columns, accents and case ignored.
 
     The prefix test is an equi-join: each name word is expanded to its
     prefixes, the query tokens are joined to them, and a query matches a
     row when all its distinct tokens were found. No pair of rows is
-    compared that does not share a prefix.
+    compared that does not share a prefix. Every prefix of every word is
+    kept, so a word of any length matches; the expansion costs the summed
+    length of the name words.
     """
     words = None
     for n in names:
         w = people.select(*keys, F.explode(_tokens(F.col(n))).alias("_w"))
         words = w if words is None else words.unionByName(w)
     words = words.distinct()
-    prefixes = (words.select(*keys, F.explode(F.sequence(F.lit(1), F.least(F.length("_w"), F.lit(max_prefix))))
+    prefixes = (words.select(*keys, F.explode(F.sequence(F.lit(1), F.length("_w")))
                              .alias("_len"), "_w")
                 .select(*keys, F.expr("substring(_w, 1, _len)").alias("_tok")).distinct())
     q = (queries.select("query", F.array_distinct(_tokens(F.col("query"))).alias("_qt"))

@@ -14,7 +14,7 @@ from civiclens.operators.elections import conform_candidates as conform_tse
 from civiclens.operators.elections import ingest_candidates
 from civiclens.operators.merge import last_per_key, merge_nodes as merge_node_rows, upsert_rows
 from civiclens.operators.quality import dedup_first, privacy_gate
-from civiclens.session import new_run_dir
+from civiclens.session import cut_lineage, new_run_dir
 from civiclens.settings import salt_of
 from civiclens.sources.snapshots import SnapshotStore
 from civiclens.sources.tables import SEQ, read_table
@@ -166,7 +166,8 @@ def link_officials(spark: SparkSession, tables_dir: str, salt: str | None = None
     tse, _, _ = _tse_officials(spark, tables_dir, s)
     tse = tse.select("source", "id_externo", "uf", "nome", F.lit(None).cast("string").alias("nome_civil"),
                      "cpf_hash")
-    return O.link_officials(roster.unionByName(tse))
+    # the records feed three branches of the linking; store them once
+    return O.link_officials(cut_lineage(roster.unionByName(tse)))
 
 
 def official_profiles(spark: SparkSession, tables_dir: str, uf: str | None = None,

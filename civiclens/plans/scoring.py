@@ -25,7 +25,7 @@ from civiclens.operators.elections import conform_assets
 from civiclens.plans.elections import _assets, _conformed_donations
 from civiclens.plans.officials import link_officials
 from civiclens.plans.registry import family_contract_rows
-from civiclens.session import new_run_dir
+from civiclens.session import cut_lineage, new_run_dir
 from civiclens.sources.api_pages import read_pages
 from civiclens.sources.tables import read_table
 
@@ -105,10 +105,11 @@ def wealth_vs_income(spark: SparkSession, tables_dir: str, annual_pay: float = A
     """Per person with two or more declaration years: first and last
     declared totals, growth (amount and %), pay of the years between,
     wealth over pay, the unexplained part, severity and points."""
-    detail, ded = wealth_detail(spark, tables_dir, annual_pay)
-    return detail.join(ded.select("person_id", "points"), "person_id").select(
+    detail, _ = wealth_detail(spark, tables_dir, annual_pay, stored_crosswalk(spark, tables_dir))
+    return detail.select(
         "person_id", "ano_inicial", "ano_final", "patrimonio_inicial", "patrimonio_final", "crescimento",
-        "crescimento_pct", "remuneracao", "razao", "nao_explicado", "severity", "points")
+        "crescimento_pct", "remuneracao", "razao", "nao_explicado", S.clamp01(F.col("severity")).alias("severity"),
+        S.points(F.col("severity")).alias("points"))
 
 
 def family_contract_deductions(spark: SparkSession, tables_dir: str, xw: DataFrame,
@@ -131,7 +132,7 @@ def hiring_detail(spark: SparkSession, tables_dir: str, xw: DataFrame | None = N
 def family_hiring(spark: SparkSession, tables_dir: str, cap: int = HIRING_CAP) -> DataFrame:
     """Relatives of officials named in gazette appointment acts: one row
     per official, relative name and act."""
-    hired, _ = hiring_detail(spark, tables_dir, cap=cap)
+    hired, _ = hiring_detail(spark, tables_dir, stored_crosswalk(spark, tables_dir), cap=cap)
     return hired.select("person_id", "nome", "tipo", "data_publicacao", "url_fonte")
 
 
@@ -211,8 +212,9 @@ def score_findings(spark: SparkSession, tables_dir: str, bill_sectors: DataFrame
 
 def score_extremes(spark: SparkSession, tables_dir: str, k: int = 10,
                    bill_sectors: DataFrame | None = None) -> DataFrame:
-    """The ``k`` highest and lowest scored officials."""
-    return S.score_extremes(consistency_score(spark, tables_dir, bill_sectors), k)
+    """The ``k`` highest and lowest scored officials; the scores are stored
+    once, since both ends read them."""
+    return S.score_extremes(cut_lineage(consistency_score(spark, tables_dir, bill_sectors)), k)
 
 
 def _as_of(spark, tables_dir):

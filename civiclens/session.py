@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime statistics, skew handling splits hot
@@ -52,3 +52,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/civiclens/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``df`` computed once, written as Parquet below the shared folder and
+    read back with a short lineage: for intermediates that several branches
+    of a job read, which would otherwise each recompute them. A written
+    table is cheaper than ``checkpoint()``, which goes through the RDD
+    layer and may compute its input twice."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
