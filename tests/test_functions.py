@@ -48,6 +48,7 @@ def test_compact_dates(spark):
 
 
 def test_hash_of_a_punctuated_cpf(spark):
+    # a made-up CPF for the test
     df = _one_col(spark, ["526.018.159-08", "52601815908", "123", None])
     rows = df.select(hash_id("v", "fixture-salt", "cpf").alias("h")).collect()
     expected = "2b6b10a74fd4ff0fe3a19ebbbc25d3d98eab353c1c32018322ffea567d5ff1de"
@@ -55,6 +56,7 @@ def test_hash_of_a_punctuated_cpf(spark):
 
 
 def test_cnpj_needs_fourteen_digits(spark):
+    # made-up company ids for the test
     df = _one_col(spark, ["12.345.678/0001-90", "1234567800019"])
     rows = df.select(hash_id("v", "s", "cpf_or_cnpj").alias("h")).collect()
     assert rows[0].h is not None and len(rows[0].h) == 64

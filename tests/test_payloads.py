@@ -87,6 +87,7 @@ def test_senate_expenses_alternative_keys_and_wrapper(spark):
 
 
 def test_contracts_two_spellings_and_defaults(spark):
+    # made-up contracts for the test
     body = json.dumps([
         {"numero": "C1", "unidadeGestora": {"nome": "Órgão"}, "objetoContrato": "obra", "valorInicial": 10,
          "dataAssinatura": "", "dataInicioVigencia": "2024-01-05", "fornecedor": {"cnpjCpf": "1", "nome": "F"}},
