@@ -119,9 +119,9 @@ def privacy_gate(tables: dict[str, DataFrame], exempt: dict[str, Sequence[str]]
     """Empty every table that still holds a raw id or a malformed hash.
 
     Returns the gated tables and one row per table: ``table_name``,
-    ``violations`` and ``emptied``. Each gate is an anti join against at
-    most one violating row, so a clean table passes through unchanged and
-    nothing of the table is collected.
+    ``violations`` and ``emptied``. Each gate is a filter on a scalar
+    subquery that looks for one violating row, so a clean table passes
+    through unchanged and nothing of the table is collected.
     """
     exempt = exempt or {}
     gated, reports = {}, []
@@ -141,11 +141,11 @@ def privacy_gate(tables: dict[str, DataFrame], exempt: dict[str, Sequence[str]]
                 [(name, 0)], "table_name string, violations bigint"))
             continue
         flagged = df.filter(bad)
-        # At most one row, keyed on a constant: an equi anti join that
-        # empties the table when a violation exists.
-        one = flagged.select(F.lit(1).alias("_gate")).limit(1)
-        gated[name] = (df.withColumn("_gate", F.lit(1)).join(F.broadcast(one), "_gate", "left_anti")
-                       .drop("_gate"))
+        # Whether any violation exists, as a scalar subquery evaluated once
+        # (it stops at the first violating row); the table passes through a
+        # filter on it, so no join and nothing of the table is collected.
+        found = flagged.select(F.lit(1).alias("_hit")).limit(1).select(F.count(F.lit(1))).scalar()
+        gated[name] = df.filter(found == 0)
         reports.append(flagged.agg(F.count(F.lit(1)).alias("violations"))
                        .select(F.lit(name).alias("table_name"), "violations"))
     report = reports[0]

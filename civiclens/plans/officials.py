@@ -180,14 +180,14 @@ def official_profiles(spark: SparkSession, tables_dir: str, uf: str | None = Non
     for col, val in (("uf", uf), ("partido_sigla", partido_sigla), ("cargo", cargo)):
         if val is not None:
             p = p.filter(F.col(col) == val)
-    total = p.agg(F.count(F.lit(1)).alias("total")).withColumn("_k", F.lit(1))
+    total = p.select(F.count(F.lit(1))).scalar()
     page = p
     if after is not None:
         page = page.filter(F.struct("source", "id_externo") > F.struct(F.lit(after[0]), F.lit(after[1])))
-    page = page.orderBy("source", "id_externo").limit(n).withColumn("_k", F.lit(1))
-    return page.join(F.broadcast(total), "_k").select(
+    page = page.orderBy("source", "id_externo").limit(n)
+    return page.select(
         "source", "id_externo", "nome", "cargo", "uf", "partido_sigla",
-        F.lit(None).cast("int").alias("sci_score"), F.col("total").cast("bigint"))
+        F.lit(None).cast("int").alias("sci_score"), total.cast("bigint").alias("total"))
 
 
 DEFAULT_SEARCHES = ["maria", "jose da", "sergio", "ana", "ines brandao", ""]

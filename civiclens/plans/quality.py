@@ -100,9 +100,9 @@ def privacy_gate(spark: SparkSession, tables_dir: str, salt: str | None = None)
     gated, report = Q.privacy_gate(tables)
     counts = None
     for name, df in tables.items():
+        out_rows = gated[name].select(F.count(F.lit(1))).scalar()
         c = (df.agg(F.count(F.lit(1)).alias("input_rows"))
-             .join(gated[name].agg(F.count(F.lit(1)).alias("output_rows")), how="inner")
-             .select(F.lit(name).alias("table_name"), "input_rows", "output_rows"))
+             .select(F.lit(name).alias("table_name"), "input_rows", out_rows.alias("output_rows")))
         counts = c if counts is None else counts.unionByName(c)
     return counts.join(report, "table_name")
 
