@@ -181,8 +181,11 @@ def deductions(spark: SparkSession, tables_dir: str, bill_sectors: DataFrame | N
              family_contract_deductions(spark, tables_dir, xw),
              hiring_detail(spark, tables_dir, xw)[1]]
     if bill_sectors is not None:
-        parts.append(vote_donor_detail(spark, tables_dir, bill_sectors, xw)[1])
-        parts.append(vote_shift_detail(spark, tables_dir, bill_sectors, xw)[1])
+        # both vote dimensions read the same votes and donations: build them once
+        votes = cut_lineage(_votes_with_bills(spark, tables_dir, xw), "votes_with_bills")
+        dons = cut_lineage(_donations_by_sector(spark, tables_dir, xw), "donations_by_sector")
+        parts.append(S.vote_donor_alignment(votes, dons, bill_sectors)[1])
+        parts.append(S.vote_shift_after_donation(votes, dons, bill_sectors)[1])
     if amendments is not None:
         from civiclens.functions.privacy import digits_only
         from civiclens.plans.registry import _partners
