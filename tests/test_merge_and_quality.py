@@ -93,3 +93,27 @@ def test_record_contract_rules(spark):
     got = [r.reason for r in errors.orderBy("id").collect()]
     assert got[0] == "missing:ausente_na_tabela"
     assert got[1] == ("bad:id; missing:nome; bad:valor; bad:dia; bad:url; bad:voto; missing:ausente_na_tabela")
+
+
+def test_snapshots_publish_versions_and_skip_incomplete_ones(spark):
+    import os
+    import tempfile
+
+    from civiclens.sources.snapshots import SnapshotStore
+    root = tempfile.mkdtemp(prefix="snap-")
+    store = SnapshotStore(spark, root)
+    assert store.versions() == [] and store.current() is None
+    store.publish(spark.createDataFrame([(1, "a")], "k int, v string"))
+    store.publish(spark.createDataFrame([(1, "b"), (2, "c")], "k int, v string"))
+    os.makedirs(os.path.join(root, "v=000003"))  # a version whose write never finished
+    assert store.versions() == [1, 2]
+    assert sorted(tuple(r) for r in store.current().collect()) == [(1, "b"), (2, "c")]
+
+
+def test_stored_intermediate_reads_back_whole(spark):
+    from civiclens.session import cut_lineage, get_session
+    assert get_session() is spark
+    df = spark.range(1000).selectExpr("id", "id % 7 as g")
+    stored = cut_lineage(df, "test")
+    assert stored.exceptAll(df).count() == 0 and df.exceptAll(stored).count() == 0
+    assert "Scan parquet" in stored._jdf.queryExecution().executedPlan().toString()
