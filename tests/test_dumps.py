@@ -56,3 +56,23 @@ def test_latest_run_folder(spark):
         latest_run(spark, root, "camara")
     with pytest.raises(FileNotFoundError):
         latest_run(spark, root, "senado")
+
+
+def test_json_lines_scan_and_route(spark):
+    from civiclens.sources.jsonl import route_records, scan_jsonl, write_raw_jsonl
+    root = tempfile.mkdtemp(prefix="raw-")
+    # made-up records for the test
+    _write(root, "a.jsonl", '{"_type": "deputado", "legislator_id": 1, "nome": "A"}\n\n'
+                            '{"type": "deputado", "_type": "frente", "legislator_id": 2}\n'
+                            '{broken\n[1, 2]\n{"_type": "frente", "id": 3}\n{"nome": "sem tipo"}\n')
+    path = write_raw_jsonl(spark.createDataFrame([(4, None)], "legislator_id long, nome string"), root, "camara",
+                           "2024-01-02", "deputado")
+    records, bad = scan_jsonl(spark, root + "/a.jsonl")
+    assert sorted(r.reason for r in bad.collect()) == ["JSON nao e objeto", "linha nao e JSON"]
+    tables, summary = route_records(records, {"deputado": "legislator_id bigint, nome string"})
+    assert sorted(r.legislator_id for r in tables["deputado"].collect()) == [1, 2]
+    assert {r.record_type: r.rows for r in summary.collect()} == {"deputado": 2, "ignorado": 2}
+    written, _ = scan_jsonl(spark, path)
+    row = route_records(written, {"deputado": "legislator_id bigint, nome string"})[0]["deputado"].first()
+    assert (row.legislator_id, row.nome) == (4, None)
+    assert '"nome":null' in written.first().line
