@@ -113,3 +113,22 @@ def test_top_suppliers_keeps_k_per_type(spark):
     assert len([k for k in got if k[0] == "A"]) == 10
     assert got[("A", 1)] == f"{14:014d}" and got[("B", 1)] == "99999999000199"
     assert math.isclose(float(out.filter("rank = 10").first().total), 5.0)
+
+
+def test_findings_job_rerun_replaces_its_date(spark):
+    import datetime as dt
+    import tempfile
+
+    from civiclens.plans.expenses import expense_findings_job
+
+    from .conftest import sf_dir
+    out = tempfile.mkdtemp(prefix="findings-")
+    first = expense_findings_job(spark, sf_dir("sf0.01"), as_of=dt.date(2026, 1, 1), out_dir=out)
+    n = first.count()
+    assert n > 0
+    again = expense_findings_job(spark, sf_dir("sf0.01"), as_of=dt.date(2026, 1, 1), out_dir=out)
+    assert again.count() == n
+    expense_findings_job(spark, sf_dir("sf0.01"), as_of=dt.date(2026, 2, 1), out_dir=out)
+    stored = spark.read.parquet(f"{out}/findings")
+    assert stored.count() == 2 * n
+    assert {r.as_of for r in stored.select("as_of").distinct().collect()} == {dt.date(2026, 1, 1), dt.date(2026, 2, 1)}
