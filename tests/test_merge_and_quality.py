@@ -117,3 +117,19 @@ def test_stored_intermediate_reads_back_whole(spark):
     stored = cut_lineage(df, "test")
     assert stored.exceptAll(df).count() == 0 and df.exceptAll(stored).count() == 0
     assert "Scan parquet" in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_second_load_changes_nothing(spark):
+    import tempfile
+
+    from civiclens.plans.contracts import contract_refresh
+    from civiclens.plans.officials import chamber_refresh
+    from civiclens.plans.registry import registry_dump_ingest
+
+    from .conftest import sf_dir
+    for job in (contract_refresh, chamber_refresh, registry_dump_ingest):
+        root = tempfile.mkdtemp(prefix="load-")
+        first = job(spark, sf_dir("sf0.01"), root)
+        second = job(spark, sf_dir("sf0.01"), root)
+        assert first.count() > 0
+        assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0, job.__name__
