@@ -123,11 +123,12 @@ def test_second_load_changes_nothing(spark):
     import tempfile
 
     from civiclens.plans.contracts import contract_refresh
+    from civiclens.plans.judicial import judicial_refresh
     from civiclens.plans.officials import chamber_refresh
     from civiclens.plans.registry import registry_dump_ingest
 
     from .conftest import sf_dir
-    for job in (contract_refresh, chamber_refresh, registry_dump_ingest):
+    for job in (contract_refresh, chamber_refresh, registry_dump_ingest, judicial_refresh):
         root = tempfile.mkdtemp(prefix="load-")
         first = job(spark, sf_dir("sf0.01"), root)
         second = job(spark, sf_dir("sf0.01"), root)
