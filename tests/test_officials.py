@@ -137,3 +137,17 @@ def test_name_search_prefixes_without_accents(spark):
                                     "query string")
     got = {(r.query, r.id) for r in search_names(people, queries, ["id"], ["nome", "nome_civil"]).collect()}
     assert got == {("SILV", "1"), ("SILV", "2"), (long_word[:72], "3"), ("maria", "1"), ("mario jose", "2")}
+
+
+def test_profile_pages_follow_the_cursor(spark):
+    from civiclens.plans.officials import official_profiles
+
+    from .conftest import sf_dir
+    first = official_profiles(spark, sf_dir("sf0.01"), n=5).collect()
+    last = (first[-1].source, first[-1].id_externo)
+    second = official_profiles(spark, sf_dir("sf0.01"), after=last, n=5).collect()
+    keys = [(r.source, r.id_externo) for r in first + second]
+    assert keys == sorted(keys) and len(set(keys)) == 10
+    assert {r.total for r in first + second} == {first[0].total}
+    senators = official_profiles(spark, sf_dir("sf0.01"), cargo="Senador", n=1000).collect()
+    assert senators and all(r.cargo == "Senador" for r in senators) and senators[0].total == len(senators)
