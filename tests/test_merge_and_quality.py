@@ -134,3 +134,14 @@ def test_second_load_changes_nothing(spark):
         second = job(spark, sf_dir("sf0.01"), root)
         assert first.count() > 0
         assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0, job.__name__
+
+
+def test_numbering_spreads_a_hot_group_and_stays_dense(spark):
+    from civiclens.operators.ranking import number_rows
+    rows = [("hot", i % 97, i) for i in range(3000)] + [("cold", i, i) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, d int, x int")
+    out = number_rows(df, ["g"], [F.col("d").desc(), F.col("x")], "seq", partitions=8)
+    got = {(r.g, r.x): r.seq for r in out.collect()}
+    for g in ("hot", "cold"):
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
+        assert [got[(g, r[2])] for r in ordered] == list(range(1, len(ordered) + 1))
