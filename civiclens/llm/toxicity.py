@@ -30,9 +30,9 @@ ADDRESS = frozenset("you your yours you're du dich dein tu toi ton vous usted t
 #: Labelled documents that the lexicon and the model are fitted on, at most.
 TRAINING_DOCS = 20_000
 #: A learnt term occurs in so many different toxic documents, and in hardly any clean one.
-MIN_TOXIC, MIN_PRECISION = 8, 0.95
+MIN_TOXIC, MIN_PRECISION = 5, 0.95
 MAX_LEARNT = 5_000
-_PREFIXES = range(4, 8)
+_PREFIXES = range(4, 9)
 _CONTEXT = 6
 _TOKEN = re.compile(r"""[^\W_]+|["“”„«»]""")
 _QUOTES = frozenset('"“”„«»')
