@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclens.llm.similar import small_side
 from civiclens.llm.texts import bound, lower_ascii
 from civiclens.session import cut_lineage
 from civiclens.sources.tables import read_table
@@ -129,8 +130,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
-    bad = benchmark_overlap(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    bad = cut_lineage(benchmark_overlap(docs, benchmark).where("contaminated").select("doc_id"), "contaminated")
+    return docs.join(small_side(bad), "doc_id", "left_anti").select(docs.columns)
 
 
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclens.llm.running import shuffled_running_total
+from civiclens.llm.similar import small_side
 from civiclens.llm.texts import count_words
 from civiclens.session import cut_lineage
 from civiclens.sources.tables import read_table
@@ -96,7 +97,7 @@ def mix_sources(docs: DataFrame, shards: int = SHARDS, seed: int = 11) -> DataFr
 def mixed_documents(docs: DataFrame, seed: int = 11) -> DataFrame:
     """The mix as whole documents: each as often as it is taken, with all its columns."""
     copies = mix_sources(docs, seed=seed).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
-    return (docs.join(copies, "doc_id")
+    return (docs.join(small_side(cut_lineage(copies, "mix_copies")), "doc_id")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
             .select(docs.columns))
 

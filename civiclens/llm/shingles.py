@@ -1,30 +1,49 @@
-"""Hashed word shingles of texts, as arrays for one document at a time."""
+"""Hashed words and word shingles of texts, as arrays for one document at a time."""
 
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
 WORDS_PER_SHINGLE = 5
-_ODD = np.random.default_rng(5).integers(1, 2**63, WORDS_PER_SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a number of words."""
-
-    LIMIT = 500_000
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= self.LIMIT:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def word_hashes(text: str | None, known: WordHashes) -> np.ndarray:
-    """Hashes of the lower-cased words of ``text``, in order."""
-    words = (text or "").lower().split()
-    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+_RNG = np.random.default_rng(5)
+_ODD = _RNG.integers(1, 2**63, WORDS_PER_SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTE = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
+_BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+_BASE = 0x9E3779B97F4A7C15
+#: Texts are hashed in pieces of about this many bytes, which bounds the memory that a long one takes.
+_PIECE = 1 << 18
+
+
+class WordHasher:
+    """Hashes all words of a text at once: the hash of a word is the
+    difference of two prefix sums over the bytes, shifted to the same place."""
+
+    def __init__(self):
+        self._grow(1 << 12)
+
+    def _grow(self, n: int) -> None:
+        self.power = np.multiply.accumulate(np.full(n, _BASE, np.uint64))
+        self.inverse = np.multiply.accumulate(np.full(n, pow(_BASE, -1, 2**64), np.uint64))
+
+    def __call__(self, text: str | None) -> np.ndarray:
+        """Hashes of the lower-cased words of ``text``, in order."""
+        data = np.frombuffer((text or "").lower().encode("utf-8", "surrogatepass"), np.uint8)
+        pieces = []
+        while len(data) > _PIECE:
+            blanks = np.flatnonzero(_BLANK[data[_PIECE:]])
+            cut = _PIECE + int(blanks[0]) if len(blanks) else len(data)
+            pieces.append(self._hash(data[:cut]))
+            data = data[cut:]
+        return np.concatenate([*pieces, self._hash(data)]) if pieces else self._hash(data)
+
+    def _hash(self, data: np.ndarray) -> np.ndarray:
+        if len(data) > len(self.power):
+            self._grow(2 * len(data))
+        edges = np.flatnonzero(np.diff(_BLANK[data], prepend=True, append=True))
+        starts, ends = edges[::2], edges[1::2]
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE[data] * self.power[:len(data)], out=sums[1:])
+        return mixed((sums[ends] - sums[starts]) * self.inverse[starts])
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -43,7 +62,9 @@ def shingle_counts(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     total = np.zeros(len(words) - size + 1, np.uint64)
     for k in range(size):
         total += words[k:len(words) - size + 1 + k] * _ODD[k]
-    return np.unique(mixed(total), return_counts=True)
+    total = np.sort(mixed(total))
+    first = np.flatnonzero(np.concatenate([[True], total[1:] != total[:-1]]))
+    return total[first], np.diff(first, append=len(total))
 
 
 def band_keys(samples: np.ndarray, rows: int) -> list[int]:
@@ -51,7 +72,7 @@ def band_keys(samples: np.ndarray, rows: int) -> list[int]:
     bands = samples.reshape(-1, rows)
     keys = np.arange(1, len(bands) + 1, dtype=np.uint64)
     for column in bands.T:
-        keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + column)
+        keys = mixed(keys * np.uint64(_BASE) + column)
     return keys.view(np.int64).tolist()
 
 

@@ -3,10 +3,11 @@
 Items that are alike share a bucket with high probability. Comparing every two
 members of a bucket would take the square of its size, so members are first
 compared with one hub of their bucket. What they are linked to through hubs
-needs no further comparison; only buckets that still hold several classes are
-looked at again, with more hubs each time, and in the end all members of
-different classes are compared. So no link is lost, and a bucket full of copies
-costs one comparison for each member.
+needs no further comparison. Only buckets that still hold several classes are
+looked at again: where few members stand apart from the largest class, these
+are compared with all others, and elsewhere the members are compared with more
+hubs each time. So no link is lost, and a bucket full of copies costs one
+comparison for each member.
 """
 
 from __future__ import annotations
@@ -18,37 +19,58 @@ from pyspark.sql import functions as F
 
 from civiclens.session import cut_lineage
 
-#: Buckets of so many members are compared in full at the second look, and of four times as many at each later one.
-SMALL_BUCKET = 32
+#: Comparisons for each member of a bucket that the second look may take to settle it; each later look may take four times as many.
+COMPARISONS = 32
+
+
+#: Ids or pairs of ids that are broadcast at most, about 100 MB; more are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
+
+
+def small_side(ids: DataFrame) -> DataFrame:
+    """``ids`` marked for a broadcast if they are counted to be few enough."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(a, b, text_a, text_b) of pairs (a, b), from texts (id, text). Only the
+    texts of the pairs move."""
+    first = small_side(pairs.select("a").distinct()).join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    second = small_side(pairs).join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    return second.join(first, "a").select("a", "b", "text_a", "text_b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, class_id) for every item of ``links`` (a, b); class_id is the
     smallest id that is connected with the item.
 
-    Each round points every item at the smallest neighbour, alternately from
-    the larger and the smaller side, which needs a number of rounds that grows
-    with the logarithm of the items. A round's links are written to the shared
-    folder, and no neighbourhood is gathered in one task.
+    Every item points at its smallest neighbour, the items that share a target
+    merge into one, and the links that remain between merged items are treated
+    in the same way. The later rounds order the items by a hash, so that long
+    chains shrink by a share each time. No neighbourhood is gathered in a task.
     """
-    def stored(edges: DataFrame) -> tuple[DataFrame, tuple]:
-        edges = cut_lineage(edges.distinct(), "links")
-        return edges, tuple(edges.select(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first())
-
-    edges, state = stored(links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")))
-    while state[0]:
-        both = edges.unionByName(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
-        least = both.groupBy("hi").agg(F.least("hi", F.min("lo")).alias("least"))
-        large = both.where("lo > hi").join(least, "hi").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
-        least = large.groupBy("hi").agg(F.min("lo").alias("least"))
-        small = large.join(least, "hi").select(
-            F.when(F.col("lo") == F.col("least"), F.col("hi")).otherwise(F.col("lo")).alias("hi"), F.col("least").alias("lo"))
-        before = state
-        edges, state = stored(small)
-        if state == before:
+    links = links.where("a <> b").select("a", "b")
+    maps = []
+    while True:
+        order = F.col("b") if not maps else F.struct(F.xxhash64("b", F.lit(len(maps))), F.col("b"))
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = both.unionByName(both.select("a", F.col("a").alias("b")))  # an item may stay itself
+        targets = cut_lineage(both.groupBy("a").agg(F.min_by("b", order).alias("target")).withColumnRenamed("a", "id"), "targets")
+        maps.append(targets)
+        ends = [targets.select(F.col("id").alias(end), F.col("target").alias(f"new_{end}")) for end in "ab"]
+        links = cut_lineage(links.join(ends[0], "a").join(ends[1], "b").where("new_a <> new_b").select(
+            F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct(), "links")
+        if links.isEmpty():
             break
-    return edges.select(F.col("hi").alias("id"), F.col("lo").alias("class_id")).unionByName(
-        edges.select(F.col("lo").alias("id"), F.col("lo").alias("class_id")).distinct())
+    classes = maps.pop().select("id", F.col("target").alias("class_id"))
+    if not maps:
+        return classes
+    while maps:
+        later = classes.select(F.col("id").alias("target"), "class_id")
+        classes = maps.pop().join(later, "target", "left").select("id", F.coalesce("class_id", "target").alias("class_id"))
+    classes = cut_lineage(classes, "classes")
+    names = classes.groupBy("class_id").agg(F.min("id").alias("least"))
+    return classes.join(names, "class_id").select("id", F.col("least").alias("class_id"))
 
 
 def similar_classes(members: DataFrame, alike: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -60,20 +82,21 @@ def similar_classes(members: DataFrame, alike: Callable[[DataFrame], DataFrame])
     hubs = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n"))
     tried = members.join(hubs, "bucket").where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     tried = cut_lineage(tried, "pairs")
-    links = cut_lineage(alike(tried), "similar_pairs")
-    classes = connected_components(links)
-    members = members.join(hubs.where("n > 2").select("bucket", "n"), "bucket")
+    classes = cut_lineage(connected_components(cut_lineage(alike(tried), "similar_pairs")), "classes")
+    members = members.join(hubs.where("n > 2").select("bucket"), "bucket")
     look = 0
     while True:
         look += 1
         named = members.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
-        split = named.groupBy("bucket").agg(F.min("class_id").alias("lo"), F.max("class_id").alias("hi")).where("lo < hi")
-        named = cut_lineage(named.join(split.select("bucket"), "bucket"), "open_buckets")
+        parts = named.groupBy("bucket", "class_id").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+            F.count("*").alias("classes"), F.max(F.struct("n", "class_id")).alias("largest"), F.sum("n").alias("n"))
+        parts = parts.where("classes > 1").select("bucket", F.col("largest.class_id").alias("main"), (F.col("n") - F.col("largest.n")).alias("apart"))
+        named = cut_lineage(named.join(parts, "bucket"), "open_buckets")
         if named.isEmpty():
             return classes
-        full = F.col("n") <= SMALL_BUCKET * 4 ** (look - 1)
-        part = F.when(full, F.col("id")).otherwise(F.pmod(F.xxhash64("id", F.lit(look)), F.lit(2 ** look)))
-        hubs = named.groupBy("bucket", part.alias("part")).agg(
+        settled = F.col("apart") <= COMPARISONS * 4 ** (look - 1)
+        part = F.when(settled, F.col("id")).otherwise(F.pmod(F.xxhash64("id", F.lit(look)), F.lit(2 ** look)))
+        hubs = named.where(~settled | (F.col("class_id") != F.col("main"))).groupBy("bucket", part.alias("part")).agg(
             F.min_by(F.struct(F.col("id").alias("hub"), F.col("class_id").alias("hub_class")), F.xxhash64("id", F.lit(-look))).alias("h"))
         pairs = (named.join(hubs.select("bucket", "h.*"), "bucket").where("class_id <> hub_class")
                  .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
@@ -82,9 +105,11 @@ def similar_classes(members: DataFrame, alike: Callable[[DataFrame], DataFrame])
         found = cut_lineage(alike(pairs), "similar_pairs")
         tried = tried.unionByName(pairs)
         if not found.isEmpty():
-            links = links.unionByName(found)
-            classes = connected_components(links)
-        members = named.where(~full).select("bucket", "id", "n")
+            known = classes.select(F.col("id").alias("a"), F.col("class_id").alias("b"))
+            classes = cut_lineage(connected_components(known.unionByName(found)), "classes")
+        members = named.where(~settled).select("bucket", "id")
+        if members.isEmpty():
+            return classes
 
 
 def shared_buckets(items: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from civiclens.llm.fuzzy_terms import TermMatcher
-from civiclens.llm.shingles import WordHashes, shingle_counts, word_hashes
+from civiclens.llm.shingles import WordHasher, shingle_counts
+from civiclens.llm.similar import small_side
 from civiclens.session import cut_lineage
 from civiclens.sources.tables import read_table
 
@@ -64,13 +65,13 @@ def learn_terms(sample: DataFrame) -> list[str]:
     documents count once for each smallest shingle hash, which copies share.
     """
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
+        hashes = WordHasher()
         for batch in batches:
             out = {"term": [], "sketch": [], "toxic": []}
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 words = {w for w in _TOKEN.findall((text or "").lower()) if len(w) >= _PREFIXES[0]}
                 found = words | {w[:n] + "*" for w in words for n in _PREFIXES if len(w) >= n}
-                shingles, _ = shingle_counts(word_hashes(text, known))
+                shingles, _ = shingle_counts(hashes(text))
                 out["term"] += found
                 out["sketch"] += [int(shingles[0] >> np.uint64(1))] * len(found) if len(shingles) else []
                 out["toxic"] += [int(toxic)] * len(found)
@@ -153,4 +154,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below 0.5, with all their columns."""
     scored = score_toxicity(docs.select("doc_id", "text"), *fit_toxicity(docs, labels))
-    return docs.join(scored.where("score >= 0.5").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    toxic = cut_lineage(scored.where("score >= 0.5").select("doc_id"), "toxic_documents")
+    return docs.join(small_side(toxic), "doc_id", "left_anti").select(docs.columns)
