@@ -46,28 +46,34 @@ def clean_sentinel(c, markers: list[str] = ELECTION_NULLS) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _fold_table() -> tuple[str, str]:
-    """Characters whose compatibility decomposition, without combining marks,
-    is one other character, over the Latin blocks. Generated from the
-    Unicode database rather than listed by hand."""
-    src, dst = [], []
-    ranges = [(0x00A0, 0x0250), (0x1E00, 0x1F00), (0xFF21, 0xFF3B), (0xFF41, 0xFF5B)]
-    for lo, hi in ranges:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            base = "".join(x for x in unicodedata.normalize("NFKD", ch)
-                           if not unicodedata.combining(x))
-            if len(base) == 1 and base != ch:
-                src.append(ch)
-                dst.append(base)
-    return "".join(src), "".join(dst)
+def _fold_table() -> tuple[str, str, str]:
+    """Characters that a compatibility decomposition without combining marks
+    changes, generated from the Unicode database: those that become one other
+    character, what each becomes, and "x=yz" entries, split by a private-use
+    character, for those that become several. Hangul syllables, which
+    decompose by rule into letters of their own, stay whole."""
+    src, dst, several = [], [], []
+    for cp in range(0xA0, 0x10000):
+        ch = chr(cp)
+        if 0xAC00 <= cp < 0xD7A4 or 0xD800 <= cp < 0xE000 or unicodedata.combining(ch):
+            continue
+        base = "".join(x for x in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(x))
+        if len(base) == 1 and base != ch:
+            src.append(ch)
+            dst.append(base)
+        elif len(base) > 1:
+            several.append(f"{ch}={base}")
+    return "".join(src), "".join(dst), "\ue000".join(several)
 
 
 def name_key(c) -> Column:
     """Match key for names: outer white space stripped, upper case, accents
     removed (compatibility decomposition, combining marks dropped). Inner
-    spaces stay as they are. Decompositions into several letters, such as
-    ligatures, are left unchanged."""
-    src, dst = _fold_table()
-    upper = F.upper(strip_ws(c))
-    return F.regexp_replace(F.translate(upper, src, dst), r"\p{M}+", "")
+    spaces stay as they are."""
+    src, dst, several = _fold_table()
+    key = F.regexp_replace(F.translate(F.upper(strip_ws(c)), src, dst), r"\p{M}+", "")
+    # Few names hold a character that becomes several, so the look-up by character is for these alone.
+    parts = F.str_to_map(F.lit(several), F.lit("\ue000"), F.lit("="))
+    spread = F.array_join(F.transform(F.split(key, ""), lambda x: F.coalesce(F.try_element_at(parts, x), x)), "")
+    wide = "[" + "".join(f"\\x{{{ord(e[0]):X}}}" for e in several.split("\ue000")) + "]"
+    return F.when(key.rlike(wide), spread).otherwise(key)

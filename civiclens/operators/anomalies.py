@@ -106,23 +106,20 @@ def concentration_from_profile(profile: DataFrame, group: Sequence[str]) -> Data
 
     Suppliers without an id and suppliers whose total is not positive are
     left out. HHI = 10000 x sum(share^2); top1/3/5_pct are the percentages
-    held by the largest suppliers. The profile already holds one row per
-    (group, supplier), so one window pass per group gives totals, counts
-    and ranks, and the final aggregate reuses its partitioning: a single
-    shuffle, with a group's rows bounded by its number of suppliers.
+    held by the largest suppliers. Sums, squares and counts combine before
+    the shuffle, and only the five largest suppliers of a group are ranked.
     """
     per = (profile.filter(F.col("supplier").isNotNull() & (F.col("total") > 0))
            .select(*group, "supplier", F.col("total").alias("t")))
-    w = Window.partitionBy(*group)
-    ranked = (per.withColumn("share", F.col("t").cast("double") / F.sum("t").over(w).cast("double"))
-              .withColumn("n_suppliers", F.count(F.lit(1)).over(w))
-              .withColumn("rank", F.row_number().over(w.orderBy(F.col("t").desc(), F.col("supplier")))))
-    out = ranked.groupBy(*group).agg(
-        (F.sum(F.col("share") * F.col("share")) * 10000).alias("hhi"),
-        F.max("n_suppliers").cast("bigint").alias("n_suppliers"),
-        *[(F.sum(F.when(F.col("rank") <= k, F.col("share"))) * 100).alias(f"top{k}_pct") for k in (1, 3, 5)])
-    return out.select(*group, "hhi", hhi_level(F.col("hhi")).alias("level"), "n_suppliers",
-                      "top1_pct", "top3_pct", "top5_pct")
+    amount = F.col("t").cast("double")
+    sums = per.groupBy(*group).agg(F.sum("t").cast("double").alias("all"), F.sum(amount * amount).alias("squares"),
+                                   F.count(F.lit(1)).alias("n_suppliers"))
+    largest = top_k(per, group, [F.col("t").desc(), F.col("supplier")], 5)
+    tops = largest.groupBy(*group).agg(*[F.sum(F.when(F.col("rank") <= k, amount)).alias(f"top{k}") for k in (1, 3, 5)])
+    hhi = F.col("squares") / (F.col("all") * F.col("all")) * 10000
+    return sums.join(tops, list(group)).select(
+        *group, hhi.alias("hhi"), hhi_level(hhi).alias("level"), F.col("n_suppliers").cast("bigint").alias("n_suppliers"),
+        *[(F.col(f"top{k}") / F.col("all") * 100).alias(f"top{k}_pct") for k in (1, 3, 5)])
 
 
 def round_share_from_profile(profile: DataFrame, group: Sequence[str]) -> DataFrame:

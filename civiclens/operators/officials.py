@@ -82,7 +82,10 @@ def link_officials(records: DataFrame) -> DataFrame:
         .when(F.col("_opid").isNotNull(), matched_pid).otherwise(F.col("_rid"))
     how = F.when(F.col("cpf_hash").isNotNull(), "cpf_hash") \
         .when(F.col("_opid").isNotNull(), "name").otherwise("none")
-    return out.select(*KEY, pid.alias("person_id"), how.alias("matched_by"))
+    linked = out.select(*KEY, "_rid", "_ord", pid.alias("_pid"), how.alias("matched_by"))
+    # A record matched by name can have a smaller id than those it joins.
+    smallest = linked.groupBy("_pid").agg(F.min_by("_rid", "_ord").alias("person_id"))
+    return linked.join(smallest, "_pid").select(*KEY, "person_id", "matched_by")
 
 
 def _tokens(c: Column) -> Column:
@@ -109,7 +112,7 @@ def search_names(people: DataFrame, queries: DataFrame, keys: Sequence[str],
     prefixes = (words.select(*keys, F.explode(F.sequence(F.lit(1), F.length("_w")))
                              .alias("_len"), "_w")
                 .select(*keys, F.expr("substring(_w, 1, _len)").alias("_tok")).distinct())
-    q = (queries.select("query", F.array_distinct(_tokens(F.col("query"))).alias("_qt"))
+    q = (queries.select("query").distinct().select("query", F.array_distinct(_tokens(F.col("query"))).alias("_qt"))
          .filter(F.size("_qt") > 0))
     qt = q.select("query", F.size("_qt").alias("_need"), F.explode("_qt").alias("_tok"))
     hits = prefixes.join(qt, "_tok")

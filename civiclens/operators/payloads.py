@@ -39,6 +39,28 @@ def or_absent(v: Column | str, paths: Sequence[str], type_: str = "string") -> C
     return out
 
 
+def as_text(v: Column) -> Column:
+    """A value as text: a number's digits or a string as it is."""
+    return F.try_variant_get(v, "$", "string")
+
+
+def money(v: Column) -> Column:
+    """An amount sent as a number or as text in either number dialect."""
+    return parse_number(as_text(v), "auto")
+
+
+def object_or_text(v: Column, fields: Sequence[str]) -> Column:
+    """A value that is an object (first present field of ``fields``) or a
+    plain string."""
+    return F.when(shape(v) == "OBJECT", F.coalesce(*[get(v, f"$.{f}") for f in fields])) \
+        .when(shape(v) == "STRING", get(v, "$"))
+
+
+def first_value(*values: Column) -> Column:
+    """The first value that is there and is no JSON null."""
+    return F.coalesce(*[F.when(~F.is_variant_null(v), v) for v in values])
+
+
 def _elements(pages: DataFrame, path: str, keep: Sequence[str] = ("page_id", "context", "page")) -> DataFrame:
     """One row per element at ``path`` (an array, or one object as a list
     of one), with its position ``pos``; pages whose body is not JSON give
@@ -210,20 +232,20 @@ def flatten_contracts(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     spellings per field; the amount defaults to 0; the signing date falls
     back to the start of validity."""
     e = _elements(pages, "$")
-    agency = F.coalesce(get("e", "$.unidadeGestora", "variant"), get("e", "$.orgao", "variant"))
-    supplier = F.coalesce(get("e", "$.fornecedor", "variant"), get("e", "$.contratado", "variant"))
+    agency = first_value(get("e", "$.unidadeGestora", "variant"), get("e", "$.orgao", "variant"))
+    supplier = first_value(get("e", "$.fornecedor", "variant"), get("e", "$.contratado", "variant"))
+    amount = first_value(get("e", "$.valorInicial", "variant"), get("e", "$.valor", "variant"))
     numero = or_absent("e", ["$.numero", "$.id"])
     fields = [numero.alias("numero"),
-              or_absent(agency, ["$.nome", "$.descricao"]).alias("orgao"),
+              object_or_text(agency, ["nome", "descricao"]).alias("orgao"),
               or_empty(get("e", "$.objeto"), get("e", "$.objetoContrato")).alias("objeto"),
-              F.coalesce(or_absent("e", ["$.valorInicial", "$.valor"], "decimal(18,2)"),
-                         F.lit(0).cast("decimal(18,2)")).alias("valor"),
+              F.coalesce(money(amount), F.lit(0).cast("decimal(18,2)")).alias("valor"),
               F.try_to_date(or_empty(get("e", "$.dataAssinatura"), get("e", "$.dataInicioVigencia")),
                             "yyyy-MM-dd").alias("data_assinatura"),
               F.try_to_date(or_empty(get("e", "$.dataFimVigencia"), get("e", "$.dataTerminoVigencia")),
                             "yyyy-MM-dd").alias("data_fim_vigencia"),
               or_absent(supplier, ["$.cnpjCpf", "$.codigoFormatado"]).alias("cnpj_contratado"),
-              or_absent(supplier, ["$.nome", "$.razaoSocial"]).alias("nome_contratado"),
+              object_or_text(supplier, ["nome", "razaoSocial"]).alias("nome_contratado"),
               or_empty(get("e", "$.modalidadeLicitacao"), get("e", "$.modalidadeCompra")).alias("modalidade_licitacao")]
     ok = (shape(F.col("e")) == "OBJECT") & numero.isNotNull()
     good, bad = _split(e, ok, "contrato sem numero", ["page_id", "pos", *fields])

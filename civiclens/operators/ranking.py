@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civiclens.session import cut_lineage
+
 
 def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
           rank_col: str = "rank") -> DataFrame:
@@ -28,14 +30,16 @@ def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     The rows are range-partitioned on (group, order), so a hot group spreads
     over several partitions. Each partition numbers its slice of a group,
     the slice sizes are summed per group over earlier partitions (a table of
-    at most partitions x groups rows), and the offset is added back.
+    at most partitions x groups rows), and the offset is added back. The
+    partitioned rows are stored first: numbering and sizes must see the same
+    partition numbers, which a second computation would not promise.
     ``order`` must make rows unique within a group for a deterministic
     result.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group] + list(order)
-    ranged = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()), "ranged_rows")
     local_w = Window.partitionBy("_part", *group).orderBy(*order)
     ranged = ranged.withColumn("_local", F.row_number().over(local_w))
     sizes = ranged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_size"))

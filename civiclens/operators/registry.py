@@ -3,7 +3,7 @@ hashed partner ids, person-company links."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclens.functions.categories import company_size
@@ -35,7 +35,7 @@ def ingest_companies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         strip_ws("cnpj_basico").alias("cnpj_basico"), strip_ws("razao_social").alias("razao_social"),
         strip_ws("natureza_juridica").alias("natureza_juridica"),
         _optional("qualificacao_responsavel").alias("qualificacao_responsavel"),
-        parse_number(_optional("capital_social"), "strict").alias("capital_social"),
+        parse_number(strip_ws("capital_social"), "strict").alias("capital_social"),
         company_size("porte_empresa").alias("porte"), *extra)
     rejected = r.filter(~F.col("_ok")).select(*extra, F.lit("campo obrigatorio ausente").alias("reason"))
     return companies, rejected
@@ -48,9 +48,15 @@ def entry_date():
     return F.when(~blank, d), blank | d.isNotNull()
 
 
+def partner_is_complete() -> Column:
+    """Whether a partner row has its company root, name and a known kind."""
+    kind = strip_ws("identificador_socio").try_cast("int")
+    return _present("cnpj_basico") & _present("nome_socio") & F.coalesce(kind.isin(1, 2, 3), F.lit(False))
+
+
 def ingest_partners(rows: DataFrame) -> DataFrame:
     kind = strip_ws("identificador_socio").try_cast("int")
-    ok = _present("cnpj_basico") & _present("nome_socio") & F.coalesce(kind.isin(1, 2, 3), F.lit(False))
+    ok = partner_is_complete()
     date, date_ok = entry_date()
     extra = [SEQ] if SEQ in rows.columns else []
     return rows.filter(ok).select(

@@ -13,27 +13,10 @@ from civiclens.functions.dates import parse_br_date
 from civiclens.functions.numbers import parse_number
 from civiclens.functions.privacy import digits_only, hash_id, id_is_valid
 from civiclens.operators.linking import resolve_by_name
-from civiclens.operators.payloads import _elements, _split, bad_bodies, get, or_absent, or_empty
+from civiclens.operators.payloads import _elements, _split, bad_bodies, first_value, get, money, object_or_text, or_absent, or_empty
 from civiclens.sources.api_pages import shape
 
 
-def _text(v: Column) -> Column:
-    """A value as text: a number's digits or a string as it is."""
-    return F.try_variant_get(v, "$", "string")
-
-
-def _money(v: Column) -> Column:
-    """An amount sent as a number or as text in either number dialect."""
-    return parse_number(_text(v), "auto")
-
-
-def _object_or_text(v: Column, fields: Sequence[str]) -> Column:
-    """A value that is an object (first present field of ``fields``) or a
-    plain string."""
-    return F.when(shape(v) == "OBJECT", F.coalesce(*[get(v, f"$.{f}") for f in fields])) \
-        .when(shape(v) == "STRING", get(v, "$"))
-
-
 def flatten_amendments(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Budget amendment pages (a top-level array): ``(emenda, quarantine)``.
     The author is an object's ``nome`` or a string; the paid amount
@@ -42,11 +25,11 @@ def flatten_amendments(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     e = _elements(pages, "$")
     numero = or_absent("e", ["$.codigoEmenda", "$.numero"])
     fields = [numero.alias("numero"),
-              _object_or_text(get("e", "$.autor", "variant"), ["nome"]).alias("autor"),
+              object_or_text(get("e", "$.autor", "variant"), ["nome"]).alias("autor"),
               get("e", "$.tipoEmenda").alias("tipo"),
               F.coalesce(get("e", "$.ano", "int"), F.col("context")["ano"].try_cast("int")).alias("ano"),
-              _money(get("e", "$.valorEmpenhado", "variant")).alias("valor_empenhado"),
-              F.coalesce(_money(get("e", "$.valorPago", "variant")), F.lit(0).cast("decimal(18,2)"))
+              money(get("e", "$.valorEmpenhado", "variant")).alias("valor_empenhado"),
+              F.coalesce(money(get("e", "$.valorPago", "variant")), F.lit(0).cast("decimal(18,2)"))
               .alias("valor_pago"),
               or_empty(get("e", "$.funcao"), get("e", "$.nomeFuncao")).alias("funcao"),
               or_empty(get("e", "$.subfuncao"), get("e", "$.nomeSubfuncao")).alias("subfuncao"),
@@ -92,7 +75,7 @@ def flatten_sanctions(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     else its text) or a string, falling back to the legal basis; dates are
     day/month/year with 'sem ...' markers as null."""
     e = _elements(pages, "$")
-    party = F.coalesce(get("e", "$.sancionado", "variant"), get("e", "$.pessoa", "variant"))
+    party = first_value(get("e", "$.sancionado", "variant"), get("e", "$.pessoa", "variant"))
     kind_v = get("e", "$.tipoSancao", "variant")
     kind = F.when(shape(kind_v) == "OBJECT",
                   F.coalesce(get(kind_v, "$.descricaoResumida"), get(kind_v, "$.descricaoPortal"),
@@ -101,9 +84,9 @@ def flatten_sanctions(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     start, start_ok = parse_br_date(or_empty(get("e", "$.dataInicioSancao"), get("e", "$.dataInicio")))
     end, end_ok = parse_br_date(or_empty(get("e", "$.dataFimSancao"), get("e", "$.dataFim")))
     fields = [or_absent(party, ["$.cnpjCpf", "$.codigoFormatado"]).alias("cnpj_cpf"),
-              or_absent(party, ["$.nome", "$.razaoSocial"]).alias("nome"),
+              object_or_text(party, ["nome", "razaoSocial"]).alias("nome"),
               or_empty(kind, get("e", "$.fundamentacaoLegal")).alias("tipo_sancao"),
-              or_absent(get("e", "$.orgaoSancionador", "variant"), ["$.nome", "$.descricao"])
+              object_or_text(get("e", "$.orgaoSancionador", "variant"), ["nome", "descricao"])
               .alias("orgao_sancionador"),
               start.alias("data_inicio"), end.alias("data_fim")]
     ok = (shape(F.col("e")) == "OBJECT") & start_ok & end_ok
@@ -128,11 +111,13 @@ def flag_sanctioned(persons: DataFrame, flags: DataFrame) -> DataFrame:
     """Person nodes with the sanctioned flag, type and agency set by hash;
     flagged hashes without a node get one (named by the register). Dates
     are not carried."""
+    # One whole sanction for each person: the latest, so that type and agency belong together.
+    latest = F.struct(F.col("data_inicio"), F.col("tipo_sancao"), F.col("orgao_sancionador"))
     f = flags.groupBy(F.col("cpf_cnpj_hash").alias("cpf_hash")).agg(
-        F.max("tipo_sancao").alias("tipo_sancao"), F.max("orgao_sancionador").alias("orgao_sancionador"),
-        F.min("nome").alias("_nome_ceis"))
+        F.max(latest).alias("_s"), F.min("nome").alias("_nome_ceis"), F.lit(True).alias("_flagged")).select(
+        "cpf_hash", "_s.tipo_sancao", "_s.orgao_sancionador", "_nome_ceis", "_flagged")
     j = persons.join(f, "cpf_hash", "full_outer")
-    flagged = F.col("tipo_sancao").isNotNull() | F.col("_nome_ceis").isNotNull()
+    flagged = F.coalesce("_flagged", F.lit(False))
     return j.select(*[c for c in persons.columns if c not in ("cpf_hash", "nome")], "cpf_hash",
                     F.coalesce("nome", "_nome_ceis").alias("nome"), flagged.alias("sancionado"),
                     "tipo_sancao", "orgao_sancionador")
@@ -145,11 +130,11 @@ def flatten_card_transactions(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     holder = get("e", "$.portador", "variant")
     shop = get("e", "$.estabelecimento", "variant")
     fields = [or_absent(holder, ["$.cpf", "$.cpfFormatado"]).alias("cpf_portador"),
-              get(holder, "$.nome").alias("nome_portador"),
+              object_or_text(holder, ["nome"]).alias("nome_portador"),
               F.coalesce(parse_number(or_absent("e", ["$.valorTransacao", "$.valor"]), "auto"),
                          F.lit(0).cast("decimal(18,2)")).alias("valor"),
               F.try_to_date(or_empty(get("e", "$.dataTransacao"), get("e", "$.data")), "yyyy-MM-dd").alias("data"),
-              or_absent(shop, ["$.nomeFantasia", "$.nome"]).alias("estabelecimento"),
+              object_or_text(shop, ["nomeFantasia", "nome"]).alias("estabelecimento"),
               or_absent(shop, ["$.cnpj", "$.cnpjFormatado"]).alias("cnpj_estabelecimento")]
     ok = shape(F.col("e")) == "OBJECT"
     good, bad = _split(e, ok, "transacao invalida", ["page_id", "pos", *fields])

@@ -54,9 +54,9 @@ def conform_candidates(spark: SparkSession, tables_dir: str, salt: str | None =
                        out_dir: str | None = None) -> DataFrame:
     """Officials from candidates; party rows and errors are written beside."""
     officials, parties, errors = EL.conform_candidates(_candidates(spark, tables_dir), salt_of(spark, salt))
-    if out_dir:
-        parties.write.mode("overwrite").parquet(f"{out_dir}/partidos")
-        errors.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    root = out_dir or new_run_dir(spark, "candidates")
+    parties.write.mode("overwrite").parquet(f"{root}/partidos")
+    errors.write.mode("overwrite").parquet(f"{root}/quarantine")
     return officials
 
 

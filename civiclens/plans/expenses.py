@@ -12,7 +12,8 @@ from civiclens.functions.numbers import parse_number
 from civiclens.operators import anomalies as A
 from civiclens.operators.findings import expense_findings
 from civiclens.operators.quality import dedup_first as dedup
-from civiclens.session import new_run_dir
+from civiclens.operators.ranking import top_k
+from civiclens.session import cut_lineage, new_run_dir
 from civiclens.sources.tables import read_table
 
 GROUP = ["source", "legislator_id"]
@@ -101,7 +102,6 @@ def expense_findings_job(spark: SparkSession, tables_dir: str, as_of: dt.date |
 
 def ranked_findings(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Findings per official ranked by impact (descending), then kind."""
-    from civiclens.operators.ranking import top_k
-    f = findings_of(expense_profile(spark, tables_dir))
+    f = findings_of(cut_lineage(expense_profile(spark, tables_dir), "expense_profile"))
     ranked = top_k(f, GROUP, [F.col("score_impacto").desc(), F.col("tipo")], n)
     return ranked.select(*GROUP, F.col("rank").cast("int").alias("rank"), "tipo", "score_impacto")

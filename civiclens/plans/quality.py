@@ -11,6 +11,7 @@ from civiclens.functions.numbers import parse_number
 from civiclens.functions.privacy import hash_id
 from civiclens.functions.text import null_if_blank, strip_ws
 from civiclens.operators import quality as Q
+from civiclens.session import new_run_dir
 from civiclens.settings import salt_of
 from civiclens.sources.tables import read_table
 
@@ -35,18 +36,18 @@ def expense_contract_checks(e: DataFrame) -> list:
 def enforce_expense_contract(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Validate expense records against the declared expense record type.
 
-    One row per record with ``valid`` and the failed rules in order. With
-    ``quarantine`` the failed records are written there as a locator
-    (source, legislator, run, position) and reason, never their ids.
+    One row per record with ``valid`` and the failed rules in order. The
+    failed records are written to ``quarantine``, by default a new folder of
+    the run, as a locator (source, legislator, run, position) and reason,
+    never their ids.
     """
     e = read_table(spark, tables_dir, "expenses", with_seq=True)
     reason = Q.reasons(*expense_contract_checks(e))
     out = e.select("legislator_id", "source", "run_date", "_seq", reason.alias("reason"))
     out = out.withColumn("valid", F.col("reason").isNull())
-    if quarantine:
-        (out.filter(~F.col("valid"))
-         .select("source", "legislator_id", "run_date", F.col("_seq.row").alias("row"), "reason")
-         .write.mode("overwrite").parquet(quarantine))
+    (out.filter(~F.col("valid"))
+     .select("source", "legislator_id", "run_date", F.col("_seq.row").alias("row"), "reason")
+     .write.mode("overwrite").parquet(quarantine or new_run_dir(spark, "expense_quarantine")))
     return out.select("legislator_id", "source", "run_date", "valid", "reason")
 
 

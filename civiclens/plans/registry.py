@@ -72,7 +72,11 @@ def registry_dump_ingest(spark: SparkSession, tables_dir: str, store_root: str |
     rejected.select("source_file", F.col(f"{SEQ}.row").alias("row"), "reason") \
         .write.mode("overwrite").parquet(f"{root}/quarantine/empresas/v={version:06d}")
     snapshot = store.publish(replace_rows(current, latest.select(*R.COMPANY_COLUMNS), ["cnpj_basico"]))
-    partners = partner_snapshot_rows(read_table(spark, tables_dir, "registry_partners", with_seq=True), s)
+    raw_partners = read_table(spark, tables_dir, "registry_partners", with_seq=True)
+    complete = R.partner_is_complete()
+    raw_partners.filter(~complete).select(F.col(f"{SEQ}.row").alias("row"), F.lit("campo obrigatorio ausente").alias("reason")) \
+        .write.mode("overwrite").parquet(f"{root}/quarantine/socios/v={version:06d}")
+    partners = partner_snapshot_rows(raw_partners.filter(complete), s)
     p_latest = last_per_key(partners, PARTNER_KEY, F.col(SEQ), drop=[SEQ])
     p_store = SnapshotStore(spark, f"{root}/socios")
     p_store.publish(replace_rows(p_store.current(), p_latest, PARTNER_KEY))

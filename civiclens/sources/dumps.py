@@ -15,15 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-CSV_OPTIONS = {"sep": ";", "encoding": "ISO-8859-1", "quote": '"', "escape": '"', "multiLine": "true"}
+CSV_OPTIONS = {"sep": ";", "encoding": "ISO-8859-1", "quote": '"', "escape": '"'}
 
 
-def read_headered_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+def read_headered_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str],
+                      multiline: bool = False) -> DataFrame:
     """Rows of headered dump files with the wanted ``columns`` (matched by
     header name, case-insensitive, returned in lower case); a column a file
     lacks is null. Files are read together when they share a layout; pass
-    files of different layouts in separate calls and union by name."""
-    df = spark.read.options(header="true", inferSchema="false", **CSV_OPTIONS).csv(
+    files of different layouts in separate calls and union by name. With
+    ``multiline`` a quoted field may hold newlines; each file is then read in
+    one task, since it can't be split."""
+    df = spark.read.options(header="true", inferSchema="false", multiLine=multiline, **CSV_OPTIONS).csv(
         list(paths) if not isinstance(paths, str) else paths)
     by_lower = {c.lower(): c for c in df.columns}
     return df.select(*[(F.col(f"`{by_lower[c.lower()]}`") if c.lower() in by_lower
@@ -36,7 +39,7 @@ _SEPARATOR_OUTSIDE_QUOTES = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def read_positional_csv(spark: SparkSession, paths: str | Sequence[str], layout: Sequence[str],
-                        minimum: int) -> tuple[DataFrame, DataFrame]:
+                        minimum: int, multiline: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(rows, short_rows)`` of header-less dump files. ``layout`` names the
     positions from 0. A row with fewer than ``minimum`` fields is reported
     by file, first field and field count, not kept; extra fields are
@@ -46,10 +49,11 @@ def read_positional_csv(spark: SparkSession, paths: str | Sequence[str], layout:
     long, in the corrupt-record column, with the fields it could read
     filled in; those rows' fields are counted on that raw text, with
     separators inside quotes not counted. Empty and missing fields both
-    read as null, so counting nulls could not tell them apart."""
+    read as null, so counting nulls could not tell them apart. ``multiline``
+    is as in ``read_headered_csv``."""
     schema = StructType([StructField(n, StringType()) for n in layout]
                         + [StructField("_corrupt_record", StringType())])
-    df = spark.read.options(header="false", mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt_record",
+    df = spark.read.options(header="false", mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt_record", multiLine=multiline, columnPruning=False,
                             **CSV_OPTIONS).schema(schema).csv(list(paths) if not isinstance(paths, str) else paths)
     n_fields = F.when(F.col("_corrupt_record").isNull(), F.lit(len(layout))).otherwise(
         F.size(F.split(F.col("_corrupt_record"), _SEPARATOR_OUTSIDE_QUOTES, -1)))

@@ -69,7 +69,8 @@ def test_json_lines_scan_and_route(spark):
                            "2024-01-02", "deputado")
     records, bad = scan_jsonl(spark, root + "/a.jsonl")
     assert sorted(r.reason for r in bad.collect()) == ["JSON nao e objeto", "linha nao e JSON"]
-    tables, summary = route_records(records, {"deputado": "legislator_id bigint, nome string"})
+    tables, errors, summary = route_records(records, {"deputado": "legislator_id bigint, nome string"})
+    assert errors.count() == 0
     assert sorted(r.legislator_id for r in tables["deputado"].collect()) == [1, 2]
     assert {r.record_type: r.rows for r in summary.collect()} == {"deputado": 2, "ignorado": 2}
     written, _ = scan_jsonl(spark, path)

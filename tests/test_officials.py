@@ -24,7 +24,11 @@ def _brute_force(rows):
             out[me] = (pid, "name")
         else:
             out[me] = (rid[me], "none")
-    return out
+    # The person's id is the smallest of all its records.
+    smallest = {}
+    for me in sorted(out):
+        smallest.setdefault(out[me][0], rid[me])
+    return {me: (smallest[pid], how) for me, (pid, how) in out.items()}
 
 
 def test_link_matches_the_rule(spark):
@@ -35,7 +39,7 @@ def test_link_matches_the_rule(spark):
             ("senado", "6", "RJ", "BRUNO REIS", None, None),
             ("tse", "901", "RJ", "BRUNO REIS", None, None),       # two unhashed: smaller id of the pair
             ("senado", "7", "MG", "CARLA DIAS", None, None),
-            ("tse", "902", "MG", "CARLA DIAS", None, "h2"),        # unhashed joins a hashed person
+            ("tse", "902", "MG", "CARLA DIAS", None, "h2"),        # unhashed joins a hashed person, whose id it lowers
             ("senado", "8", None, "DANI", None, None),             # no state: alone
             ("camara", "11", "BA", "E", None, None),
             ("camara", "12", "BA", "E", None, None),
@@ -45,7 +49,7 @@ def test_link_matches_the_rule(spark):
     got = {(r.source, r.id_externo): (r.person_id, r.matched_by) for r in link_officials(df).collect()}
     assert got == _brute_force(rows)
     assert got[("senado", "6")] == ("senado:6", "name") and got[("tse", "901")] == ("senado:6", "name")
-    assert got[("senado", "7")] == ("tse:902", "name")
+    assert got[("senado", "7")] == ("senado:7", "name")
 
 
 def test_graph_properties_are_text_without_nulls(spark):
