@@ -5,8 +5,8 @@ members of a bucket would take the square of its size, so members are first
 compared with one hub of their bucket. What they are linked to through hubs
 needs no further comparison. Only buckets that still hold several classes are
 looked at again: where few members stand apart from the largest class, these
-are compared with all others, and elsewhere the members are compared with more
-hubs each time. So no link is lost, and a bucket full of copies costs one
+are compared with all others, and elsewhere they are first compared with more
+hubs of that class each time, which most of them join. So no link is lost, and a bucket full of copies costs one
 comparison for each member.
 """
 
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from civiclens.session import cut_lineage
 
-#: Comparisons for each member of a bucket that the second look may take to settle it; each later look may take four times as many.
-COMPARISONS = 32
+#: So many members apart from the largest class are compared with the whole bucket at the second look, and four times as many at each later one.
+FEW_APART = 4
+#: Hubs of the largest class at the second look; each later one takes twice as many.
+HUBS = 8
 
 
 #: Ids or pairs of ids that are broadcast at most, about 100 MB; more are joined by a shuffle.
@@ -94,9 +96,10 @@ def similar_classes(members: DataFrame, alike: Callable[[DataFrame], DataFrame])
         named = cut_lineage(named.join(parts, "bucket"), "open_buckets")
         if named.isEmpty():
             return classes
-        settled = F.col("apart") <= COMPARISONS * 4 ** (look - 1)
-        part = F.when(settled, F.col("id")).otherwise(F.pmod(F.xxhash64("id", F.lit(look)), F.lit(2 ** look)))
-        hubs = named.where(~settled | (F.col("class_id") != F.col("main"))).groupBy("bucket", part.alias("part")).agg(
+        settled, is_main = F.col("apart") <= FEW_APART * 4 ** (look - 1), F.col("class_id") == F.col("main")
+        one_of = lambda n: F.pmod(F.xxhash64("id", F.lit(look)), F.lit(n * 2 ** (look - 1)))
+        part = F.when(settled, F.col("id")).when(is_main, one_of(HUBS)).otherwise(one_of(1))
+        hubs = named.where(~settled | ~is_main).groupBy("bucket", is_main.alias("is_main"), part.alias("part")).agg(
             F.min_by(F.struct(F.col("id").alias("hub"), F.col("class_id").alias("hub_class")), F.xxhash64("id", F.lit(-look))).alias("h"))
         pairs = (named.join(hubs.select("bucket", "h.*"), "bucket").where("class_id <> hub_class")
                  .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
