@@ -1,145 +1,27 @@
-"""The consistency score: six deduction dimensions per official, their sum
-as a 0-1000 score with a band, neutral findings, snapshots and extremes.
-
-Every dimension returns one row per official it has data about, in one
-shape: ``person_id``, ``dimensao``, ``metrica`` (``name=value`` pairs joined
-by ``;``), ``severity`` (0-1), ``points`` (0-250) and ``fontes``. Points are
-``round(250 x weight x clamp(severity, 0, 1))``. Facts are aggregated per
-official (and sector, day or year) before any join or window, so the rows
-one official contributes are bounded by days or years, not by raw facts.
-"""
+"""Parts of the consistency score that work on one row per official and day."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclens.functions.text import name_key
-from civiclens.operators.findings import fixed
-
-# Dimension keys, in score order.
-DIMENSIONS = ["patrimonio", "voto_doador", "contrato_familiar", "emenda_vinculo", "gabinete_familiar",
-              "voto_pos_doacao"]
-DEDUCTION_COLUMNS = ["person_id", "dimensao", "metrica", "severity", "points", "fontes"]
-MAX_POINTS = 250
-MAX_SCORE = 1000
-# Score bands: the score at or below each limit.
-BANDS = [(250, "Critico"), (500, "Baixo"), (750, "Moderado")]
-TOP_BAND = "Alto"
-FAVOURABLE = "Sim"
-SUM_MONEY = "decimal(28,2)"
-
 
 def clamp01(c: Column) -> Column:
-    """``c`` limited to 0-1; null stays null (``least``/``greatest`` alone
-    would turn a null into a bound)."""
-    return F.when(c.isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), c.cast("double"))))
-
-
-def points(severity: Column, weight: float = 1.0) -> Column:
-    """Deduction in points for a severity: round(250 x weight x clamp)."""
-    return F.least(F.lit(MAX_POINTS), F.round(clamp01(severity) * F.lit(MAX_POINTS * weight))).cast("int")
-
-
-def _deduction(df: DataFrame, dimension: str, metric: Column, severity: Column, sources: Column,
-               weight: float = 1.0) -> DataFrame:
-    return df.select("person_id", F.lit(dimension).alias("dimensao"), metric.alias("metrica"),
-                     clamp01(severity).alias("severity"), points(severity, weight).alias("points"),
-                     sources.alias("fontes"))
-
-
-def wealth_vs_income(declarations: DataFrame, annual_pay: float) -> tuple[DataFrame, DataFrame]:
-    """Wealth growth between an official's first and last declaration
-    against the pay of the years between them.
+    """``c`` held within 0 and 1; null counts as 0."""
+    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(c, F.lit(0.0)).cast("double")))
 
-    ``declarations``: person_id, ano_eleicao, valor (one row per asset item).
-    growth = last total - first total; pay = annual_pay x years between;
-    unexplained = growth - pay; severity = unexplained / growth, 0 without
-    growth. Officials with a single declaration year are not scored.
-    Returns ``(detail, deductions)``.
-    """
-    per_year = (declarations.groupBy("person_id", "ano_eleicao")
-                .agg(F.sum("valor").cast(SUM_MONEY).alias("total")))
-    g = (per_year.groupBy("person_id")
-         .agg(F.min("ano_eleicao").alias("ano_inicial"), F.max("ano_eleicao").alias("ano_final"),
-              F.min_by("total", "ano_eleicao").alias("patrimonio_inicial"),
-              F.max_by("total", "ano_eleicao").alias("patrimonio_final"))
-         .filter(F.col("ano_final") > F.col("ano_inicial")))
-    growth = (F.col("patrimonio_final") - F.col("patrimonio_inicial")).cast("double")
-    pay = F.lit(float(annual_pay)) * (F.col("ano_final") - F.col("ano_inicial"))
-    g = (g.withColumn("crescimento", growth).withColumn("remuneracao", pay)
-         .withColumn("crescimento_pct", F.when(F.col("patrimonio_inicial") > 0,
-                                               F.col("crescimento") * 100 / F.col("patrimonio_inicial")))
-         .withColumn("razao", F.when(F.col("remuneracao") > 0,
-                                     F.col("patrimonio_final").cast("double") / F.col("remuneracao")))
-         .withColumn("nao_explicado", F.col("crescimento") - F.col("remuneracao"))
-         .withColumn("severity", F.when(F.col("crescimento") > 0,
-                                        F.col("nao_explicado") / F.col("crescimento")).otherwise(F.lit(0.0))))
-    metric = F.concat_ws(";",
-                         F.concat(F.lit("crescimento_pct="), F.coalesce(fixed(F.col("crescimento_pct"), 1), F.lit("na"))),
-                         F.concat(F.lit("razao="), F.coalesce(fixed(F.col("razao"), 2), F.lit("na"))),
-                         F.concat(F.lit("nao_explicado="), fixed(F.col("nao_explicado"), 2)))
-    sources = F.array(F.concat(F.lit("bens/"), F.col("ano_inicial").cast("string")),
-                      F.concat(F.lit("bens/"), F.col("ano_final").cast("string")))
-    return g, _deduction(g, "patrimonio", metric, F.col("severity"), sources)
-
-
-def _vote_days(votes: DataFrame, bill_sectors: DataFrame) -> DataFrame:
-    """Votes on bills with a sector, counted per official, sector and day."""
-    v = votes.filter(F.col("id_proposicao").isNotNull()).join(bill_sectors, "id_proposicao")
-    return (v.groupBy("person_id", "setor", F.to_date("data").alias("dia"))
-            .agg(F.count_if(F.col("voto") == FAVOURABLE).alias("favoraveis"), F.count(F.lit(1)).alias("votos")))
-
-
-def vote_donor_alignment(votes: DataFrame, donations: DataFrame, bill_sectors: DataFrame,
-                         term_years: int = 4) -> tuple[DataFrame, DataFrame]:
-    """Favourable share of an official's votes on bills of a donor sector,
-    in the term after the election that sector's donations funded.
 
-    ``votes``: person_id, data, voto, id_proposicao. ``donations``:
-    person_id, ano_eleicao, setor, valor. ``bill_sectors``: id_proposicao,
-    setor. Per (official, election, sector) with donations and at least one
-    vote in years ano_eleicao+1 .. ano_eleicao+term_years: donation total,
-    favourable and all votes, share. Severity per official is the highest
-    2 x (share - 0.5). Returns ``(detail, deductions)``.
-    """
-    d = (donations.groupBy("person_id", "ano_eleicao", "setor")
-         .agg(F.sum("valor").cast(SUM_MONEY).alias("doacoes")))
-    vy = (_vote_days(votes, bill_sectors).groupBy("person_id", "setor", F.year("dia").alias("ano"))
-          .agg(F.sum("favoraveis").alias("favoraveis"), F.sum("votos").alias("votos")))
-    j = d.join(vy, ["person_id", "setor"]).filter(
-        (F.col("ano") > F.col("ano_eleicao")) & (F.col("ano") <= F.col("ano_eleicao") + term_years))
-    detail = (j.groupBy("person_id", "ano_eleicao", "setor")
-              .agg(F.max("doacoes").alias("doacoes"), F.sum("favoraveis").cast("bigint").alias("favoraveis"),
-                   F.sum("votos").cast("bigint").alias("votos"))
-              .withColumn("share", F.col("favoraveis") / F.col("votos")))
-    worst = (detail.groupBy("person_id")
-             .agg(F.max_by(F.struct("ano_eleicao", "setor", "doacoes", "favoraveis", "votos", "share"),
-                           F.struct("share", "doacoes", "setor")).alias("w"))
-             .select("person_id", "w.*"))
-    metric = F.concat(F.lit("setor="), F.col("setor"), F.lit(";favoraveis_pct="), fixed(F.col("share") * 100, 1),
-                      F.lit(";votos="), F.col("votos").cast("string"),
-                      F.lit(";doacoes="), F.col("doacoes").cast("string"))
-    sources = F.array(F.lit("votos"), F.concat(F.lit("doacoes/"), F.col("ano_eleicao").cast("string")))
-    return detail, _deduction(worst, "voto_doador", metric, 2 * (F.col("share") - 0.5), sources)
-
-
-def vote_shift_after_donation(votes: DataFrame, donations: DataFrame, bill_sectors: DataFrame,
-                              days: int = 180) -> tuple[DataFrame, DataFrame]:
-    """Change in an official's favourable share on a donor sector's bills
-    after a donation from that sector.
+def vote_shift(votes: DataFrame, donations: DataFrame, days: int = 180) -> DataFrame:
+    """Favourable share of votes on a sector's bills before and after each
+    donation day.
 
-    ``donations``: person_id, setor, data (date). For each donation day:
-    the share in the ``days`` after minus the share in the ``days`` before,
-    the donation day in neither; both sides need a vote. Severity per
-    official is the largest rise. Votes and donations are first reduced to
-    one row per (official, sector, day), so the range windows run over at
-    most one row per day whatever the number of raw rows. Returns
-    ``(detail, deductions)``.
+    ``votes``: person_id, setor, data, voto. ``donations``: person_id, setor,
+    data. The donation day itself counts in neither side, and both sides need a
+    vote. Votes and donations are first reduced to one row per official, sector
+    and day, so the range windows stay small whatever the number of raw rows.
     """
-    vd = _vote_days(votes, bill_sectors).select(
+    vd = votes.groupBy("person_id", "setor", F.to_date("data").alias("dia")).agg(
+        F.count_if(F.col("voto") == "Sim").alias("favoraveis"), F.count(F.lit(1)).alias("votos")).select(
         "person_id", "setor", "dia", "favoraveis", "votos", F.lit(False).alias("_don"))
     dd = (donations.filter(F.col("data").isNotNull())
           .select("person_id", "setor", F.col("data").alias("dia")).distinct()
@@ -153,158 +35,12 @@ def vote_shift_after_donation(votes: DataFrame, donations: DataFrame, bill_secto
          .withColumn("fav_depois", F.sum("favoraveis").over(after))
          .withColumn("votos_depois", F.sum("votos").over(after))
          .filter(F.col("_don") & (F.col("votos_antes") > 0) & (F.col("votos_depois") > 0)))
-    detail = s.select("person_id", "setor", F.col("dia").alias("data_doacao"),
-                      (F.col("fav_antes") / F.col("votos_antes")).alias("share_antes"),
-                      (F.col("fav_depois") / F.col("votos_depois")).alias("share_depois"),
-                      F.col("votos_antes").cast("bigint").alias("votos_antes"),
-                      F.col("votos_depois").cast("bigint").alias("votos_depois")) \
-        .withColumn("variacao", F.col("share_depois") - F.col("share_antes"))
-    worst = (detail.groupBy("person_id")
-             .agg(F.max_by(F.struct("setor", "data_doacao", "variacao", "votos_antes", "votos_depois"),
-                           F.struct("variacao", "data_doacao", "setor")).alias("w"))
-             .select("person_id", "w.*"))
-    metric = F.concat(F.lit("setor="), F.col("setor"), F.lit(";variacao_pp="), fixed(F.col("variacao") * 100, 1),
-                      F.lit(";data="), F.col("data_doacao").cast("string"))
-    sources = F.array(F.lit("votos"), F.concat(F.lit("doacoes/"), F.col("data_doacao").cast("string")))
-    return detail, _deduction(worst, "voto_pos_doacao", metric, F.col("variacao"), sources)
-
-
-def family_contracts_deductions(per_official: DataFrame) -> DataFrame:
-    """``per_official``: person_id, n_contracts, valor, severity."""
-    metric = F.concat(F.lit("contratos="), F.col("n_contracts").cast("string"),
-                      F.lit(";valor="), F.col("valor").cast("string"))
-    return _deduction(per_official, "contrato_familiar", metric, F.col("severity"),
-                      F.array(F.lit("contratos"), F.lit("socios"), F.lit("familiares")))
-
-
-def family_hiring(acts: DataFrame, kin: DataFrame, cap: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Relatives of an official named in appointment acts.
-
-    ``acts``: nome, tipo, data_publicacao, url_fonte (acts carry no id, so
-    the match is on the name key). ``kin``: person_id, relative_nome. Only
-    appointments (``Nomeacao`` and ``DAS``) count; each act once per
-    official. Severity is the number of hirings over ``cap``. Returns
-    ``(hired, deductions)``.
-    """
-    k = kin.select("person_id", name_key("relative_nome").alias("_nk")).filter(F.col("_nk") != "").distinct()
-    a = (acts.filter(F.col("tipo").isin("Nomeacao", "DAS"))
-         .select(name_key("nome").alias("_nk"), "nome", "tipo", "data_publicacao", "url_fonte"))
-    hired = k.join(a, "_nk").drop("_nk").distinct()
-    per = (hired.groupBy("person_id")
-           .agg(F.count(F.lit(1)).alias("contratacoes"),
-                F.sort_array(F.collect_set("url_fonte")).alias("fontes")))
-    metric = F.concat(F.lit("contratacoes="), F.col("contratacoes").cast("string"))
-    return hired, _deduction(per, "gabinete_familiar", metric, F.col("contratacoes") / F.lit(float(cap)),
-                             F.col("fontes"))
-
-
-def amendment_links(amendments: DataFrame, kin: DataFrame, partners: DataFrame,
-                    own_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Amendments whose beneficiary is a relative of the author, or a
-    company of the author or of a relative.
-
-    ``amendments``: person_id (author), numero, beneficiario (id digits),
-    valor_pago. ``kin``: person_id, cpf (relative's digits). ``partners``:
-    cpf (digits), cnpj_basico. ``own_ids``: person_id, cpf of the officials
-    themselves, when known. Severity is the linked value over the total
-    paid. Returns ``(linked, deductions)``.
-    """
-    people = kin.select("person_id", "cpf")
-    if own_ids is not None:
-        people = people.unionByName(own_ids.select("person_id", "cpf"))
-    companies = (people.join(partners.select("cpf", "cnpj_basico"), "cpf")
-                 .select("person_id", F.col("cnpj_basico").alias("_root")).distinct())
-    a = amendments.withColumn("_root", F.substring("beneficiario", 1, 8))
-    by_kin = a.join(kin.select("person_id", F.col("cpf").alias("beneficiario")).distinct(),
-                    ["person_id", "beneficiario"], "left_semi")
-    by_company = a.filter(F.length("beneficiario") == 14).join(companies, ["person_id", "_root"], "left_semi")
-    linked = by_kin.unionByName(by_company).select("person_id", "numero", "valor_pago").distinct()
-    totals = a.groupBy("person_id").agg(F.sum("valor_pago").cast(SUM_MONEY).alias("total_pago"))
-    per = (linked.groupBy("person_id").agg(F.count(F.lit(1)).alias("emendas"),
-                                           F.sum("valor_pago").cast(SUM_MONEY).alias("valor_vinculado"))
-           .join(totals, "person_id"))
-    sev = F.when(F.col("total_pago") > 0, F.col("valor_vinculado").cast("double") / F.col("total_pago"))
-    metric = F.concat(F.lit("emendas="), F.col("emendas").cast("string"),
-                      F.lit(";valor_vinculado="), F.col("valor_vinculado").cast("string"))
-    return linked, _deduction(per, "emenda_vinculo", metric, sev, F.array(F.lit("emendas")))
-
-
-def band(score: Column) -> Column:
-    out = None
-    for limit, name in BANDS:
-        out = F.when(score <= limit, name) if out is None else out.when(score <= limit, name)
-    return F.when(score.isNotNull(), out.otherwise(TOP_BAND))
-
-
-def consistency_score(officials: DataFrame, deductions: DataFrame,
-                      weights: Mapping[str, float] | None = None) -> DataFrame:
-    """Score per official: 1000 minus the summed deductions, clamped to
-    0-1000, with its band and a dimension -> points breakdown.
-
-    ``weights`` rescales a dimension's points (default 1 each). An official
-    no dimension has data about stays unscored (null score and band).
-    """
-    w = dict(weights or {})
-    d = deductions
-    if w:
-        factor = F.coalesce(F.create_map(*[F.lit(x) for kv in w.items() for x in kv])[F.col("dimensao")],
-                            F.lit(1.0))
-        d = d.withColumn("points", F.least(F.lit(MAX_POINTS), F.round(F.col("points") * factor)).cast("int"))
-    per = (d.groupBy("person_id")
-           .agg(F.sum("points").alias("deducoes"), F.count(F.lit(1)).alias("dimensoes"),
-                F.map_from_entries(F.sort_array(F.collect_list(F.struct("dimensao", "points"))))
-                .alias("detalhamento")))
-    score = F.greatest(F.lit(0), F.least(F.lit(MAX_SCORE), F.lit(MAX_SCORE) - F.col("deducoes")))
-    s = officials.select("person_id").distinct().join(per, "person_id", "left")
-    s = s.withColumn("sci_score", F.when(F.col("deducoes").isNotNull(), score).cast("int"))
-    return s.select("person_id", "sci_score", band(F.col("sci_score")).alias("faixa"),
-                    F.col("deducoes").cast("int").alias("deducoes"),
-                    F.coalesce(F.col("dimensoes"), F.lit(0)).cast("int").alias("dimensoes"), "detalhamento")
-
-
-_DIMENSION_TEXT = {
-    "patrimonio": "Variação do patrimônio declarado em relação à remuneração do período",
-    "voto_doador": "Votos favoráveis em projetos do setor de doadores de campanha",
-    "contrato_familiar": "Contratos federais com empresas de que familiares eram sócios",
-    "emenda_vinculo": "Emendas com beneficiário ligado a familiares ou a empresas deles",
-    "gabinete_familiar": "Familiares nomeados em atos publicados em diário oficial",
-    "voto_pos_doacao": "Mudança de votos favoráveis ao setor após doação de campanha",
-}
-
-
-def score_findings(deductions: DataFrame) -> DataFrame:
-    """One neutral finding per deduction with points: the dimension as
-    kind, the metric, the points as impact and the sources."""
-    text = F.create_map(*[F.lit(x) for kv in _DIMENSION_TEXT.items() for x in kv])
-    return deductions.filter(F.col("points") > 0).select(
-        "person_id", F.col("dimensao").alias("tipo"), "metrica", F.col("points").alias("score_impacto"),
-        F.concat(text[F.col("dimensao")], F.lit(": "), F.col("metrica"), F.lit(".")).alias("descricao_neutra"),
-        "fontes")
-
-
-def score_history(history: DataFrame | None, scores: DataFrame, as_of_col: Column) -> DataFrame:
-    """Snapshots of the score per official with the change since the
-    previous snapshot. ``history`` holds earlier snapshots (person_id,
-    as_of, sci_score); the snapshot for ``as_of`` replaces any earlier one
-    of the same date."""
-    snap = scores.select("person_id", as_of_col.alias("as_of"), "sci_score")
-    allrows = snap if history is None else (
-        history.select("person_id", "as_of", "sci_score").join(snap.select("as_of").distinct(), "as_of", "left_anti")
-        .unionByName(snap))
-    w = Window.partitionBy("person_id").orderBy("as_of")
-    return (allrows.withColumn("anterior", F.lag("sci_score").over(w))
-            .withColumn("variacao", F.col("sci_score") - F.col("anterior"))
-            .select("person_id", "as_of", "sci_score", "anterior", "variacao"))
+    return s.select("person_id", "setor", F.col("dia").alias("data_doacao"),
+                    (F.col("fav_antes") / F.col("votos_antes")).alias("share_antes"),
+                    (F.col("fav_depois") / F.col("votos_depois")).alias("share_depois"))
 
 
-def score_extremes(scores: DataFrame, k: int = 10, keys: Sequence[str] = ("person_id",)) -> DataFrame:
-    """The ``k`` highest and ``k`` lowest scores; ties go to the smaller id,
-    unscored officials are left out."""
-    s = scores.filter(F.col("sci_score").isNotNull())
-    ids = [F.col(c) for c in keys]
-    top = s.orderBy(F.col("sci_score").desc(), *ids).limit(k).withColumn("extremo", F.lit("maior"))
-    low = s.orderBy(F.col("sci_score").asc(), *ids).limit(k).withColumn("extremo", F.lit("menor"))
-    w_top = Window.partitionBy("extremo").orderBy(F.col("sci_score").desc(), *ids)
-    w_low = Window.partitionBy("extremo").orderBy(F.col("sci_score").asc(), *ids)
-    return (top.withColumn("posicao", F.row_number().over(w_top))
-            .unionByName(low.withColumn("posicao", F.row_number().over(w_low))))
+def with_changes(scores: DataFrame) -> DataFrame:
+    """``scores`` (person_id, as_of, score) with the change since the score before, null for the first."""
+    earlier = F.lag("score").over(Window.partitionBy("person_id").orderBy("as_of"))
+    return scores.withColumn("variacao", F.col("score") - earlier)

@@ -101,6 +101,7 @@ def conform_sanctions(ceis: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]
     flags = ceis.filter(valid).select(
         hash_id("cnpj_cpf", salt, "cpf_or_cnpj").alias("cpf_cnpj_hash"),
         F.when(F.length(digits_only("cnpj_cpf")) == 11, "cpf").otherwise("cnpj").alias("id_kind"),
+        F.when(F.length(digits_only("cnpj_cpf")) == 14, F.left(digits_only("cnpj_cpf"), F.lit(8))).alias("empresa_cnpj"),
         "nome", "tipo_sancao", "orgao_sancionador", "data_inicio", "data_fim")
     errors = ceis.filter(~F.coalesce(valid, F.lit(False))).select(
         "page_id", "pos", F.lit("documento invalido").alias("reason"))

@@ -50,6 +50,11 @@ def ingest_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _donations(spark, tables_dir).drop(SEQ)
 
 
+def ingest_campaign_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign expenses of each dump year's federal candidates."""
+    return EL.ingest_campaign_expenses(read_table(spark, tables_dir, "campaign_expenses"), _sets(spark, tables_dir))
+
+
 def conform_candidates(spark: SparkSession, tables_dir: str, salt: str | None = None,
                        out_dir: str | None = None) -> DataFrame:
     """Officials from candidates; party rows and errors are written beside."""

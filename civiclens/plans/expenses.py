@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclens.functions.numbers import parse_number
+from civiclens.functions.privacy import hash_id
 from civiclens.operators import anomalies as A
 from civiclens.operators.findings import expense_findings
 from civiclens.operators.quality import dedup_first as dedup
 from civiclens.operators.ranking import top_k
+from civiclens.plans.elections import ingest_campaign_expenses
+from civiclens.plans.officials import link_officials
 from civiclens.session import cut_lineage, new_run_dir
+from civiclens.settings import salt_of
 from civiclens.sources.tables import read_table
 
 GROUP = ["source", "legislator_id"]
@@ -105,3 +109,21 @@ def ranked_findings(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFr
     f = findings_of(cut_lineage(expense_profile(spark, tables_dir), "expense_profile"))
     ranked = top_k(f, GROUP, [F.col("score_impacto").desc(), F.col("tipo")], n)
     return ranked.select(*GROUP, F.col("rank").cast("int").alias("rank"), "tipo", "score_impacto")
+
+
+def shared_suppliers(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
+    """Suppliers paid from an official's office allowance and by the same
+    person's election campaigns, with both sides' counts and totals."""
+    s = salt_of(spark, salt)
+    people = cut_lineage(link_officials(spark, tables_dir, s).select("source", "id_externo", "person_id"), "person_records")
+
+    def side(rows: DataFrame, source, record, supplier: str, amount, name: str) -> DataFrame:
+        rows = rows.select(source.alias("source"), record.cast("string").alias("id_externo"), hash_id(supplier, s, "cpf_or_cnpj").alias("fornecedor_hash"), amount.alias("v"))
+        return (rows.filter("fornecedor_hash is not null and v is not null").groupBy("source", "id_externo", "fornecedor_hash")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("v")).join(people, ["source", "id_externo"])
+                .groupBy("person_id", "fornecedor_hash").agg(F.sum("n").alias(f"n_{name}"), F.sum("v").cast("decimal(28,2)").alias(f"total_{name}")))
+
+    kept, _ = expenses_kept(spark, tables_dir)
+    office = side(kept, F.col("source"), F.col("legislator_id"), "cnpj_cpf_fornecedor", parse_number("valor_liquido", "auto"), "gabinete")
+    campaign = side(ingest_campaign_expenses(spark, tables_dir), F.lit("tse"), F.col("sq_candidato"), "cnpj_cpf_fornecedor", F.col("valor"), "campanha")
+    return office.join(campaign, ["person_id", "fornecedor_hash"])

@@ -13,6 +13,7 @@ from civiclens.operators import registry as R
 from civiclens.operators.elections import ingest_candidates
 from civiclens.operators.merge import last_per_key, replace_rows
 from civiclens.plans.contracts import current_contracts
+from civiclens.plans.elections import _donations
 from civiclens.session import new_run_dir
 from civiclens.settings import salt_of
 from civiclens.sources.snapshots import SnapshotStore
@@ -152,3 +153,42 @@ def candidate_partner_contracts(spark: SparkSession, tables_dir: str, salt: str
                                                  F.sum("valor").cast(SUM_MONEY).alias("valor"))
     return g.select(hash_id("_cpf", salt_of(spark, salt), "cpf").alias("cpf_hash"), "empresa_cnpj",
                     "n_contracts", "valor")
+
+
+def _establishments(spark, tables_dir):
+    rows = read_table(spark, tables_dir, "registry_establishments", with_seq=True)
+    return R.ingest_establishments(rows.withColumnsRenamed({
+        "cnae_principal": "cnae_fiscal_principal", "cnae_secundario": "cnae_fiscal_secundaria", "data_situacao": "data_situacao_cadastral"}))
+
+
+def ingest_establishments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Establishments with a whole id; the others are quarantined."""
+    rows, bad = _establishments(spark, tables_dir)
+    bad.select(F.col(f"{SEQ}.row").alias("row"), "reason").write.mode("overwrite").parquet(out_dir or new_run_dir(spark, "establishment_quarantine"))
+    return rows.drop(SEQ)
+
+
+def conform_establishments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each establishment tells about its company."""
+    return R.conform_establishments(_establishments(spark, tables_dir)[0]).drop(SEQ)
+
+
+def enriched_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company nodes with the industry, status and place of their establishments."""
+    companies = R.ingest_companies(read_table(spark, tables_dir, "registry_companies", with_seq=True))[0]
+    latest = last_per_key(companies, ["cnpj_basico"], F.struct("source_file", SEQ), drop=[SEQ, "source_file"])
+    return R.enrich_companies(latest, R.conform_establishments(_establishments(spark, tables_dir)[0]))
+
+
+def donor_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies that gave to a federal candidate and signed federal contracts
+    after their first donation, with both amounts."""
+    root = digits_only("cpf_cnpj_doador")
+    key = ["sq_candidato", "ano_eleicao", "empresa_cnpj"]
+    given = (_donations(spark, tables_dir).filter((F.length(root) == 14) & F.col("data_receita").isNotNull())
+             .withColumn("empresa_cnpj", F.left(root, F.lit(8))).groupBy(*key)
+             .agg(F.sum("valor").cast(SUM_MONEY).alias("doado"), F.min("data_receita").alias("primeira_doacao")))
+    signed = current_contracts(spark, tables_dir).filter(F.col("empresa_cnpj").isNotNull()).select("empresa_cnpj", "data_assinatura", "valor")
+    later = given.join(signed, "empresa_cnpj").filter(F.col("data_assinatura") > F.col("primeira_doacao"))
+    return later.groupBy(*key, "doado", "primeira_doacao").agg(
+        F.count(F.lit(1)).alias("n_contratos"), F.sum("valor").cast(SUM_MONEY).alias("valor_contratos"))

@@ -1,258 +1,229 @@
-"""Consistency-score jobs: the deduction dimensions per official, the
-0-1000 score with band and breakdown, neutral findings, score snapshots
-and the highest and lowest scores.
-
-Officials are the people of the chamber and senate rosters, identified by
-the person id of ``link_officials`` so that a deputy's votes, the same
-person's candidacies (assets, donations) and their relatives meet. The
-tables hold no salaries, no bill sectors and no budget amendments: pay is
-a parameter, bill sectors a caller-supplied table, and the two vote
-dimensions and the amendment dimension are scored only when their input
-is given.
+"""Consistency score of officials: six deductions of up to 250 points each
+from 1000, with one neutral finding for each deduction.
+
+Officials are the people of ``link_officials``, so that a deputy's votes, the
+same person's candidacies and the office that hires relatives meet. Every score
+job reads one stored set of deductions, so an official has the same score in all
+of them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclens.operators import gazettes as G
+from civiclens.functions.privacy import digits_only, hash_id
+from civiclens.operators import registry as R
 from civiclens.operators import scoring as S
 from civiclens.operators import votes as V
 from civiclens.operators.elections import conform_assets
-from civiclens.plans.elections import _assets, _conformed_donations
-from civiclens.plans.officials import link_officials
-from civiclens.plans.registry import family_contract_rows
+from civiclens.plans import transparency as T
+from civiclens.plans.elections import _assets, _donations
+from civiclens.plans.officials import _tse_officials, link_officials, roster_officials
+from civiclens.plans.registry import enriched_companies, family_contracts
 from civiclens.session import cut_lineage, new_run_dir
-from civiclens.sources.api_pages import read_pages
+from civiclens.settings import salt_of
 from civiclens.sources.tables import read_table
 
-# Gross monthly pay of a federal legislator and payments per year (twelve
-# months and the year-end bonus). The tables hold no pay, so callers with
-# real pay data pass ``annual_pay``.
-MONTHLY_PAY = 44_008.52
-PAYMENTS_PER_YEAR = 13
-ANNUAL_PAY = MONTHLY_PAY * PAYMENTS_PER_YEAR
-FAMILY_CONTRACT_CAP = 1_000_000.0
-HIRING_CAP = 5
-ROSTER_SOURCES = ["camara", "senado"]
-
-
-def crosswalk(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
-    """(source, id_externo) -> person_id for roster and candidate records."""
-    return link_officials(spark, tables_dir, salt).select("source", "id_externo", "person_id")
+MONEY_SUM = "decimal(28,2)"
+#: Dimensions in the order of the score's columns, with the fact that a finding states.
+DIMENSIONS = {
+    "patrimonio": "Crescimento do patrimonio declarado acima da remuneracao do periodo",
+    "voto_doador": "Parcela de votos favoraveis em projetos do setor de doadores",
+    "contrato_familiar": "Contratos federais com empresas de familiares",
+    "emenda_vinculo": "Emendas com familiares ou empresas deles como beneficiarios",
+    "gabinete_familiar": "Familiares contratados no proprio gabinete",
+    "voto_pos_doacao": "Mudanca de votos favoraveis ao setor apos doacao",
+}
+BANDS = [(250, "Critico"), (500, "Baixo"), (750, "Moderado")]
+
+
+def person_records(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
+    """(source, id_externo, person_id) of every official record, stored once."""
+    return cut_lineage(link_officials(spark, tables_dir, salt).select("source", "id_externo", "person_id"), "person_records")
+
+
+def _of_person(df: DataFrame, people: DataFrame, source: Column, record_id: Column) -> DataFrame:
+    key = people.select(F.col("source").alias("_source"), F.col("id_externo").alias("_id"), "person_id")
+    return df.withColumns({"_source": source, "_id": record_id.cast("string")}).join(key, ["_source", "_id"]).drop("_source", "_id")
+
+
+def _scored(df: DataFrame, severity: Column) -> DataFrame:
+    """Add severity, held within 0 and 1, and its points."""
+    return df.withColumn("severity", S.clamp01(severity)).withColumn("points", F.round(250 * F.col("severity")).cast("int"))
+
+
+def wealth_vs_income(spark: SparkSession, tables_dir: str, salt: str | None = None, people: DataFrame | None = None) -> DataFrame:
+    """Growth of declared wealth between a person's first and last declaration
+    against the pay of the years between."""
+    s = salt_of(spark, salt)
+    people = people if people is not None else person_records(spark, tables_dir, s)
+    assets = _of_person(conform_assets(_assets(spark, tables_dir)), people, F.lit("tse"), F.col("mandatario_id_externo"))
+    years = assets.groupBy("person_id", "ano_eleicao").agg(F.sum("valor_declarado").cast(MONEY_SUM).alias("total"))
+    span = years.groupBy("person_id").agg(
+        F.min("ano_eleicao").alias("ano_inicial"), F.max("ano_eleicao").alias("ano_final"),
+        F.min_by("total", "ano_eleicao").alias("primeiro"), F.max_by("total", "ano_eleicao").alias("ultimo")).filter("ano_final > ano_inicial")
+    tse, _, _ = _tse_officials(spark, tables_dir, s)
+    hashes = roster_officials(spark, tables_dir, s).select("source", "id_externo", "cpf_hash").unionByName(tse.select("source", "id_externo", "cpf_hash"))
+    hashes = hashes.filter(F.col("cpf_hash").isNotNull()).join(people, ["source", "id_externo"]).select("person_id", "cpf_hash").distinct()
+    pay = read_table(spark, tables_dir, "salaries").distinct().select(hash_id("cpf", s, "cpf").alias("cpf_hash"), "ano", "valor_bruto")
+    pay = (pay.join(hashes, "cpf_hash").join(span.select("person_id", "ano_inicial", "ano_final"), "person_id")
+           .filter("ano > ano_inicial and ano <= ano_final").groupBy("person_id").agg(F.sum("valor_bruto").cast(MONEY_SUM).alias("remuneracao")))
+    growth = (F.col("ultimo") - F.col("primeiro")).cast(MONEY_SUM)
+    out = span.join(pay, "person_id", "left").withColumn("crescimento", growth)
+    out = out.withColumn("inexplicado", (F.col("crescimento") - F.col("remuneracao")).cast(MONEY_SUM))
+    severity = F.when((F.col("crescimento") > 0) & F.col("remuneracao").isNotNull(),
+                      F.col("inexplicado").cast("double") / F.col("crescimento").cast("double")).otherwise(0.0)
+    return _scored(out, severity).select(
+        "person_id", "ano_inicial", "ano_final", "crescimento",
+        F.when(F.col("primeiro") != 0, F.col("crescimento").cast("double") * 100 / F.col("primeiro").cast("double")).alias("crescimento_pct"),
+        "remuneracao", F.when(F.col("remuneracao") != 0, F.col("ultimo").cast("double") / F.col("remuneracao").cast("double")).alias("razao"),
+        "inexplicado", "severity", "points")
+
+
+def sector_donations(spark: SparkSession, tables_dir: str, people: DataFrame) -> DataFrame:
+    """Donations of companies whose industry is known, per person and industry division."""
+    given = _donations(spark, tables_dir).withColumn("_d", digits_only("cpf_cnpj_doador")).filter(F.length("_d") == 14)
+    sectors = enriched_companies(spark, tables_dir).filter(F.col("cnae_principal").isNotNull()).select(
+        F.col("cnpj_basico").alias("_root"), F.left("cnae_principal", F.lit(2)).alias("setor"))
+    given = given.withColumn("_root", F.left("_d", F.lit(8))).join(sectors, "_root")
+    return _of_person(given, people, F.lit("tse"), F.col("sq_candidato")).select("person_id", "setor", "valor", F.col("data_receita").alias("data"))
+
+
+def sector_votes(spark: SparkSession, tables_dir: str, people: DataFrame) -> DataFrame:
+    """Votes of each person on bills that concern an industry division, once for each division."""
+    raw = read_table(spark, tables_dir, "votes")
+    sectors = (raw.select("source", F.col("id_votacao").alias("votacao_id_externo"), "data", "id_proposicao").distinct()
+               .join(read_table(spark, tables_dir, "bill_sectors"), "id_proposicao")
+               .select("source", "votacao_id_externo", "data", F.col("divisao_cnae").alias("setor")).distinct())
+    votes = V.conform_votes(raw)[0].join(sectors, ["source", "votacao_id_externo", "data"])
+    return _of_person(votes, people, F.col("source"), F.col("mandatario_id_externo")).select("person_id", "setor", "data", "voto")
+
+
+def _votes_and_donations(spark, tables_dir, people):
+    people = people if people is not None else person_records(spark, tables_dir)
+    return (cut_lineage(sector_votes(spark, tables_dir, people), "sector_votes"), cut_lineage(sector_donations(spark, tables_dir, people), "sector_donations"))
+
+
+def vote_donor_alignment(spark: SparkSession, tables_dir: str, inputs: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Per person and donor industry: donations and the favourable share of votes on its bills."""
+    votes, given = inputs or _votes_and_donations(spark, tables_dir, None)
+    cast = votes.groupBy("person_id", "setor").agg(F.count(F.lit(1)).alias("n_votos"), F.count_if(F.col("voto") == "Sim").alias("n_favoraveis"))
+    given = given.groupBy("person_id", "setor").agg(F.sum("valor").cast(MONEY_SUM).alias("valor_doado"))
+    share = F.col("n_favoraveis") / F.col("n_votos")
+    return _scored(given.join(cast, ["person_id", "setor"]).withColumn("pct_favoravel", 100 * share), 2 * share - 1).select(
+        "person_id", "setor", "valor_doado", "n_votos", "n_favoraveis", "pct_favoravel", "severity", "points")
+
+
+def vote_shift_after_donation(spark: SparkSession, tables_dir: str, inputs: tuple[DataFrame, DataFrame] | None = None, days: int = 180) -> DataFrame:
+    """Per person, donor industry and donation day: the favourable share of
+    votes on its bills in the ``days`` before and after, and the change."""
+    votes, given = inputs or _votes_and_donations(spark, tables_dir, None)
+    shift = S.vote_shift(votes, given, days).select(
+        "person_id", "setor", "data_doacao", (100 * F.col("share_antes")).alias("pct_antes"), (100 * F.col("share_depois")).alias("pct_depois"))
+    shift = shift.withColumn("variacao", F.col("pct_depois") - F.col("pct_antes"))
+    return _scored(shift, F.col("variacao") / 100)
+
+
+def amendment_links(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
+    """Per official: the amendments that the official wrote and that pay a
+    relative or a company in which a relative is a partner, and their share of
+    all that the official's amendments paid."""
+    s = salt_of(spark, salt)
+    kin = read_table(spark, tables_dir, "relatives").filter(F.length(digits_only("relative_cpf")) == 11).select(
+        "official_source", "official_id", hash_id("relative_cpf", s, "cpf").alias("_hash")).distinct()
+    partners = R.ingest_partners(read_table(spark, tables_dir, "registry_partners")).filter("tipo_socio = 2").select(
+        hash_id("cpf_cnpj_socio", s, "cpf").alias("_hash"), F.col("cnpj_basico").alias("_root"))
+    written = T.amendment_edges(spark, tables_dir).select("official_source", "official_id", "numero").join(
+        T.latest_amendments(spark, tables_dir, s)[0], "numero")
+    people = written.join(kin.withColumnRenamed("_hash", "beneficiario_hash"), ["official_source", "official_id", "beneficiario_hash"], "left_semi")
+    companies = written.join(kin.join(partners, "_hash").select("official_source", "official_id", F.col("_root").alias("beneficiario_raiz")).distinct(),
+                             ["official_source", "official_id", "beneficiario_raiz"], "left_semi")
+    key = ["official_source", "official_id"]
+    linked = people.unionByName(companies).select(*key, "numero", "valor_pago").distinct().groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_emendas"), F.sum("valor_pago").cast(MONEY_SUM).alias("valor_vinculado"))
+    paid = written.groupBy(*key).agg(F.sum("valor_pago").cast(MONEY_SUM).alias("valor_total"))
+    return _scored(linked.join(paid, key), F.when(F.col("valor_total") > 0, F.col("valor_vinculado").cast("double") / F.col("valor_total").cast("double")).otherwise(0.0))
+
+
+def deductions(spark: SparkSession, tables_dir: str, people: DataFrame) -> DataFrame:
+    """(person_id, dimensao, points, metrica) of every dimension that takes
+    points, the highest of a person's rows each."""
+    inputs = _votes_and_donations(spark, tables_dir, people)
+    by_record = lambda df: _of_person(df, people, F.col("official_source"), F.col("official_id"))
+    parts = {
+        "patrimonio": (wealth_vs_income(spark, tables_dir, people=people), "inexplicado"),
+        "voto_doador": (vote_donor_alignment(spark, tables_dir, inputs), "pct_favoravel"),
+        "contrato_familiar": (by_record(family_contracts(spark, tables_dir)), "valor"),
+        "emenda_vinculo": (by_record(amendment_links(spark, tables_dir)), "valor_vinculado"),
+        "gabinete_familiar": (by_record(T.family_hiring(spark, tables_dir)), "n_parentes"),
+        "voto_pos_doacao": (vote_shift_after_donation(spark, tables_dir, inputs), "variacao"),
+    }
+    out = None
+    for name, (rows, metric) in parts.items():
+        part = (rows.filter("points > 0").select("person_id", F.lit(name).alias("dimensao"), "points", F.concat(F.lit(f"{metric}="), F.col(metric).cast("string")).alias("metrica")))
+        part = part.groupBy("person_id", "dimensao").agg(F.max(F.struct("points", "metrica")).alias("x")).select("person_id", "dimensao", "x.*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def findings_of(taken: DataFrame) -> DataFrame:
+    """One neutral finding for each deduction."""
+    facts = F.create_map(*[F.lit(x) for pair in DIMENSIONS.items() for x in pair])
+    return taken.select("person_id", "dimensao", F.col("points").alias("score_impacto"), facts[F.col("dimensao")].alias("descricao_neutra"), "metrica",
+                        F.array(F.col("dimensao")).alias("fontes"))
+
+
+def _run(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, out_dir: str | None = None) -> tuple[str, dt.date]:
+    """Compute and store scores and findings below one folder, by as-of date."""
+    root = out_dir or new_run_dir(spark, "consistency_score")
+    day = as_of or read_table(spark, tables_dir, "legislators").agg(F.max("run_date")).first()[0]
+    people = person_records(spark, tables_dir)
+    taken = cut_lineage(deductions(spark, tables_dir, people), "deductions")
+    points = taken.groupBy("person_id").agg(*[F.coalesce(F.max(F.when(F.col("dimensao") == d, F.col("points"))), F.lit(0)).alias(d) for d in DIMENSIONS])
+    scores = people.filter(F.col("source").isin("camara", "senado")).select("person_id").distinct().join(points, "person_id", "left")
+    scores = scores.select("person_id", *[F.coalesce(d, F.lit(0)).alias(d) for d in DIMENSIONS])
+    total = F.greatest(F.lit(0), 1000 - sum((F.col(d) for d in DIMENSIONS), F.lit(0)))
+    band = F.lit("Alto")
+    for most, name in reversed(BANDS):
+        band = F.when(F.col("score") <= most, name).otherwise(band)
+    for name, df in (("scores", scores.withColumn("score", total.cast("int")).withColumn("banda", band)),
+                     ("findings", findings_of(taken.join(scores.select("person_id"), "person_id", "left_semi")))):
+        (df.withColumn("as_of", F.lit(day).cast("date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("as_of").parquet(f"{root}/{name}"))
+    return root, day
 
 
-def stored_crosswalk(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
-    """The crosswalk written once below the shared folder and read back:
-    every dimension joins it, so it is computed once per job, and the
-    jobs' plans start from a short lineage."""
-    path = f"{new_run_dir(spark, 'crosswalk')}"
-    crosswalk(spark, tables_dir, salt).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def consistency_score_job(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, out_dir: str | None = None) -> DataFrame:
+    """Whole score job: points taken in each dimension, the score and its band,
+    stored with the findings under the as-of date, by default the latest roster
+    crawl. A run for the same date replaces it."""
+    root, day = _run(spark, tables_dir, as_of, out_dir)
+    return spark.read.parquet(f"{root}/scores").filter(F.col("as_of") == F.lit(day).cast("date")).drop("as_of")
 
 
-def officials(xw: DataFrame) -> DataFrame:
-    """The scored population: people with a chamber or senate record."""
-    return xw.filter(F.col("source").isin(*ROSTER_SOURCES)).select("person_id").distinct()
+def consistency_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score and band of every official."""
+    return consistency_score_job(spark, tables_dir).select("person_id", "score", "banda")
 
 
-def _person_of(df: DataFrame, xw: DataFrame, source_col, id_col) -> DataFrame:
-    """Attach person_id by (source, id); rows without a person are dropped."""
-    key = xw.select(F.col("source").alias("_src"), F.col("id_externo").alias("_id"), "person_id")
-    return (df.withColumn("_src", source_col).withColumn("_id", id_col.cast("string"))
-            .join(key, ["_src", "_id"]).drop("_src", "_id"))
+def score_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The findings behind the scores."""
+    root, _ = _run(spark, tables_dir)
+    return spark.read.parquet(f"{root}/findings").drop("as_of")
 
 
-def _kin(spark, tables_dir, xw):
-    rel = read_table(spark, tables_dir, "relatives")
-    return _person_of(rel, xw, F.col("official_source"), F.col("official_id"))
+def score_extremes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` highest and the ``k`` lowest scores, ties by person id."""
+    scores = consistency_score(spark, tables_dir)
+    ends = [scores.orderBy(order, "person_id").limit(k).withColumn("ponta", F.lit(end)) for end, order in (("maior", F.desc("score")), ("menor", F.asc("score")))]
+    return ends[0].unionByName(ends[1])
 
 
-def _votes_with_bills(spark, tables_dir, xw):
-    """Accepted votes with the bill of their roll call, per person."""
-    raw = read_table(spark, tables_dir, "votes")
-    accepted, _ = V.conform_votes(raw)
-    headers = V.roll_call_headers(raw).select(
-        "source", F.col("id_externo").alias("votacao_id_externo"), F.col("data").cast("timestamp").alias("data"),
-        "id_proposicao")
-    v = accepted.select("source", "mandatario_id_externo", "votacao_id_externo", "data", "voto") \
-        .join(headers, ["source", "votacao_id_externo", "data"])
-    return _person_of(v, xw, F.col("source"), F.col("mandatario_id_externo"))
-
-
-def _donations_by_sector(spark, tables_dir, xw, salt=None):
-    """Donations per candidate person, the donor class as sector."""
-    d, _ = _conformed_donations(spark, tables_dir, salt)
-    d = d.filter(F.col("origem").isNotNull()).select(
-        "mandatario_id_externo", F.col("eleicao_ano").alias("ano_eleicao"), F.col("origem").alias("setor"),
-        "valor", "data")
-    return _person_of(d, xw, F.lit("tse"), F.col("mandatario_id_externo"))
-
-
-def wealth_detail(spark: SparkSession, tables_dir: str, annual_pay: float = ANNUAL_PAY,
-                  xw: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    xw = xw if xw is not None else crosswalk(spark, tables_dir)
-    a = conform_assets(_assets(spark, tables_dir))
-    decl = _person_of(a.select("mandatario_id_externo", "ano_eleicao", F.col("valor_declarado").alias("valor")),
-                      xw, F.lit("tse"), F.col("mandatario_id_externo"))
-    return S.wealth_vs_income(decl, annual_pay)
-
-
-def wealth_vs_income(spark: SparkSession, tables_dir: str, annual_pay: float = ANNUAL_PAY) -> DataFrame:
-    """Per person with two or more declaration years: first and last
-    declared totals, growth (amount and %), pay of the years between,
-    wealth over pay, the unexplained part, severity and points."""
-    detail, _ = wealth_detail(spark, tables_dir, annual_pay, stored_crosswalk(spark, tables_dir))
-    return detail.select(
-        "person_id", "ano_inicial", "ano_final", "patrimonio_inicial", "patrimonio_final", "crescimento",
-        "crescimento_pct", "remuneracao", "razao", "nao_explicado", S.clamp01(F.col("severity")).alias("severity"),
-        S.points(F.col("severity")).alias("points"))
-
-
-def family_contract_deductions(spark: SparkSession, tables_dir: str, xw: DataFrame,
-                               cap: float = FAMILY_CONTRACT_CAP) -> DataFrame:
-    rows = _person_of(family_contract_rows(spark, tables_dir), xw, F.col("official_source"),
-                      F.col("official_id"))
-    per = (rows.select("person_id", "numero", "valor").distinct().groupBy("person_id")
-           .agg(F.count(F.lit(1)).alias("n_contracts"), F.sum("valor").cast(S.SUM_MONEY).alias("valor"))
-           .withColumn("severity", F.col("valor").cast("double") / F.lit(cap)))
-    return S.family_contracts_deductions(per)
-
-
-def hiring_detail(spark: SparkSession, tables_dir: str, xw: DataFrame | None = None,
-                  cap: int = HIRING_CAP) -> tuple[DataFrame, DataFrame]:
-    xw = xw if xw is not None else crosswalk(spark, tables_dir)
-    acts = G.appointments(G.flatten_gazettes(read_pages(spark, tables_dir, "querido_diario")))
-    return S.family_hiring(acts, _kin(spark, tables_dir, xw).select("person_id", "relative_nome"), cap)
-
-
-def family_hiring(spark: SparkSession, tables_dir: str, cap: int = HIRING_CAP) -> DataFrame:
-    """Relatives of officials named in gazette appointment acts: one row
-    per official, relative name and act."""
-    hired, _ = hiring_detail(spark, tables_dir, stored_crosswalk(spark, tables_dir), cap=cap)
-    return hired.select("person_id", "nome", "tipo", "data_publicacao", "url_fonte")
-
-
-def vote_donor_detail(spark: SparkSession, tables_dir: str, bill_sectors: DataFrame,
-                      xw: DataFrame | None = None, term_years: int = 4) -> tuple[DataFrame, DataFrame]:
-    xw = xw if xw is not None else crosswalk(spark, tables_dir)
-    return S.vote_donor_alignment(_votes_with_bills(spark, tables_dir, xw),
-                                  _donations_by_sector(spark, tables_dir, xw), bill_sectors, term_years)
-
-
-def vote_donor_alignment(spark: SparkSession, tables_dir: str, bill_sectors: DataFrame,
-                         term_years: int = 4) -> DataFrame:
-    """Per official, election and donor sector: donations received and the
-    favourable share of votes on that sector's bills in the following
-    term. ``bill_sectors`` maps ``id_proposicao`` to a ``setor`` named like
-    the donor classes (PF, PJ, Partido, Candidato)."""
-    detail, _ = vote_donor_detail(spark, tables_dir, bill_sectors, stored_crosswalk(spark, tables_dir),
-                                  term_years=term_years)
-    return detail
-
-
-def vote_shift_detail(spark: SparkSession, tables_dir: str, bill_sectors: DataFrame,
-                      xw: DataFrame | None = None, days: int = 180) -> tuple[DataFrame, DataFrame]:
-    xw = xw if xw is not None else crosswalk(spark, tables_dir)
-    return S.vote_shift_after_donation(_votes_with_bills(spark, tables_dir, xw),
-                                       _donations_by_sector(spark, tables_dir, xw), bill_sectors, days)
-
-
-def vote_shift_after_donation(spark: SparkSession, tables_dir: str, bill_sectors: DataFrame,
-                              days: int = 180) -> DataFrame:
-    """Per official, donor sector and donation day: favourable share on the
-    sector's bills in the ``days`` before and after, and the change."""
-    detail, _ = vote_shift_detail(spark, tables_dir, bill_sectors, stored_crosswalk(spark, tables_dir), days=days)
-    return detail
-
-
-def deductions(spark: SparkSession, tables_dir: str, bill_sectors: DataFrame | None = None,
-               amendments: DataFrame | None = None, annual_pay: float = ANNUAL_PAY,
-               xw: DataFrame | None = None) -> DataFrame:
-    """Every dimension's deductions for the rostered officials. The vote
-    dimensions need ``bill_sectors`` and the amendment dimension needs
-    ``amendments`` (person_id, numero, beneficiario, valor_pago); without
-    them those dimensions are not scored."""
-    xw = xw if xw is not None else crosswalk(spark, tables_dir)
-    parts = [wealth_detail(spark, tables_dir, annual_pay, xw)[1],
-             family_contract_deductions(spark, tables_dir, xw),
-             hiring_detail(spark, tables_dir, xw)[1]]
-    if bill_sectors is not None:
-        # both vote dimensions read the same votes and donations: build them once
-        votes = cut_lineage(_votes_with_bills(spark, tables_dir, xw), "votes_with_bills")
-        dons = cut_lineage(_donations_by_sector(spark, tables_dir, xw), "donations_by_sector")
-        parts.append(S.vote_donor_alignment(votes, dons, bill_sectors)[1])
-        parts.append(S.vote_shift_after_donation(votes, dons, bill_sectors)[1])
-    if amendments is not None:
-        from civiclens.functions.privacy import digits_only
-        from civiclens.plans.registry import _partners
-        kin = (_kin(spark, tables_dir, xw).select("person_id", digits_only("relative_cpf").alias("cpf"))
-               .filter(F.length("cpf") == 11))
-        partners = (_partners(spark, tables_dir).filter(F.col("tipo_socio") == 2)
-                    .select(digits_only("cpf_cnpj_socio").alias("cpf"), "cnpj_basico"))
-        parts.append(S.amendment_links(amendments, kin, partners)[1])
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.join(officials(xw), "person_id", "left_semi")
-
-
-def consistency_score(spark: SparkSession, tables_dir: str, bill_sectors: DataFrame | None = None,
-                      amendments: DataFrame | None = None) -> DataFrame:
-    """Score per rostered official: 1000 minus the summed deductions,
-    clamped, with band and breakdown; null when no dimension has data."""
-    xw = stored_crosswalk(spark, tables_dir)
-    return S.consistency_score(officials(xw), deductions(spark, tables_dir, bill_sectors, amendments, xw=xw))
-
-
-def score_findings(spark: SparkSession, tables_dir: str, bill_sectors: DataFrame | None = None) -> DataFrame:
-    """One neutral finding per deduction with points."""
-    return S.score_findings(deductions(spark, tables_dir, bill_sectors, xw=stored_crosswalk(spark, tables_dir)))
-
-
-def score_extremes(spark: SparkSession, tables_dir: str, k: int = 10,
-                   bill_sectors: DataFrame | None = None) -> DataFrame:
-    """The ``k`` highest and lowest scored officials; the scores are stored
-    once, since both ends read them."""
-    return S.score_extremes(cut_lineage(consistency_score(spark, tables_dir, bill_sectors)), k)
-
-
-def _as_of(spark, tables_dir):
-    return read_table(spark, tables_dir, "legislators").agg(F.max("run_date")).first()[0]
-
-
-def score_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None,
-                  as_of: dt.date | None = None, bill_sectors: DataFrame | None = None) -> DataFrame:
-    """Store today's score snapshot under ``history_dir/as_of=<date>``
-    (replacing a snapshot of the same date) and return every snapshot with
-    its change since the previous one. Without ``as_of`` the date is the
-    latest roster crawl, never the clock."""
-    root = history_dir or new_run_dir(spark, "score_history")
-    day = as_of or _as_of(spark, tables_dir)
-    scores = consistency_score(spark, tables_dir, bill_sectors)
-    (scores.select("person_id", "sci_score", F.lit(day).cast("date").alias("as_of"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(root))
-    stored = spark.read.parquet(root)
-    return S.score_history(stored.filter(F.col("as_of") < F.lit(day).cast("date")),
-                           stored.filter(F.col("as_of") == F.lit(day).cast("date")), F.col("as_of"))
-
-
-def consistency_score_job(spark: SparkSession, tables_dir: str, bill_sectors: DataFrame | None = None,
-                          amendments: DataFrame | None = None, as_of: dt.date | None = None,
-                          out_dir: str | None = None) -> DataFrame:
-    """Whole score job: compute the dimensions, write them once, sum them
-    into the score, emit findings, and store scores and findings under
-    ``as_of`` (replacing that date). Returns the stored scores."""
-    root = out_dir or new_run_dir(spark, "consistency_score")
-    day = F.lit(as_of or _as_of(spark, tables_dir)).cast("date")
-    xw = stored_crosswalk(spark, tables_dir)
-    deductions(spark, tables_dir, bill_sectors, amendments, xw=xw) \
-        .write.mode("overwrite").parquet(f"{root}/_deductions")
-    ded = spark.read.parquet(f"{root}/_deductions")
-    for name, df in (("scores", S.consistency_score(officials(xw), ded)), ("findings", S.score_findings(ded))):
-        (df.withColumn("as_of", day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("as_of").parquet(f"{root}/{name}"))
-    return spark.read.parquet(f"{root}/scores").filter(F.col("as_of") == day)
+def score_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """Every stored score of each official with its change since the one
+    before. Runs with the same ``history_dir`` build up the history."""
+    root, _ = _run(spark, tables_dir, as_of, history_dir)
+    return S.with_changes(spark.read.parquet(f"{root}/scores").select("person_id", "as_of", "score"))

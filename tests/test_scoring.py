@@ -1,147 +1,96 @@
-"""Consistency-score dimensions and the score on hand-built rows."""
+"""The consistency score, its parts, and the transparency jobs that feed it."""
 
 import datetime as dt
-from decimal import Decimal
+import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from civiclens.operators import scoring as S
-
-
-def _decl(spark, rows):
-    return spark.createDataFrame([(p, y, Decimal(v)) for p, y, v in rows],
-                                 "person_id string, ano_eleicao int, valor decimal(18,2)")
-
-
-def test_wealth_against_pay(spark):
-    decl = _decl(spark, [("p1", 2018, "400000"), ("p1", 2018, "20000"), ("p1", 2022, "3800000"),
-                         ("p2", 2022, "100")])
-    detail, ded = S.wealth_vs_income(decl, annual_pay=300_000.0)
-    d = detail.collect()
-    assert len(d) == 1
-    r = d[0]
-    assert r.crescimento_pct == pytest.approx(804.76, abs=0.01)
-    assert r.razao == pytest.approx(3.17, abs=0.005)
-    assert r.nao_explicado == pytest.approx(2_180_000)
-    row = ded.collect()[0]
-    assert row.points == 161 and row.dimensao == "patrimonio"
-    assert row.metrica == "crescimento_pct=804.8;razao=3.17;nao_explicado=2180000.00"
-
-
-def test_wealth_without_growth_costs_nothing(spark):
-    decl = _decl(spark, [("p", 2018, "500"), ("p", 2022, "400")])
-    _, ded = S.wealth_vs_income(decl, annual_pay=1.0)
-    assert ded.collect()[0].points == 0
-
-
-def _votes(spark, rows):
-    return spark.createDataFrame([(p, dt.datetime.fromisoformat(d), v, b) for p, d, v, b in rows],
-                                 "person_id string, data timestamp, voto string, id_proposicao long")
-
-
-def test_vote_donor_alignment(spark):
-    votes = _votes(spark, [("p", f"2023-03-{i + 1:02d} 10:00:00", "Sim" if i < 14 else "Não", 1)
-                           for i in range(16)]
-                   + [("p", "2023-05-01 10:00:00", "Não", 2), ("p", "2030-01-01 10:00:00", "Não", 1)])
-    donations = spark.createDataFrame([("p", 2022, "PJ", Decimal("1000")), ("p", 2022, "PJ", Decimal("500"))],
-                                      "person_id string, ano_eleicao int, setor string, valor decimal(18,2)")
-    sectors = spark.createDataFrame([(1, "PJ"), (2, "PF")], "id_proposicao long, setor string")
-    detail, ded = S.vote_donor_alignment(votes, donations, sectors)
-    d = detail.collect()[0]
-    assert (d.favoraveis, d.votos, float(d.doacoes)) == (14, 16, 1500.0)
-    row = ded.collect()[0]
-    assert row.points == 188
-    assert row.metrica.startswith("setor=PJ;favoraveis_pct=87.5;votos=16")
-
-
-def test_vote_shift_after_donation(spark):
-    votes = _votes(spark, [
-        ("p", "2023-01-10 09:00:00", "Sim", 1), ("p", "2023-01-20 09:00:00", "Não", 1),   # before: 1 of 2
-        ("p", "2023-03-01 09:00:00", "Não", 1),                                             # donation day
-        ("p", "2023-04-01 09:00:00", "Sim", 1), ("p", "2023-05-01 09:00:00", "Sim", 1),   # after: 2 of 2
-        ("p", "2023-08-29 09:00:00", "Não", 1),                                             # 181 days after
-        ("p", "2023-04-02 09:00:00", "Não", 9),                                             # bill of no sector
-    ])
-    donations = spark.createDataFrame([("p", "PJ", dt.date(2023, 3, 1)), ("p", "PJ", dt.date(2023, 3, 1))],
-                                      "person_id string, setor string, data date")
-    sectors = spark.createDataFrame([(1, "PJ")], "id_proposicao long, setor string")
-    detail, ded = S.vote_shift_after_donation(votes, donations, sectors, days=180)
-    d = detail.collect()
-    assert len(d) == 1
-    assert (d[0].votos_antes, d[0].votos_depois) == (2, 2)
-    assert d[0].variacao == pytest.approx(0.5)
-    assert ded.collect()[0].points == 125
-
-
-def test_vote_shift_needs_votes_on_both_sides(spark):
-    votes = _votes(spark, [("p", "2023-04-01 09:00:00", "Sim", 1)])
-    donations = spark.createDataFrame([("p", "PJ", dt.date(2023, 3, 1))], "person_id string, setor string, data date")
-    sectors = spark.createDataFrame([(1, "PJ")], "id_proposicao long, setor string")
-    detail, _ = S.vote_shift_after_donation(votes, donations, sectors)
-    assert detail.count() == 0
-
-
-def test_family_hiring_matches_names_without_accents(spark):
-    # names made up for the test
-    acts = spark.createDataFrame(
-        [("INES BRANDAO", "Nomeacao", dt.date(2024, 1, 2), "u1"), ("INES BRANDAO", "Exoneracao", None, "u2"),
-         ("RUI BRAGA", "DAS", dt.date(2024, 2, 2), "u3"), ("OUTRA PESSOA", "Nomeacao", None, "u4")],
-        "nome string, tipo string, data_publicacao date, url_fonte string")
-    kin = spark.createDataFrame([("p1", " Inês Brandão "), ("p1", "Rui Braga"), ("p2", "Rui  Braga")],
-                                "person_id string, relative_nome string")
-    hired, ded = S.family_hiring(acts, kin, cap=5)
-    assert sorted((r.person_id, r.url_fonte) for r in hired.collect()) == [("p1", "u1"), ("p1", "u3")]
-    got = {r.person_id: r.points for r in ded.collect()}
-    assert got == {"p1": 100}
-
-
-def test_amendment_links(spark):
-    # made-up ids for the test
-    amendments = spark.createDataFrame(
-        [("p", "E1", "52601815908", Decimal("100")), ("p", "E2", "12345678000190", Decimal("300")),
-         ("p", "E3", "99999999000199", Decimal("600"))],
-        "person_id string, numero string, beneficiario string, valor_pago decimal(18,2)")
-    kin = spark.createDataFrame([("p", "52601815908"), ("p", "11111111111")], "person_id string, cpf string")
-    partners = spark.createDataFrame([("11111111111", "12345678")], "cpf string, cnpj_basico string")
-    linked, ded = S.amendment_links(amendments, kin, partners)
-    assert sorted(r.numero for r in linked.collect()) == ["E1", "E2"]
-    assert ded.collect()[0].points == 100
-
-
-@pytest.mark.parametrize("deducted,score,band", [(650, 350, "Baixo"), (250, 750, "Moderado"),
-                                                 (1500, 0, "Critico"), (0, 1000, "Alto")])
-def test_score_and_band(spark, deducted, score, band):
-    parts = []
-    left = deducted
-    for dim in S.DIMENSIONS:
-        p = min(250, left)
-        left -= p
-        parts.append(("x", dim, "m", p / 250, p, ["f"]))
-    ded = spark.createDataFrame(parts, "person_id string, dimensao string, metrica string, severity double, "
-                                       "points int, fontes array<string>")
-    officials = spark.createDataFrame([("x",), ("unscored",)], "person_id string")
-    got = {r.person_id: r for r in S.consistency_score(officials, ded).collect()}
-    assert (got["x"].sci_score, got["x"].faixa) == (score, band)
-    assert (got["unscored"].sci_score, got["unscored"].faixa) == (None, None)
-    assert sum(got["x"].detalhamento.values()) == min(deducted, 1500)
-
-
-def test_weights_findings_extremes_and_history(spark):
-    ded = spark.createDataFrame(
-        [("a", "patrimonio", "m", 1.0, 250, ["f"]), ("b", "patrimonio", "m", 0.0, 0, ["f"]),
-         ("c", "voto_doador", "m", 0.4, 100, ["g"])],
-        "person_id string, dimensao string, metrica string, severity double, points int, fontes array<string>")
-    officials = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "person_id string")
-    scores = S.consistency_score(officials, ded, weights={"patrimonio": 0.5})
-    got = {r.person_id: r.sci_score for r in scores.collect()}
-    assert got == {"a": 875, "b": 1000, "c": 900, "d": None}
-    findings = S.score_findings(ded).collect()
-    assert sorted((f.person_id, f.score_impacto) for f in findings) == [("a", 250), ("c", 100)]
-    ext = {(r.extremo, r.posicao): r.person_id for r in S.score_extremes(scores, k=2).collect()}
-    assert ext == {("maior", 1): "b", ("maior", 2): "c", ("menor", 1): "a", ("menor", 2): "c"}
-    earlier = spark.createDataFrame([("a", dt.date(2024, 1, 1), 900)], "person_id string, as_of date, sci_score int")
-    hist = S.score_history(earlier, scores, F.lit(dt.date(2024, 6, 1)).cast("date"))
-    rows = {(r.person_id, r.as_of): (r.anterior, r.variacao) for r in hist.collect()}
-    assert rows[("a", dt.date(2024, 6, 1))] == (900, -25)
-    assert rows[("b", dt.date(2024, 6, 1))] == (None, None)
+from civiclens.plans import scoring, transparency
+
+DAY = dt.date(2024, 6, 1)
+
+
+def test_vote_shift_leaves_the_day_itself_out(spark):
+    at = lambda days: dt.datetime(2024, 6, 1) + dt.timedelta(days=days)
+    votes = [("p", "01", at(-181), "Sim"), ("p", "01", at(-180), "Não"), ("p", "01", at(-1), "Sim"), ("p", "01", at(0), "Não"), ("p", "01", at(180), "Sim"),
+             ("q", "01", at(-1), "Sim")]
+    given = [("p", "01", DAY), ("p", "01", DAY), ("q", "01", DAY), ("p", "02", DAY), ("p", "01", None)]
+    got = S.vote_shift(spark.createDataFrame(votes, "person_id string, setor string, data timestamp, voto string"),
+                       spark.createDataFrame(given, "person_id string, setor string, data date")).collect()
+    assert [tuple(r) for r in got] == [("p", "01", DAY, 0.5, 1.0)]
+
+
+def test_changes_between_scores(spark):
+    rows = [("p", DAY, 900), ("p", dt.date(2024, 5, 1), 1000), ("q", DAY, 10)]
+    got = S.with_changes(spark.createDataFrame(rows, "person_id string, as_of date, score int")).collect()
+    assert {(r.person_id, r.score): r.variacao for r in got} == {("p", 1000): None, ("p", 900): -100, ("q", 10): None}
+
+
+@pytest.fixture
+def small_score(spark, tmp_path, monkeypatch):
+    """Three officials and one candidate with deductions worked out by hand."""
+    people = spark.createDataFrame([("camara", "1", "a"), ("senado", "2", "a"), ("camara", "3", "b"), ("senado", "4", "c"), ("tse", "5", "t")],
+                                   "source string, id_externo string, person_id string")
+    taken = spark.createDataFrame([("a", "patrimonio", 250, "x=1"), ("a", "voto_doador", 250, "x=2"), ("a", "contrato_familiar", 150, "x=3"),
+                                   ("b", "gabinete_familiar", 50, "x=4"), ("t", "patrimonio", 9, "x=5")], "person_id string, dimensao string, points int, metrica string")
+    monkeypatch.setattr(scoring, "person_records", lambda *a: people)
+    monkeypatch.setattr(scoring, "deductions", lambda *a: taken)
+    spark.createDataFrame([(DAY,)], "run_date date").write.parquet(f"{tmp_path}/legislators.parquet")
+    return str(tmp_path)
+
+
+def test_every_score_job_agrees(spark, small_score):
+    job = {r.person_id: (r.score, r.banda) for r in scoring.consistency_score_job(spark, small_score).collect()}
+    assert job == {"a": (350, "Baixo"), "b": (950, "Alto"), "c": (1000, "Alto")}
+    assert {r.person_id: (r.score, r.banda) for r in scoring.consistency_score(spark, small_score).collect()} == job
+    assert {(r.ponta, r.person_id) for r in scoring.score_extremes(spark, small_score, 1).collect()} == {("maior", "c"), ("menor", "a")}
+    found = scoring.score_findings(spark, small_score).collect()
+    assert {(r.person_id, r.dimensao, r.score_impacto) for r in found} == {
+        ("a", "patrimonio", 250), ("a", "voto_doador", 250), ("a", "contrato_familiar", 150), ("b", "gabinete_familiar", 50)}
+
+
+def test_history_builds_up_and_replaces_a_date(spark, small_score, tmp_path):
+    for day in (dt.date(2024, 1, 1), DAY, DAY):
+        got = scoring.score_history(spark, small_score, f"{tmp_path}/history", day)
+    assert sorted((r.as_of.month, r.variacao) for r in got.filter("person_id = 'a'").collect()) == [(1, None), (6, 0)]
+
+
+def pages(spark, folder, rows):
+    # People, acts and ids made up for these tests.
+    rows = [(i, "x", endpoint, context, 1, dt.datetime(2024, 1, day), body if isinstance(body, str) else json.dumps(body))
+            for i, (endpoint, context, day, body) in enumerate(rows)]
+    spark.createDataFrame(rows, "page_id long, source string, endpoint string, context map<string,string>, page int, fetched_at timestamp, body string") \
+        .write.mode("overwrite").parquet(f"{folder}/portal_pages.parquet")
+
+
+def test_only_relatives_in_the_own_office_count(spark, tmp_path):
+    act = lambda cpf, office, kind="Nomeacao": {"nome": " Ana ", "cpf": cpf, "cargo": "X", "tipo": kind, "orgao": office, "data_publicacao": "2024-01-02"}
+    pages(spark, tmp_path, [("atos-pessoal", {}, 1, [
+        act("111.111.111-11", "GABINETE DO DEPUTADO JOÃO LIMA "), act("11111111111", "Gabinete do Deputado João Lima"), act("22222222222", "Gabinete do Senador João Lima"),
+        act("33333333333", "Agência Nacional"), act("44444444444", "Gabinete do Deputado João Lima"), act("123", None), act(None, None)]), ("atos-pessoal", {}, 1, "[{")])
+    spark.createDataFrame([("camara", 1, "João Lima"), ("senado", 9, "Rui Reis")], "source string, legislator_id long, nome string").write.parquet(f"{tmp_path}/legislators.parquet")
+    kin = [(1, "camara", c) for c in ("11111111111", "22222222222", "33333333333", "55555555555")] + [(9, "senado", "44444444444")]
+    spark.createDataFrame(kin, "official_id long, official_source string, relative_cpf string").write.parquet(f"{tmp_path}/relatives.parquet")
+    got = transparency.family_hiring(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in got] == [("camara", 1, 1, 0.2, 50)]
+    assert transparency.conform_appointments(spark, str(tmp_path), out_dir=f"{tmp_path}/out").count() == 5
+    assert sorted(r.reason for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()) == ["corpo nao e JSON", "cpf invalido"]
+
+
+def test_amendments_keep_the_latest_record(spark, tmp_path):
+    one = lambda paid, author: {"codigoEmenda": "1", "autor": author, "valorPago": paid, "beneficiario": {"cnpjCpf": "12.345.678/0001-99"}}
+    pages(spark, tmp_path, [("emendas", {"ano": "2020"}, 2, [one("1.000,50", None), {"autor": "sem numero"}]), ("emendas", {"ano": "2020"}, 1, [one(7, "A")])])
+    for version, action in ((1, "insert"), (2, "update")):
+        got = [(r.numero, float(r.valor_pago), r.autor_nome, r.beneficiario_raiz) for r in transparency.amendment_refresh(spark, str(tmp_path), f"{tmp_path}/store").collect()]
+        assert got == [("1", 1000.5, None, "12345678")]
+        counts = spark.read.parquet(f"{tmp_path}/store/counts/v={version:06d}").collect()
+        assert {r.action: r.rows for r in counts} == {action: 1, "reject": 1}
+
+
+def test_caucus_members_over_pages(spark, tmp_path):
+    head = lambda title: {"frente_id": "5", "titulo": title, "id_legislatura": "57"}
+    pages(spark, tmp_path, [("frentes/membros", head("old"), 1, {"dados": [{"id": 3}, {"id": 0}, {"id": None}]}), ("frentes/membros", head("new"), 2, {"dados": [{"id": 3}, {"id": 1}]}),
+                            ("frentes/membros", {"frente_id": "6", "titulo": "t", "id_legislatura": "57"}, 1, {"dados": []}), ("frentes/membros", {"frente_id": "7"}, 1, "{")])
+    got = {r.frente_id: (r.titulo, r.membros) for r in transparency.assemble_caucuses(spark, str(tmp_path)).collect()}
+    assert got == {5: ("new", [1, 3]), 6: ("t", [])}
