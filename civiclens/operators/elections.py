@@ -59,15 +59,15 @@ def restrict_to_candidates(facts: DataFrame, sets: DataFrame, year: str = "dump_
     """Facts whose sequence id is in the candidate set of their year. A
     year without any candidate keeps every fact that has an id.
 
-    Both branches are semi/anti joins; the candidate set is small next to
-    the facts, and adaptive execution broadcasts it once its size is known.
+    The facts are read once and joined to the set and to its years, both
+    without repeats; adaptive execution broadcasts them once their size is
+    known.
     """
     key = strip_ws(F.col(sq))
     f = facts.withColumn("_year", F.col(year)).withColumn("_sq", key).filter(F.col("_sq").isNotNull())
-    in_set = f.join(sets, ["_year", "_sq"], "left_semi")
-    years = sets.select("_year").distinct()
-    no_set = f.join(years, ["_year"], "left_anti")
-    return in_set.unionByName(no_set).drop("_year", "_sq")
+    f = f.join(sets.distinct().withColumn("_listed", F.lit(True)), ["_year", "_sq"], "left")
+    f = f.join(sets.select("_year").distinct().withColumn("_known", F.lit(True)), "_year", "left")
+    return f.filter("_listed or _known is null").drop("_year", "_sq", "_listed", "_known")
 
 
 def ingest_assets(assets: DataFrame, sets: DataFrame) -> DataFrame:

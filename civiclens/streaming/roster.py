@@ -36,7 +36,6 @@ class RosterSink:
         self.dry_run = dry_run
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
         counts_path = f"{self.counts_root}/batch={batch_id:06d}"
         rows = batch.withColumn(SEQ, F.struct(F.col("_file").alias("file"), F.col("_row").alias("row"))) \
                     .drop("_file", "_row")
@@ -49,9 +48,8 @@ class RosterSink:
         if self.dry_run:
             counts.write.mode("overwrite").parquet(counts_path)
             return
-        if version in self.store.versions():
-            return
         current = self.store.current()
+        # A batch that is replayed merges to the same rows, and other jobs may have written versions meanwhile.
         # The latest run wins even when an older run lands late: stored and
         # incoming rows compete on their run date, incoming first on a tie.
         cand = incoming.withColumn("_prio", F.lit(1))
@@ -61,18 +59,19 @@ class RosterSink:
         gated, _ = privacy_gate({"mandatarios": merged.select(*SNAPSHOT_COLUMNS)})
         rejected.write.mode("overwrite").parquet(f"{self.quarantine_root}/batch={batch_id:06d}")
         counts.write.mode("overwrite").parquet(counts_path)
-        gated["mandatarios"].write.mode("overwrite").parquet(self.store.path(version))
+        self.store.publish(gated["mandatarios"])
 
 
 def start_roster_stream(spark: SparkSession, landing: str, store_root: str, checkpoint: str,
                         schema, salt: str | None = None, dry_run: bool = False):
-    """Start the stream over ``landing`` and return the running query."""
+    """Start the stream over ``landing`` and return the running query. A dry
+    run keeps its own checkpoint, so the next real run still sees every row."""
     stream = (spark.readStream.schema(schema).parquet(landing)
               .withColumn("_file", F.col("_metadata.file_path"))
               .withColumn("_row", F.col("_metadata.row_index")))
     sink = RosterSink(spark, store_root, salt_of(spark, salt), dry_run)
     return (stream.writeStream.foreachBatch(sink)
-            .option("checkpointLocation", checkpoint)
+            .option("checkpointLocation", f"{checkpoint}/dry_run" if dry_run else checkpoint)
             .trigger(availableNow=True).start())
 
 
