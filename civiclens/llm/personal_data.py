@@ -5,8 +5,10 @@ found by pattern and checksum. Generators with a high recall also propose every
 number and address-like string, overlapping or not. Gradient-boosted trees
 judge these by their format and the text around them; they learn from the
 corpus itself, in which proposals that overlap a strict match are examples of
-personal data and the others are not. A proposal is added where its score
-passes a threshold that holds false alarms among known others to a set share.
+personal data, and dates, digits inside hexadecimal tokens and the like are
+examples of harmless text. Any other proposal is added where it scores above
+nearly all harmless ones and no lower than nearly all strict matches, measured
+on documents that the trees have not learnt from.
 """
 
 from __future__ import annotations
@@ -37,8 +39,13 @@ PROPOSALS = {"number": ("", r"\(?[0-9](?:[\x20().\x2D/]{0,2}[0-9]){6,}+"), "addr
 #: Words near a number or address that tell what it is.
 HINTS = ("phone", "tel", "call", "mail", "contact", "card", "ssn", "iban")
 CONTEXT = 24
-#: Proposals that the trees are fitted on, at most, and false alarms that the threshold allows.
-TRAINING_PROPOSALS, FALSE_ALARMS = 20_000, 0.001
+#: Proposals that are harmless by their form: dates, and addresses without a letter after the at sign.
+HARMLESS = (r"^(?:(?:19|20)[0-9]{2}([./-])(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12][0-9]|3[01])(?![0-9])"
+            r"|[0-3]?[0-9]([./-])[0-3]?[0-9]\2(?:19|20)[0-9]{2}(?![0-9])|[^@]*@[^\p{L}]*$)")
+#: The rest of a hexadecimal token before and after digits.
+HEX_BEFORE, HEX_AFTER = r"(?:^|[^\p{L}\p{N}_-])[0-9A-Fa-f-]*[A-Fa-f][0-9A-Fa-f-]*$", r"^[0-9A-Fa-f-]*[A-Fa-f][0-9A-Fa-f-]*(?:$|[^\p{L}\p{N}_-])"
+#: Proposals that the trees are fitted on, at most, and shares of harmless ones above the threshold and of strict matches below it.
+TRAINING_PROPOSALS, FALSE_ALARMS, MISSES = 20_000, 0.001, 0.01
 
 
 def find_spans(text: Column, pattern: str, needs: str = "") -> Column:
@@ -81,18 +88,23 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _features(p: Column) -> dict[str, Column]:
-    """Format and context of a proposal. None of them is the plus sign that strict phone numbers have, so that others can be like them."""
+    """Format and context of a proposal. None of them is the plus sign that strict phone numbers have, so that others can be like them, or a letter beside it, which tells hexadecimal tokens."""
     value, near = p["value"], F.lower(F.concat(p["before"], F.lit(" "), p["after"]))
     count = lambda pattern: F.length(value) - F.length(F.regexp_replace(value, pattern, ""))
     return {
         "length": F.length(value), "digits": count("[0-9]"), "letters": count(r"\p{L}"), "dots": count(r"\."), "dashes": count("-"),
         "blanks": count(" "), "brackets": count("[()]"), "slashes": count("/"), "groups": F.size(F.split(value, "[^0-9]+")),
         "luhn": passes_luhn(_digits(value)).cast("int"), "at": F.contains(value, F.lit("@")).cast("int"),
-        "letter_before": p["before"].rlike(r"[\p{L}_=]$").cast("int"), "letter_after": p["after"].rlike(r"^[\p{L}_=]").cast("int"),
         "hinted": reduce(Column.__or__, [F.contains(near, F.lit(h)) for h in HINTS]).cast("int"),
     }
 
 
+def _harmless(p: Column) -> Column:
+    """Whether a proposal is known to be no personal data."""
+    in_hex = p["value"].rlike("^[0-9]+$") & (p["before"].rlike(HEX_BEFORE) | p["after"].rlike(HEX_AFTER))
+    return p["value"].rlike(HARMLESS) | in_hex
+
+
 def _strict(text: Column, order: int, kind: str) -> Column:
     """The valid matches of one kind."""
     needs, pattern = PATTERNS[kind]
@@ -113,19 +125,24 @@ def _proposed(text: Column, base: Column) -> Column:
 
 
 def accept_proposals(proposals: DataFrame) -> DataFrame:
-    """(doc_id, start, end) of the proposals that the trees accept, of those that overlap no strict match."""
+    """(doc_id, start, end) of the proposals that the trees accept, of those not known to be personal data or harmless."""
     names = list(_features(F.col("p")))
-    rows = proposals.select("doc_id", "p.start", "p.end", "p.known", *[x.cast("double").alias(name) for name, x in _features(F.col("p")).items()])
+    rows = proposals.select("doc_id", "p.start", "p.end", F.when(F.col("p.known"), 1.0).when(_harmless(F.col("p")), 0.0).alias("label"),
+                            *[x.cast("double").alias(name) for name, x in _features(F.col("p")).items()])
     rows = cut_lineage(rows, "proposals")
-    sample = cut_lineage(rows.orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(TRAINING_PROPOSALS)
-                         .withColumn("label", F.col("known").cast("double")), "proposal_sample")
+    learnt = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    some = lambda label: rows.where(learnt & (F.col("label") == label)).orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(TRAINING_PROPOSALS // 2)
+    sample = cut_lineage(some(0).unionByName(some(1)), "proposal_sample")
     if sample.select("label").distinct().count() < 2:
         return rows.select("doc_id", "start", "end").limit(0)
     vectors = VectorAssembler(inputCols=names, outputCol="features")
     trees = GBTClassifier(maxIter=10, maxDepth=4, seed=1, checkpointInterval=-1).fit(vectors.transform(sample))
     score = lambda df: trees.transform(vectors.transform(df)).withColumn("score", F.get(vector_to_array("probability"), 1))
-    threshold = score(sample.where("label = 0")).select(F.percentile("score", 1 - FALSE_ALARMS)).first()[0]
-    return score(rows.where("not known")).where(F.col("score") > max(0.5, threshold)).select("doc_id", "start", "end")
+    bound_of = lambda label, share: F.percentile_approx(F.when(F.col("label") == label, F.col("score")), share, 100_000)
+    harmless, strict = score(rows.where(~learnt & F.col("label").isNotNull())).select(bound_of(0, 1 - FALSE_ALARMS), bound_of(1, MISSES)).first()
+    if harmless is None or strict is None:
+        return rows.select("doc_id", "start", "end").limit(0)
+    return score(rows.where("label is null")).where((F.col("score") > harmless) & (F.col("score") >= strict)).select("doc_id", "start", "end")
 
 
 def scan_personal_data(docs: DataFrame) -> DataFrame:
