@@ -1,9 +1,10 @@
 """Mix documents so that every source gets its share of the words.
 
-The shares are apportioned by the Sainte-Laguë method: the mix is a number of
-shards of equally many blocks of words, and each block of a shard goes to the
-source with the highest quotient target / (2 * blocks it has + 1). That gives
-each source a whole number of blocks per shard. Its documents, in a seeded
+The shares are apportioned by the Sainte-Laguë method among sources of similar
+targets: their part of the mix is cut into equal blocks of words, and each block
+goes to the source with the highest quotient target / (2 * blocks it has + 1).
+That gives each source a whole number of blocks, which are finer for small
+sources, so that these keep their share too. Its documents, in a seeded
 order, are then read until those blocks are full.
 """
 
@@ -23,8 +24,9 @@ WEIGHTS = (5, 2, 1)
 #: Words of the mix as a share of all words, and how often a source may be read at most.
 MIX_SHARE, MAX_PASSES = 1.5, 2
 SHARDS = 8
-#: Blocks of one shard for each source; a share is off by half a block at most.
-BLOCKS_PER_SOURCE = 500
+#: Blocks for each source, and how many times the smallest target the largest among similar ones can be.
+#: So a source has over 125 blocks, and its share is off by about half a block.
+BLOCKS_PER_SOURCE, SIMILAR = 500, 4
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE) -> DataFrame:
@@ -51,16 +53,17 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE)
 
 
 def source_quotas(targets: DataFrame, blocks_per_source: int = BLOCKS_PER_SOURCE) -> DataFrame:
-    """``targets`` with the blocks that each source gets in a shard and the
-    share of the mix that one block is."""
-    everything = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    targets = (targets.withColumn("total", F.sum("target").over(everything))
-               .withColumn("blocks", F.count("*").over(everything) * blocks_per_source))
+    """``targets`` with the blocks that each source gets and the words
+    that one block is."""
+    tier = Window.partitionBy("tier").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    targets = (targets.withColumn("tier", F.when(F.col("target") > 0, F.floor(F.log(float(SIMILAR), F.col("target")))))
+               .withColumn("total", F.sum("target").over(tier))
+               .withColumn("blocks", F.count("*").over(tier) * blocks_per_source))
     # A source's last block has a quotient near total / (2 * blocks), so twice its share holds all that can win.
     seats = F.ceil(2 * F.col("blocks") * F.col("target") / F.col("total")) + 1
     quotients = (targets.where("target > 0")
-                 .select("source_key", "target", "blocks", F.explode(F.sequence(F.lit(0).cast("long"), seats)).alias("seat"))
-                 .withColumn("rank", F.row_number().over(Window.orderBy(
+                 .select("source_key", "tier", "target", "blocks", F.explode(F.sequence(F.lit(0).cast("long"), seats)).alias("seat"))
+                 .withColumn("rank", F.row_number().over(Window.partitionBy("tier").orderBy(
                      (F.col("target") / (2 * F.col("seat") + 1)).desc(), "source_key", "seat"))))
     quotas = quotients.where("rank <= blocks").groupBy("source_key").agg(F.count("*").alias("quota"))
     return (targets.join(quotas, "source_key", "left")

@@ -85,6 +85,14 @@ def test_mix_meets_targets(spark):
     assert dict(zip(again.doc_id, again.taken)) == dict(zip(out.doc_id, out.taken))
 
 
+def test_small_sources_stay_in_the_mix(spark):
+    rows = [(i, "w " * 4000, "a") for i in range(50)] + [(100 + i, "w " * 5, "b") for i in range(4)] + [(200, "w", "c")]
+    out = mix_sources(spark.createDataFrame(rows, "doc_id int, text string, source string"))
+    taken = {r.source_size: (r.taken, r.target) for r in out.groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()}
+    assert taken[20] == (40, 40) and taken[1] == (2, 2)
+    assert taken[200_000][0] == pytest.approx(taken[200_000][1], rel=0.01)
+
+
 def test_mixed_documents_repeat_whole(spark):
     docs = spark.createDataFrame([(i, "a b c", "s" if i else "t", i) for i in range(50)], "doc_id int, text string, source string, taken int")
     out = mixed_documents(docs)
