@@ -36,6 +36,8 @@ PATTERNS = {
 #: Kind of the spans that the trees add.
 OTHER = "other"
 PROPOSALS = {"number": ("", r"\(?[0-9](?:[\x20().\x2D/]{0,2}[0-9]){6,}+"), "address": ("@", r"[^\s@<>]{1,64}+@[^\s@<>]++")}
+#: A cheap test that every text with a card number or a proposed number passes.
+TWO_DIGITS = r"[0-9][\x20().\x2D/]{0,2}[0-9]"
 #: Words near a number or address that tell what it is.
 HINTS = ("phone", "tel", "call", "mail", "contact", "card", "ssn", "iban")
 CONTEXT = 24
@@ -60,7 +62,7 @@ def find_spans(text: Column, pattern: str, needs: str = "") -> Column:
         places = F.when(F.size(parts["found"]) > 0, F.sequence(F.lit(0), F.size(parts["found"]) - 1)).otherwise(F.array().cast("array<int>"))
         return F.aggregate(places, F.struct(F.lit(0).alias("upto"), none.alias("spans")), add, lambda done: done["spans"])
     found = bound(F.struct(F.regexp_extract_all(text, F.lit(pattern), 0).alias("found"), F.split(text, pattern, -1).alias("between")), placed)
-    return F.when(F.contains(text, F.lit(needs)), found) if needs else F.when(text.rlike("[0-9]{2}"), found)
+    return F.when(F.contains(text, F.lit(needs)), found) if needs else F.when(text.rlike(TWO_DIGITS), found)
 
 
 def _digits(value: Column) -> Column:
