@@ -1,13 +1,16 @@
 """Classes of similar items that share buckets.
 
 Items that are alike share a bucket with high probability. Comparing every two
-members of a bucket would take the square of its size, so members are first
-compared with one hub of their bucket. What they are linked to through hubs
-needs no further comparison. Only buckets that still hold several classes are
-looked at again: where few members stand apart from the largest class, these
-are compared with all others, and elsewhere they are first compared with more
-hubs of that class each time, which most of them join. So no link is lost, and a bucket full of copies costs one
-comparison for each member.
+members of a bucket would take the square of its size. So members are compared
+with one hub of their bucket: the member that shares the most buckets with
+others, which the copies of a text resemble most. Where a bucket still holds
+several classes, one member of each is compared with members of other classes,
+until a look at all buckets finds no further link. The comparisons of a look are
+never more than the members of all buckets.
+
+An item whose only partner is never drawn stays apart; that is rare, since the
+two share several buckets. ``exhaustive`` finds such links too, at a cost that
+can grow with the square of a bucket's size.
 """
 
 from __future__ import annotations
@@ -17,8 +20,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civiclens.llm.groups import join_group_values
 from civiclens.session import cut_lineage
 
+#: Classes of a bucket that are compared with the same one of them in a look.
+CLASSES_PER_PART = 8
+#: Looks at all buckets before the search may end.
+MIN_LOOKS = 2
+#: Pairs with one text that a task gets, at most about.
+PAIRS_PER_TEXT = 2_000
+
+# The exhaustive search:
 #: So many members apart from the largest class are compared with the whole bucket at the second look, and four times as many at each later one.
 FEW_APART = 4
 #: Hubs of the largest class at the second look; each later one takes twice as many.
@@ -36,10 +48,15 @@ def small_side(ids: DataFrame) -> DataFrame:
 
 def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """(a, b, text_a, text_b) of pairs (a, b), from texts (id, text). Only the
-    texts of the pairs move."""
-    first = small_side(pairs.select("a").distinct()).join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    texts of the pairs move, and a text with many partners is sent to several
+    tasks, each of which gets some of them."""
+    counts = cut_lineage(pairs.groupBy("a").agg(F.count("*").alias("n")).withColumn("parts", F.ceil(F.col("n") / PAIRS_PER_TEXT)), "partners")
+    pairs = join_group_values(pairs, counts, "a", "n", pairs.count())
+    pairs = cut_lineage(pairs.select("a", "b", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part")), "dealt_pairs")
+    first = texts.withColumnRenamed("id", "a").join(small_side(counts.select("a", "parts")), "a")
+    first = first.select("a", F.col("text").alias("text_a"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     second = small_side(pairs).join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return second.join(first, "a").select("a", "b", "text_a", "text_b")
+    return second.join(first, ["a", "part"]).select("a", "b", "text_a", "text_b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -75,12 +92,50 @@ def connected_components(links: DataFrame) -> DataFrame:
     return classes.join(names, "class_id").select("id", F.col("least").alias("class_id"))
 
 
-def similar_classes(members: DataFrame, alike: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def similar_classes(members: DataFrame, alike: Callable[[DataFrame], DataFrame], exhaustive: bool = False) -> DataFrame:
     """(id, class_id) of all items that are linked to another one.
 
     ``members`` has bucket and id, with no bucket of one member; ``alike``
     takes pairs (a, b) and returns those that are similar.
     """
+    if exhaustive:
+        return _every_link(members, alike)
+    total = members.count()
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
+    # Each member's own part of its partners: large buckets first, then by chance. A number orders faster than a struct.
+    weights = join_group_values(members, sizes, "bucket", "n", total).groupBy("id").agg(F.sum("n").alias("weight"))
+    members = cut_lineage(members.join(weights, "id"), "weighted_members")
+    order = F.shiftleft("weight", 20) + F.shiftrightunsigned(F.xxhash64("id"), 44)
+    hubs = members.groupBy("bucket").agg(F.max_by("id", order).alias("hub"), F.count("*").alias("n"))
+    pairs = join_group_values(members, cut_lineage(hubs, "hubs"), "bucket", "n", total).where("id <> hub")
+    links = cut_lineage(alike(cut_lineage(pairs.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "pairs")), "similar_pairs")
+    classes = cut_lineage(connected_components(links), "classes")
+    look = 0
+    while True:
+        look += 1
+        chance = F.xxhash64("id", F.lit(look))
+        named = members.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+        parts = named.groupBy("bucket", "class_id").agg(F.count("*").alias("members"), F.max_by("id", chance).alias("id"))
+        open_buckets = parts.groupBy("bucket").agg(F.count("*").alias("n"), F.max_by("id", "members").alias("main")).where("n > 1")
+        parts = cut_lineage(join_group_values(parts, cut_lineage(open_buckets, "open_buckets"), "bucket", "n", total), "bucket_classes")
+        if parts.isEmpty():
+            return classes
+        part = F.pmod(chance, F.ceil(F.col("n") / CLASSES_PER_PART))
+        hubs = parts.groupBy("bucket", part.alias("part")).agg(F.max_by("id", F.xxhash64("id", F.lit(-look))).alias("hub"))
+        near = parts.withColumn("part", part).join(hubs, ["bucket", "part"]).select(F.col("hub").alias("a"), F.col("id").alias("b"))
+        pairs = parts.select(F.col("main").alias("a"), F.col("id").alias("b")).unionByName(near).where("a <> b").distinct()
+        found = cut_lineage(alike(cut_lineage(pairs, "pairs")), "similar_pairs")
+        if not found.isEmpty():
+            known = classes.select(F.col("id").alias("a"), F.col("class_id").alias("b"))
+            classes = cut_lineage(connected_components(known.unionByName(found)), "classes")
+        elif look >= MIN_LOOKS:
+            return classes
+
+
+def _every_link(members: DataFrame, alike: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``similar_classes`` without any link lost. Where few members stand apart
+    from a bucket's largest class, they are compared with all others, and
+    elsewhere first with more hubs of that class each time, which most join."""
     hubs = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n"))
     tried = members.join(hubs, "bucket").where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     tried = cut_lineage(tried, "pairs")
