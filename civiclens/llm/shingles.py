@@ -52,26 +52,33 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingle_counts(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of hashed words, sorted, and how often each
-    occurs. A text of fewer words than a shingle is one shingle; one without
-    words has none."""
+def ordered_shingles(words: np.ndarray) -> np.ndarray:
+    """The shingle that begins at each of the hashed words. A text of fewer
+    words than a shingle is one shingle; one without words has none."""
     size = min(WORDS_PER_SHINGLE, len(words))
     if not size:
-        return words, np.zeros(0, np.int64)
+        return words
     total = np.zeros(len(words) - size + 1, np.uint64)
     for k in range(size):
         total += words[k:len(words) - size + 1 + k] * _ODD[k]
-    total = np.sort(mixed(total))
+    return mixed(total)
+
+
+def shingle_counts(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of hashed words, sorted, and how often each occurs."""
+    total = np.sort(ordered_shingles(words))
+    if not len(total):
+        return total, np.zeros(0, np.int64)
     first = np.flatnonzero(np.concatenate([[True], total[1:] != total[:-1]]))
     return total[first], np.diff(first, append=len(total))
 
 
-def band_keys(samples: np.ndarray, rows: int) -> list[int]:
-    """One signed 64-bit key for every ``rows`` samples, different for each band."""
-    bands = samples.reshape(-1, rows)
-    keys = np.arange(1, len(bands) + 1, dtype=np.uint64)
-    for column in bands.T:
+def band_keys(samples: np.ndarray, rows: int, bands: int | None = None) -> list[int]:
+    """One signed 64-bit key for every ``rows`` samples, different for each
+    band. ``bands`` tells how many belong to an item where there are several."""
+    samples = samples.reshape(-1, rows)
+    keys = np.arange(len(samples), dtype=np.uint64) % np.uint64(bands or max(1, len(samples))) + np.uint64(1)
+    for column in samples.T:
         keys = mixed(keys * np.uint64(_BASE) + column)
     return keys.view(np.int64).tolist()
 
