@@ -18,7 +18,7 @@ from civiclens.plans.elections import ingest_campaign_expenses
 from civiclens.plans.officials import link_officials
 from civiclens.session import cut_lineage, new_run_dir
 from civiclens.settings import salt_of
-from civiclens.sources.tables import read_table
+from civiclens.sources.tables import read_table, store_partitioned
 
 GROUP = ["source", "legislator_id"]
 AMOUNT = "amount"
@@ -98,9 +98,7 @@ def expense_findings_job(spark: SparkSession, tables_dir: str, as_of: dt.date |
     if as_of is None:
         as_of = read_table(spark, tables_dir, "expenses").agg(F.max("run_date")).first()[0]
     findings = findings_of(profile).withColumn("as_of", F.lit(as_of).cast("date"))
-    (findings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of").parquet(f"{run_dir}/findings"))
-    stored = spark.read.parquet(f"{run_dir}/findings").filter(F.col("as_of") == F.lit(as_of).cast("date"))
+    stored = store_partitioned(findings, f"{run_dir}/findings", "as_of", keep_others=True).filter(F.col("as_of") == F.lit(as_of).cast("date"))
     return stored.select(*GROUP, "tipo", "metrica", "score_impacto", "descricao_neutra", "fontes")
 
 

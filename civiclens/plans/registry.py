@@ -16,7 +16,7 @@ from civiclens.plans.contracts import current_contracts
 from civiclens.plans.elections import _donations
 from civiclens.session import new_run_dir
 from civiclens.settings import salt_of
-from civiclens.sources.snapshots import SnapshotStore
+from civiclens.sources.snapshots import DealtSnapshotStore
 from civiclens.sources.tables import SEQ, read_table
 
 SUM_MONEY = "decimal(28,2)"
@@ -60,27 +60,25 @@ def registry_dump_ingest(spark: SparkSession, tables_dir: str, store_root: str |
     """Whole registry job. Company rows with their required values are
     applied in dump-file order, a later row replacing the whole earlier
     row of its root; partner rows likewise by their key, with person ids
-    hashed. Both snapshots are written as new versions; rows missing
+    hashed. Both snapshots get a new version that rewrites only the parts with incoming keys; rows missing
     required values are quarantined. Returns the company snapshot."""
     root = store_root or new_run_dir(spark, "registry")
     s = salt_of(spark, salt)
     raw = read_table(spark, tables_dir, "registry_companies", with_seq=True)
     companies, rejected = R.ingest_companies(raw)
     latest = last_per_key(companies, ["cnpj_basico"], F.struct("source_file", SEQ), drop=[SEQ, "source_file"])
-    store = SnapshotStore(spark, f"{root}/empresas")
-    current = store.current()
+    store = DealtSnapshotStore(spark, f"{root}/empresas", ["cnpj_basico"])
     version = (store.versions() or [0])[-1] + 1
     rejected.select("source_file", F.col(f"{SEQ}.row").alias("row"), "reason") \
         .write.mode("overwrite").parquet(f"{root}/quarantine/empresas/v={version:06d}")
-    snapshot = store.publish(replace_rows(current, latest.select(*R.COMPANY_COLUMNS), ["cnpj_basico"]))
+    snapshot = store.merge(latest.select(*R.COMPANY_COLUMNS), lambda stored, new: replace_rows(stored, new, ["cnpj_basico"]))
     raw_partners = read_table(spark, tables_dir, "registry_partners", with_seq=True)
     complete = R.partner_is_complete()
     raw_partners.filter(~complete).select(F.col(f"{SEQ}.row").alias("row"), F.lit("campo obrigatorio ausente").alias("reason")) \
         .write.mode("overwrite").parquet(f"{root}/quarantine/socios/v={version:06d}")
     partners = partner_snapshot_rows(raw_partners.filter(complete), s)
     p_latest = last_per_key(partners, PARTNER_KEY, F.col(SEQ), drop=[SEQ])
-    p_store = SnapshotStore(spark, f"{root}/socios")
-    p_store.publish(replace_rows(p_store.current(), p_latest, PARTNER_KEY))
+    DealtSnapshotStore(spark, f"{root}/socios", PARTNER_KEY).merge(p_latest, lambda stored, new: replace_rows(stored, new, PARTNER_KEY))
     return snapshot.select(*R.COMPANY_COLUMNS)
 
 

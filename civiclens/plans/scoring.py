@@ -25,7 +25,7 @@ from civiclens.plans.officials import _tse_officials, link_officials, roster_off
 from civiclens.plans.registry import enriched_companies, family_contracts
 from civiclens.session import cut_lineage, new_run_dir
 from civiclens.settings import salt_of
-from civiclens.sources.tables import read_table
+from civiclens.sources.tables import read_table, store_partitioned
 
 MONEY_SUM = "decimal(28,2)"
 #: Dimensions in the order of the score's columns, with the fact that a finding states.
@@ -176,8 +176,8 @@ def findings_of(taken: DataFrame) -> DataFrame:
                         F.array(F.col("dimensao")).alias("fontes"))
 
 
-def _run(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, out_dir: str | None = None) -> tuple[str, dt.date]:
-    """Compute and store scores and findings below one folder, by as-of date."""
+def _run(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, out_dir: str | None = None) -> tuple[DataFrame, DataFrame, dt.date]:
+    """Compute scores and findings, store them by as-of date and return all that are stored, with the date of this run."""
     root = out_dir or new_run_dir(spark, "consistency_score")
     day = as_of or read_table(spark, tables_dir, "legislators").agg(F.max("run_date")).first()[0]
     people = person_records(spark, tables_dir)
@@ -189,19 +189,18 @@ def _run(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, out
     band = F.lit("Alto")
     for most, name in reversed(BANDS):
         band = F.when(F.col("score") <= most, name).otherwise(band)
-    for name, df in (("scores", scores.withColumn("score", total.cast("int")).withColumn("banda", band)),
-                     ("findings", findings_of(taken.join(scores.select("person_id"), "person_id", "left_semi")))):
-        (df.withColumn("as_of", F.lit(day).cast("date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("as_of").parquet(f"{root}/{name}"))
-    return root, day
+    scores = scores.withColumn("score", total.cast("int")).withColumn("banda", band)
+    findings = findings_of(taken.join(scores.select("person_id"), "person_id", "left_semi"))
+    return (*[store_partitioned(df.withColumn("as_of", F.lit(day).cast("date")), f"{root}/{name}", "as_of", keep_others=True)
+              for name, df in (("scores", scores), ("findings", findings))], day)
 
 
 def consistency_score_job(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, out_dir: str | None = None) -> DataFrame:
     """Whole score job: points taken in each dimension, the score and its band,
     stored with the findings under the as-of date, by default the latest roster
     crawl. A run for the same date replaces it."""
-    root, day = _run(spark, tables_dir, as_of, out_dir)
-    return spark.read.parquet(f"{root}/scores").filter(F.col("as_of") == F.lit(day).cast("date")).drop("as_of")
+    scores, _, day = _run(spark, tables_dir, as_of, out_dir)
+    return scores.filter(F.col("as_of") == F.lit(day).cast("date")).drop("as_of")
 
 
 def consistency_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,8 +210,7 @@ def consistency_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The findings behind the scores."""
-    root, _ = _run(spark, tables_dir)
-    return spark.read.parquet(f"{root}/findings").drop("as_of")
+    return _run(spark, tables_dir)[1].drop("as_of")
 
 
 def score_extremes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -225,5 +223,4 @@ def score_extremes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
 def score_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None, as_of: dt.date | None = None) -> DataFrame:
     """Every stored score of each official with its change since the one
     before. Runs with the same ``history_dir`` build up the history."""
-    root, _ = _run(spark, tables_dir, as_of, history_dir)
-    return S.with_changes(spark.read.parquet(f"{root}/scores").select("person_id", "as_of", "score"))
+    return S.with_changes(_run(spark, tables_dir, as_of, history_dir)[0].select("person_id", "as_of", "score"))

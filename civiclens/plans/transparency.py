@@ -23,7 +23,9 @@ from civiclens.session import new_run_dir
 from civiclens.settings import salt_of
 from civiclens.sources.api_pages import parse_pages
 from civiclens.sources.snapshots import SnapshotStore
-from civiclens.sources.tables import read_table
+from civiclens.sources.tables import read_table, table_path
+from civiclens.streaming.portal import TABLES as PORTAL_TABLES
+from civiclens.streaming.portal import refresh_portal_tables
 
 HIRED_RELATIVES_CAP = 5
 
@@ -207,3 +209,13 @@ def family_hiring(spark: SparkSession, tables_dir: str, salt: str | None = None,
     per = hired.join(kin, ["official_source", "official_id", "pessoa_cpf_hash"]).groupBy("official_source", "official_id").agg(F.count(F.lit(1)).alias("n_parentes"))
     severity = F.least(F.lit(1.0), F.col("n_parentes") / F.lit(float(cap)))
     return per.withColumn("severity", severity).withColumn("points", F.round(250 * severity).cast("int"))
+
+
+def portal_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Keep amendments, bills and caucuses current from the stream of landed
+    pages. Returns, for each table and key, the record that is kept and how many
+    were read. Runs with the same ``work_dir`` go on where the last one ended."""
+    pages = read_table(spark, tables_dir, "portal_pages")
+    tables = refresh_portal_tables(spark, table_path(tables_dir, "portal_pages"), pages.schema, work_dir or new_run_dir(spark, "portal_stream"))
+    found = [tables.current(name).select(F.lit(name).alias("tabela"), "chave", "page_id", "fetched_at", "n_registros") for name in PORTAL_TABLES]
+    return found[0].unionByName(found[1]).unionByName(found[2])

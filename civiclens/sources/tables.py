@@ -30,3 +30,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, with_seq: bool =
 
 def seq_col() -> Column:
     return F.col(SEQ)
+
+
+def store_partitioned(df: DataFrame, path: str, *columns: str, keep_others: bool = False) -> DataFrame:
+    """Write ``df`` below ``path`` with a folder for each value of ``columns``
+    and return what is stored there. With ``keep_others`` only folders of the
+    values in ``df`` are replaced. A result without rows leaves no file to take
+    a schema from, so it is read with its own."""
+    mode = "dynamic" if keep_others else "static"
+    df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*columns).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
