@@ -215,7 +215,8 @@ def portal_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = N
     """Keep amendments, bills and caucuses current from the stream of landed
     pages. Returns, for each table and key, the record that is kept and how many
     were read. Runs with the same ``work_dir`` go on where the last one ended."""
-    pages = read_table(spark, tables_dir, "portal_pages")
-    tables = refresh_portal_tables(spark, table_path(tables_dir, "portal_pages"), pages.schema, work_dir or new_run_dir(spark, "portal_stream"))
+    pages, path = read_table(spark, tables_dir, "portal_pages"), table_path(tables_dir, "portal_pages")
+    # A stream reads a folder or what a pattern names; the pattern fits a table of a single file too.
+    tables = refresh_portal_tables(spark, f"{path[:-1]}[{path[-1]}]", pages.schema, work_dir or new_run_dir(spark, "portal_stream"))
     found = [tables.current(name).select(F.lit(name).alias("tabela"), "chave", "page_id", "fetched_at", "n_registros") for name in PORTAL_TABLES]
     return found[0].unionByName(found[1]).unionByName(found[2])

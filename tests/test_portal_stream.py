@@ -7,9 +7,13 @@ import tempfile
 
 import pytest
 
+from civiclens.plans.transparency import portal_stream
+from civiclens.sources.tables import read_table
 from civiclens.streaming import portal
 from civiclens.streaming.portal import TABLES, PortalTables, refresh_portal_tables
 
+from .conftest import sf_dir
+
 SCHEMA = "page_id long, source string, endpoint string, context map<string,string>, page int, fetched_at timestamp, body string"
 
 
@@ -67,3 +71,26 @@ def test_stop_between_two_tables(spark, monkeypatch):
     for _ in range(2):
         tables(second, 1)
         assert stored(tables) == EXPECTED
+
+
+@pytest.mark.parametrize("tables_dir", ["sf0.01", "odd"])
+def test_landed_pages_one_by_one(spark, tables_dir):
+    found = {}
+    for r in read_table(spark, sf_dir(tables_dir), "portal_pages").collect():
+        try:
+            doc = json.loads(r.body)
+        except ValueError:
+            continue
+        if r.endpoint == "emendas":
+            keys = [e.get("codigoEmenda", e.get("numero")) for e in doc]
+        elif r.endpoint == "proposicoes":
+            keys = [e.get("id") for e in doc["dados"]]
+        else:
+            keys = [dict(r.context).get("frente_id")] if r.endpoint == "frentes/membros" else []
+        name = {"emendas": "emendas", "proposicoes": "proposicoes"}.get(r.endpoint, "frentes")
+        for key in keys:
+            if key is not None and str(key).strip():
+                at, n = found.get((name, str(key).strip()), ((r.fetched_at, r.page_id), 0))
+                found[name, str(key).strip()] = max(at, (r.fetched_at, r.page_id)), n + 1
+    got = {(r.tabela, r.chave): ((r.fetched_at, r.page_id), r.n_registros) for r in portal_stream(spark, sf_dir(tables_dir)).collect()}
+    assert got == found
