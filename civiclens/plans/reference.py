@@ -10,7 +10,7 @@ from importlib import resources
 _FRAGMENTS = ["parsed_expenses", "federal_candidates", "federal_assets", "federal_donations",
               "conformed_donations", "roster_latest", "accepted_votes",
               "current_contracts", "ingested_partners", "partner_links",
-              "gazette_publications", "lawsuit_hits"]
+              "gazette_publications", "lawsuit_hits", "party_terms"]
 
 
 def reference_sql(name: str) -> str:

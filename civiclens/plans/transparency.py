@@ -16,6 +16,7 @@ from civiclens.functions.privacy import digits_only, hash_id
 from civiclens.functions.text import name_key, null_if_blank, strip_ws
 from civiclens.operators import payloads as P
 from civiclens.operators import transparency as T
+from civiclens.operators.intervals import covering_periods
 from civiclens.operators.linking import OFFICE_HOLDER
 from civiclens.operators.merge import last_per_key, upsert_rows
 from civiclens.plans.contracts import current_contracts
@@ -125,11 +126,11 @@ def sanctioned_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     number of sanctions that cover the day and the earliest start."""
     contracts = current_contracts(spark, tables_dir).filter(F.col("empresa_cnpj").isNotNull())
     sanctions = conform_sanctions(spark, tables_dir).filter("empresa_cnpj is not null and data_inicio is not null").distinct()
-    signed = F.col("data_assinatura")
-    covered = contracts.join(sanctions, "empresa_cnpj").filter(
-        (signed >= F.col("data_inicio")) & (F.col("data_fim").isNull() | (signed <= F.col("data_fim"))))
-    return (covered.groupBy("numero", "empresa_cnpj", "orgao_contratante", "data_assinatura", "valor")
-            .agg(F.count(F.lit(1)).alias("n_sancoes"), F.min("data_inicio").alias("primeira_sancao")))
+    covered = covering_periods(contracts.select("empresa_cnpj", F.col("data_assinatura").alias("day")),
+                               sanctions.select("empresa_cnpj", F.col("data_inicio").alias("start"), F.col("data_fim").alias("end")), "empresa_cnpj")
+    covered = covered.select("empresa_cnpj", F.col("day").alias("data_assinatura"), F.col("n").alias("n_sancoes"), F.col("first_start").alias("primeira_sancao"))
+    return (contracts.join(covered, ["empresa_cnpj", "data_assinatura"])
+            .select("numero", "empresa_cnpj", "orgao_contratante", "data_assinatura", "valor", "n_sancoes", "primeira_sancao"))
 
 
 def flatten_card_transactions(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
