@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 
 def edits_allowed(term: str) -> int:
     """Misspellings of short words are too often other words."""
@@ -16,13 +18,15 @@ class TermMatcher(dict):
     with the edits that it took. States and their moves are worked out when a
     word first needs them, so most words cost a few look-ups, and results are
     remembered by word. A term that ends in ``*`` matches every word that
-    begins with it.
+    begins with it. ``ordinary`` words are no misspellings; they match only a
+    term that is spelled alike.
     """
 
     LIMIT = 500_000  # words, and moves between states, that are remembered
 
-    def __init__(self, terms: list[str]):
+    def __init__(self, terms: list[str], ordinary: Iterable[str] = ()):
         super().__init__()
+        self.ordinary = frozenset(ordinary)
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, str] = {}
         self.most = [0]  # edits that any term below a node allows
@@ -81,5 +85,7 @@ class TermMatcher(dict):
         best = min(filter(None, (best, whole)), default=None)
         if len(self) >= self.LIMIT:
             self.clear()
+        if best and best[0] and word in self.ordinary:
+            best = None
         self[word] = result = best and (best[1], best[0])
         return result

@@ -9,6 +9,9 @@ personal data, and dates, digits inside hexadecimal tokens and the like are
 examples of harmless text. Any other proposal is added where it scores above
 nearly all harmless ones and no lower than nearly all strict matches, measured
 on documents that the trees have not learnt from.
+
+Credentials and bank account numbers have forms or check digits of their own,
+which tell them without the trees.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclens.llm.texts import bound
+from civiclens.llm.texts import bound, running_sums
 from civiclens.session import cut_lineage
 from civiclens.sources.tables import read_table
 
@@ -33,8 +36,19 @@ PATTERNS = {
     "card": ("", r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])"),
     "phone": ("+", r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: Further kinds, told by form: values assigned to a name such as password, keys of well-known services, private keys, and bank
+#: accounts (IBAN) by their check digits. Each comes with a cheap test that every text with a match passes.
+FORMS = {
+    "secret": (r"(?i)(?:passw|pwd|secret|token|key)[^=:]{0,8}[=:]|AKIA|ASIA|gh[pousr]_|xox[abprs]-|sk-|eyJ|PRIVATE KEY",
+               r"(?i:(?<![\p{L}\p{N}])(?:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?)[^\s\"',;<>]{8,}+"
+               r"|(?<![\p{L}\p{N}])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}+|sk-[A-Za-z0-9_-]{20,}+"
+               r"|eyJ[\w-]{10,}+\.[\w-]{10,}+\.[\w-]{10,}+)(?![\p{L}\p{N}])|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    "iban": (r"[A-Z]{2}[0-9]{2}\x20?[0-9A-Z]{4}", r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?:\x20?[0-9A-Z]{4}){2,7}(?:\x20?[0-9A-Z]{1,3})?(?![\p{L}\p{N}])"),
+}
 #: Kind of the spans that the trees add.
 OTHER = "other"
+#: Numbers written like a card's, which are none if the check digit is wrong.
+CARD_LIKE = r"^[0-9](?:[\x20-]?[0-9]){11,18}$"
 PROPOSALS = {"number": ("", r"\(?[0-9](?:[\x20().\x2D/]{0,2}[0-9]){6,}+"), "address": ("@", r"[^\s@<>]{1,64}+@[^\s@<>]++")}
 #: A cheap test that every text with a card number or a proposed number passes.
 TWO_DIGITS = r"[0-9][\x20().\x2D/]{0,2}[0-9]"
@@ -50,19 +64,19 @@ HEX_BEFORE, HEX_AFTER = r"(?:^|[^\p{L}\p{N}_-])[0-9A-Fa-f-]*[A-Fa-f][0-9A-Fa-f-]
 TRAINING_PROPOSALS, FALSE_ALARMS, MISSES = 20_000, 0.001, 0.01
 
 
-def find_spans(text: Column, pattern: str, needs: str = "") -> Column:
-    """(start, end, value) of every match, in code points, end exclusive."""
+def find_spans(text: Column, pattern: str, needs: str = "", test: str = TWO_DIGITS) -> Column:
+    """(start, end, value, before, after) of every match, places in code points,
+    end exclusive; before and after hold up to ``CONTEXT`` characters between it
+    and its neighbours. A text without ``needs``, or where that is empty one that
+    fails ``test``, gives null."""
     def placed(parts: Column) -> Column:
-        def add(done: Column, i: Column) -> Column:
-            value = F.get(parts["found"], i)
-            start = done["upto"] + F.length(F.get(parts["between"], i))
-            span = F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
-            return F.struct((start + F.length(value)).alias("upto"), F.concat(done["spans"], F.array(span)).alias("spans"))
-        none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-        places = F.when(F.size(parts["found"]) > 0, F.sequence(F.lit(0), F.size(parts["found"]) - 1)).otherwise(F.array().cast("array<int>"))
-        return F.aggregate(places, F.struct(F.lit(0).alias("upto"), none.alias("spans")), add, lambda done: done["spans"])
+        sizes = F.transform(parts["found"], lambda value, i: F.length(F.get(parts["between"], i)) + F.length(value))
+        return bound(F.struct(running_sums(sizes).alias("ends"), parts.alias("parts")), lambda x: F.transform(x["parts"]["found"], lambda value, i: F.struct(
+            (F.get(x["ends"], i) - F.length(value)).alias("start"), F.get(x["ends"], i).alias("end"), value.alias("value"),
+            F.right(F.get(x["parts"]["between"], i), F.lit(CONTEXT)).alias("before"),
+            F.left(F.get(x["parts"]["between"], i + 1), F.lit(CONTEXT)).alias("after"))))
     found = bound(F.struct(F.regexp_extract_all(text, F.lit(pattern), 0).alias("found"), F.split(text, pattern, -1).alias("between")), placed)
-    return F.when(F.contains(text, F.lit(needs)), found) if needs else F.when(text.rlike(TWO_DIGITS), found)
+    return F.when(F.contains(text, F.lit(needs)) if needs else text.rlike(test), found)
 
 
 def _digits(value: Column) -> Column:
@@ -78,7 +92,18 @@ def passes_luhn(digits: Column) -> Column:
     return F.aggregate(each, F.lit(0), lambda total, n: total + n) % 10 == 0
 
 
+def passes_iban(value: Column) -> Column:
+    """Whether the check digits of a bank account number are right."""
+    plain = F.replace(value, F.lit(" "))
+    moved = F.concat(F.substring(plain, 5, 40), F.left(plain, F.lit(4)))
+    letters = F.filter(F.split(moved, ""), lambda c: c != "")
+    number = lambda c: F.when(c.rlike("[0-9]"), c.cast("int")).otherwise(F.ascii(c) - 55)
+    return F.aggregate(letters, F.lit(0), lambda rest, c: (rest * F.when(c.rlike("[0-9]"), 10).otherwise(100) + number(c)) % 97) == 1
+
+
 def _valid(kind: str, value: Column) -> Column:
+    if kind == "iban":
+        return passes_iban(value)
     if kind == "ip":
         plain = lambda part: F.regexp_replace(part, "^0+(?=[0-9])", "")
         return F.forall(F.split(value, r"\."), lambda p: (F.length(plain(p)) <= 3) & (F.left(plain(p), F.lit(3)).cast("int") <= 255))
@@ -107,23 +132,29 @@ def _harmless(p: Column) -> Column:
     return p["value"].rlike(HARMLESS) | in_hex
 
 
+SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
+
+
 def _strict(text: Column, order: int, kind: str) -> Column:
     """The valid matches of one kind."""
-    needs, pattern = PATTERNS[kind]
-    valid = F.filter(find_spans(text, pattern, needs), lambda s: _valid(kind, s["value"]))
+    found = find_spans(text, PATTERNS[kind][1], PATTERNS[kind][0]) if kind in PATTERNS else find_spans(text, FORMS[kind][1], test=FORMS[kind][0])
+    valid = F.filter(found, lambda s: _valid(kind, s["value"]))
     spans = F.transform(valid, lambda s: F.struct(s["start"].alias("start"), F.lit(order).alias("order"), s["end"].alias("end"), F.lit(kind).alias("kind")))
-    return F.coalesce(spans, F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>"))
+    return F.coalesce(spans, F.array().cast(SPANS))
+
+
+def _is_known(p: Column) -> Column:
+    """Whether a proposal holds a strict match. Proposals take in all that surrounds a number, but for a plus sign before it."""
+    value = F.concat(F.when(p["before"].endswith("+"), "+").otherwise(""), p["value"])
+    holds = lambda kind: F.exists(F.regexp_extract_all(value, F.lit(PATTERNS[kind][1]), 0), lambda v: _valid(kind, v))
+    return reduce(Column.__or__, map(holds, PATTERNS))
 
 
-def _proposed(text: Column, base: Column) -> Column:
-    """Every proposal with the text around it and whether it overlaps a strict match."""
-    found = F.concat(*[F.coalesce(find_spans(text, pattern, needs), F.array().cast("array<struct<start:int,end:int,value:string>>"))
-                       for needs, pattern in PROPOSALS.values()])
-    return F.transform(found, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
-        F.substring(text, F.greatest(F.lit(1), s["start"] + 1 - CONTEXT), F.least(s["start"], F.lit(CONTEXT))).alias("before"),
-        F.substring(text, s["end"] + 1, F.lit(CONTEXT)).alias("after"),
-        F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])).alias("known")))
+def _proposed(text: Column) -> Column:
+    """Every proposal with the text around it and whether it holds a strict match."""
+    found = F.concat(*[F.coalesce(find_spans(text, pattern, needs), F.array().cast(
+        "array<struct<start:int,end:int,value:string,before:string,after:string>>")) for needs, pattern in PROPOSALS.values()])
+    return F.transform(found, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "end", "value", "before", "after")], _is_known(s).alias("known")))
 
 
 def accept_proposals(proposals: DataFrame) -> DataFrame:
@@ -131,7 +162,8 @@ def accept_proposals(proposals: DataFrame) -> DataFrame:
     names = list(_features(F.col("p")))
     rows = proposals.select("doc_id", "p.start", "p.end", F.when(F.col("p.known"), 1.0).when(_harmless(F.col("p")), 0.0).alias("label"),
                             *[x.cast("double").alias(name) for name, x in _features(F.col("p")).items()])
-    rows = cut_lineage(rows, "proposals")
+    fails = F.col("p.value").rlike(CARD_LIKE) & ~F.col("p.known")
+    rows = cut_lineage(rows.where(~fails), "proposals")
     learnt = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
     some = lambda label: rows.where(learnt & (F.col("label") == label)).orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(TRAINING_PROPOSALS // 2)
     sample = cut_lineage(some(0).unionByName(some(1)), "proposal_sample")
@@ -151,20 +183,20 @@ def scan_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, base, spans) for every document, as arrays of start, order, end and kind.
 
     ``base`` has the strict matches, for each kind from left to right without
-    overlap; ``spans`` has these and the proposals that the trees accept, of
-    kind ``OTHER``. Both are sorted by start, then by kind as listed. Null and
-    empty texts have none. Where the corpus lacks examples of either sort,
-    nothing is added. ``doc_id`` identifies a document.
+    overlap; ``spans`` has these, the matches of ``FORMS`` and the proposals that
+    the trees accept, of kind ``OTHER``. Both are sorted by start, then by kind as
+    listed. Null and empty texts have none. Where the corpus lacks examples of
+    either sort, the trees add nothing. ``doc_id`` identifies a document.
     """
     text = F.coalesce("text", F.lit(""))
-    strict = F.array_sort(F.concat(*[_strict(text, order, kind) for order, kind in enumerate(PATTERNS)]))
-    found = cut_lineage(docs.select("doc_id", bound(strict, lambda base: F.struct(base.alias("base"), _proposed(text, base).alias("proposed"))).alias("x"))
-                        .select("doc_id", "x.*"), "personal_data")
+    strict, forms = (F.array_sort(F.concat(*[_strict(text, order, kind) for order, kind in enumerate([*PATTERNS, *FORMS]) if kind in kinds]))
+                     for kinds in (PATTERNS, FORMS))
+    found = cut_lineage(docs.select("doc_id", strict.alias("base"), forms.alias("forms"), _proposed(text).alias("proposed")), "personal_data")
     added = accept_proposals(found.select("doc_id", F.explode_outer("proposed").alias("p")).where("p is not null"))
     added = added.groupBy("doc_id").agg(F.collect_list(F.struct(  # at most the proposals of one document
-        "start", F.lit(len(PATTERNS)).alias("order"), "end", F.lit(OTHER).alias("kind"))).alias("added"))
+        "start", F.lit(len(PATTERNS) + len(FORMS)).alias("order"), "end", F.lit(OTHER).alias("kind"))).alias("added"))
     return found.join(added, "doc_id", "left").select(
-        "doc_id", "base", F.array_sort(F.concat("base", F.coalesce("added", F.array().cast(found.schema["base"].dataType)))).alias("spans"))
+        "doc_id", "base", F.array_sort(F.concat("base", "forms", F.coalesce("added", F.array().cast(SPANS)))).alias("spans"))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,9 @@ from civiclens.sources.tables import read_table
 
 #: Common insults; labelled documents add what else a corpus uses.
 TERMS = ["clown", "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
+#: Words that differ from one of these terms by few letters. Labelled documents add those of other terms.
+ORDINARY = """blown boron brash closer crash crown discussing disguising flown idiom laser loner looser loses lover lower mirthless poser
+thrash""".split()
 REPORTING = frozenset("called calling insult quote quoted said says term word wrote".split())
 ADDRESS = frozenset("you your yours you're du dich dein tu toi ton vous usted tú te".split())
 #: Labelled documents that the lexicon and the model are fitted on, at most.
@@ -33,6 +36,8 @@ TRAINING_DOCS = 20_000
 #: A learnt term occurs in so many different toxic documents, and in hardly any clean one.
 MIN_TOXIC, MIN_PRECISION = 5, 0.95
 MAX_LEARNT = 5_000
+#: A word that occurs in so many different clean documents, and mostly in clean ones, is no misspelling.
+MIN_CLEAN = 5
 _PREFIXES = range(4, 9)
 _CONTEXT = 6
 _TOKEN = re.compile(r"""[^\W_]+|["“”„«»]""")
@@ -58,8 +63,9 @@ def features(text: str | None, matcher: TermMatcher) -> list[float]:
     return [1.0, *np.log1p([said, quoted, misspelled, aimed]).tolist()]
 
 
-def learn_terms(sample: DataFrame) -> list[str]:
-    """Words and beginnings of words (with ``*``) that mark toxic documents.
+def count_terms(sample: DataFrame) -> DataFrame:
+    """(term, toxic, n): in how many documents each word and beginning of a
+    word (with ``*``) occurs, and in how many toxic ones.
 
     Near copies of one document would make all its words look toxic, so
     documents count once for each smallest shingle hash, which copies share.
@@ -77,9 +83,14 @@ def learn_terms(sample: DataFrame) -> list[str]:
                 out["toxic"] += [int(toxic)] * len(found)
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema([("term", pa.string()), ("sketch", pa.int64()), ("toxic", pa.int64())]))
 
-    counts = (sample.select("text", "toxic").mapInArrow(terms, "term string, sketch long, toxic long")
-              .groupBy("term", "sketch").agg(F.max("toxic").alias("toxic"))
-              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")))
+    return (sample.select("text", "toxic").mapInArrow(terms, "term string, sketch long, toxic long")
+            .groupBy("term", "sketch").agg(F.max("toxic").alias("toxic"))
+            .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
+            .where(f"toxic >= {MIN_TOXIC} or n - toxic >= {MIN_CLEAN}"))
+
+
+def learn_terms(counts: DataFrame) -> list[str]:
+    """Words and beginnings of words (with ``*``) that mark toxic documents."""
     rows = (counts.where((F.col("toxic") >= MIN_TOXIC) & (F.col("toxic") >= MIN_PRECISION * F.col("n")))
             .orderBy(F.desc("toxic"), "term").limit(MAX_LEARNT).collect())
     found = {r.term: r.toxic for r in rows}
@@ -94,6 +105,17 @@ def learn_terms(sample: DataFrame) -> list[str]:
     return sorted(t for t in useful if not begins(t) & useful)
 
 
+def learn_ordinary(counts: DataFrame, terms: list[str]) -> list[str]:
+    """Words of clean documents that would pass for misspelled terms."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = TermMatcher(terms)
+        for batch in batches:
+            yield batch.filter(pa.array([bool((matcher[w] or ("", 0))[1]) for w in batch.column(0).to_pylist()], pa.bool_()))
+
+    clean = counts.where((F.col("n") - F.col("toxic") >= MIN_CLEAN) & (F.col("n") > 2 * F.col("toxic")) & ~F.col("term").endswith("*"))
+    return [r.term for r in clean.select("term").mapInArrow(near, "term string").collect()]  # words of the training documents at most
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01, steps: int = 30) -> list[float]:
     """Weights of a logistic model, by Newton's method."""
     w = np.zeros(x.shape[1])
@@ -103,33 +125,36 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01, steps: int =
     return w.tolist()
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> tuple[list[str], list[float]]:
-    """The lexicon and the model's weights, from at most ``training_docs``
+def fit_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> tuple[list[str], list[float], list[str]]:
+    """The lexicon, the model's weights and ordinary words, from at most ``training_docs``
     labelled documents. Unlabelled ones are ignored; without examples of both
     kinds the shipped terms and weights hold."""
     chosen = (labels.where("toxic is not null").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs))
     sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity_sample")
-    terms = sorted({*TERMS, *learn_terms(sample)})
+    counts = cut_lineage(count_terms(sample), "term_counts")
+    terms = sorted({*TERMS, *learn_terms(counts)})
+    ordinary = sorted({*ORDINARY, *learn_ordinary(counts, terms)})
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = TermMatcher(terms)
+        matcher = TermMatcher(terms, ordinary)
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"x": [features(t, matcher) for t in batch.column("text").to_pylist()],
                                               "y": [float(y) for y in batch.column("toxic").to_pylist()]})
 
     rows = sample.select("text", "toxic").mapInArrow(measure, "x array<double>, y double").collect()
     y = np.array([r.y for r in rows])
-    return terms, fit_logistic(np.array([r.x for r in rows]), y) if len(set(y)) == 2 else DEFAULT_MODEL
+    return terms, fit_logistic(np.array([r.x for r in rows]), y) if len(set(y)) == 2 else DEFAULT_MODEL, ordinary
 
 
-def score_toxicity(docs: DataFrame, terms: list[str] = TERMS, model: list[float] = DEFAULT_MODEL) -> DataFrame:
+def score_toxicity(docs: DataFrame, terms: list[str] = TERMS, model: list[float] = DEFAULT_MODEL,
+                   ordinary: list[str] = ORDINARY) -> DataFrame:
     """``docs`` with score, from 0 to 1. Null and empty texts hold no term and
     get the score of clean ones. A column named score is replaced."""
     docs = docs.drop("score")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = TermMatcher(terms)
+        matcher = TermMatcher(terms, ordinary)
         for batch in batches:
             x = np.array([features(t.as_py(), matcher) for t in batch.column("text")]).reshape(-1, len(model))
             scores = 1 / (1 + np.exp(-np.clip(x @ np.array(model), -30, 30)))

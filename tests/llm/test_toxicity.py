@@ -39,6 +39,17 @@ def test_context_tells_quoted_from_said():
     assert features(None, matcher) == features("", matcher) == [1.0, 0, 0, 0, 0]
 
 
+def test_real_words_are_no_misspellings(spark):
+    # Harmless sentences and insults made up for this test.
+    texts = ["the lower crown of the tree", "a laser, closer to the crash", "they were discussing the idiom", "boron was blown and flown away", "you are an idi0t and a l0ser, you clovn"]
+    got = [r.score for r in score_toxicity(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")).orderBy("doc_id").collect()]
+    assert max(got[:4]) < 0.1 and got[4] > got[0]
+    rows = [(i, " ".join([f"word{i}"] * 5 + (["zorgel"] if i % 3 == 0 else ["zorger"])), int(i % 3 == 0)) for i in range(90)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id int, text string")
+    terms, _, ordinary = fit_toxicity(docs, spark.createDataFrame([(i, x) for i, _, x in rows], "doc_id int, toxic int"))
+    assert "zorgel" in " ".join(terms) and "zorger" in ordinary
+
+
 def test_learns_the_words_of_a_corpus(spark):
     rng = random.Random(1)
     plain = lambda: ["".join(rng.choices("abcdefgh", k=4)) for _ in range(60)]
@@ -49,9 +60,9 @@ def test_learns_the_words_of_a_corpus(spark):
     rows += [(1000, None, None, 5), (1001, "", 0, 5)]
     docs = spark.createDataFrame([(i, t, s) for i, t, _, s in rows], "doc_id int, text string, score int")
     labels = spark.createDataFrame([(i, x) for i, _, x, _ in rows], "doc_id int, toxic int")
-    terms, model = fit_toxicity(docs, labels.where(~held_out("doc_id")))
+    terms, model, ordinary = fit_toxicity(docs, labels.where(~held_out("doc_id")))
     assert "zorg*" in terms
-    got = {r.doc_id: r.score for r in score_toxicity(docs, terms, model).collect()}
+    got = {r.doc_id: r.score for r in score_toxicity(docs, terms, model, ordinary).collect()}
     assert len(got) == len(rows) and all((got[i] >= 0.5) == bool(x) for i, _, x, _ in rows)
     kept = without_toxic(docs, labels)
     assert kept.columns == docs.columns and kept.count() == len(rows) - 150
