@@ -5,7 +5,7 @@ members of a bucket would take the square of its size. So members are compared
 with one hub of their bucket: the member that shares the most buckets with
 others, which the copies of a text resemble most. Where a bucket still holds
 several classes, one member of each is compared with members of other classes,
-in ``LOOKS`` looks at all buckets. The comparisons of a look are never more than
+in up to ``LOOKS`` looks at all buckets, while they find links. The comparisons of a look are never more than
 twice the members of all buckets.
 
 An item whose only partner is never drawn stays apart; that is rare, since the
@@ -91,9 +91,10 @@ def similar_classes(members: DataFrame, alike: Callable[[DataFrame], DataFrame],
         near = parts.withColumn("part", part).join(hubs, ["bucket", "part"]).select(F.col("hub").alias("a"), F.col("id").alias("b"))
         pairs = parts.select(F.col("main").alias("a"), F.col("id").alias("b")).unionByName(near).where("a <> b").distinct()
         found = cut_lineage(alike(cut_lineage(pairs, "pairs")), "similar_pairs")
-        if not found.isEmpty():
-            known = classes.select(F.col("id").alias("a"), F.col("class_id").alias("b"))
-            classes = cut_lineage(connected_components(known.unionByName(found)), "classes")
+        if found.isEmpty():
+            break
+        known = classes.select(F.col("id").alias("a"), F.col("class_id").alias("b"))
+        classes = cut_lineage(connected_components(known.unionByName(found)), "classes")
     return classes
 
 
