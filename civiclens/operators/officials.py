@@ -1,10 +1,8 @@
 """Officials from the chamber and senate rosters: validation, conformed
-rows, cross-source linking and name search."""
+rows and cross-source linking."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,35 +84,3 @@ def link_officials(records: DataFrame) -> DataFrame:
     # A record matched by name can have a smaller id than those it joins.
     smallest = linked.groupBy("_pid").agg(F.min_by("_rid", "_ord").alias("person_id"))
     return linked.join(smallest, "_pid").select(*KEY, "person_id", "matched_by")
-
-
-def _tokens(c: Column) -> Column:
-    return F.filter(F.split(name_key(c), r"\s+"), lambda t: t != "")
-
-
-def search_names(people: DataFrame, queries: DataFrame, keys: Sequence[str],
-                 names: Sequence[str]) -> DataFrame:
-    """Rows of ``people`` matching each query: every query token must be a
-    prefix of some word of the ``names`` columns, accents and case ignored.
-
-    The prefix test is an equi-join: each name word is expanded to its
-    prefixes, the query tokens are joined to them, and a query matches a
-    row when all its distinct tokens were found. No pair of rows is
-    compared that does not share a prefix. Every prefix of every word is
-    kept, so a word of any length matches; the expansion costs the summed
-    length of the name words.
-    """
-    words = None
-    for n in names:
-        w = people.select(*keys, F.explode(_tokens(F.col(n))).alias("_w"))
-        words = w if words is None else words.unionByName(w)
-    words = words.distinct()
-    prefixes = (words.select(*keys, F.explode(F.sequence(F.lit(1), F.length("_w")))
-                             .alias("_len"), "_w")
-                .select(*keys, F.expr("substring(_w, 1, _len)").alias("_tok")).distinct())
-    q = (queries.select("query").distinct().select("query", F.array_distinct(_tokens(F.col("query"))).alias("_qt"))
-         .filter(F.size("_qt") > 0))
-    qt = q.select("query", F.size("_qt").alias("_need"), F.explode("_qt").alias("_tok"))
-    hits = prefixes.join(qt, "_tok")
-    found = hits.groupBy("query", *keys).agg(F.count(F.lit(1)).alias("_got"), F.max("_need").alias("_need"))
-    return found.filter(F.col("_got") == F.col("_need")).select("query", *keys)

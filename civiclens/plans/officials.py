@@ -16,6 +16,8 @@ from civiclens.operators.merge import last_per_key, merge_nodes as merge_node_ro
 from civiclens.operators.quality import dedup_first, privacy_gate
 from civiclens.session import cut_lineage, new_run_dir
 from civiclens.settings import salt_of
+from civiclens.sources.name_index import search_name_index, write_name_index
+from civiclens.sources.paged_table import read_page, write_paged
 from civiclens.sources.snapshots import SnapshotStore
 from civiclens.sources.tables import SEQ, read_table
 
@@ -170,34 +172,55 @@ def link_officials(spark: SparkSession, tables_dir: str, salt: str | None = None
     return O.link_officials(cut_lineage(roster.unionByName(tse)))
 
 
+PROFILE_FACETS = ["uf", "partido_sigla", "cargo"]
+
+
+def store_profiles(spark: SparkSession, tables_dir: str, profiles_dir: str, scores_dir: str | None = None, salt: str | None = None) -> None:
+    """Store the profile of every official below ``profiles_dir`` in key order.
+
+    With ``scores_dir``, the folder in which the score job keeps its runs, an
+    official has the score of the latest run; otherwise, or if that run doesn't
+    know the person, ``sci_score`` is null."""
+    profiles = roster_officials(spark, tables_dir, salt).select("source", "id_externo", "nome", "cargo", "uf", "partido_sigla")
+    if scores_dir is None:
+        profiles = profiles.withColumn("sci_score", F.lit(None).cast("int"))
+    else:
+        scores = spark.read.parquet(f"{scores_dir}/scores")
+        latest = scores.filter(F.col("as_of") == scores.select(F.max("as_of")).scalar()).select("person_id", F.col("score").alias("sci_score"))
+        people = link_officials(spark, tables_dir, salt).select("source", "id_externo", "person_id").join(latest, "person_id")
+        profiles = profiles.join(people.drop("person_id"), O.KEY, "left")
+    write_paged(profiles, O.KEY, PROFILE_FACETS, profiles_dir)
+
+
 def official_profiles(spark: SparkSession, tables_dir: str, uf: str | None = None,
                       partido_sigla: str | None = None, cargo: str | None = None,
-                      after: tuple[str, str] | None = None, n: int = 20) -> DataFrame:
+                      after: tuple[str, str] | None = None, n: int = 20, profiles_dir: str | None = None) -> DataFrame:
     """A page of official profiles matching the filters, after the cursor,
-    in (source, id_externo) order, with the total count of matches. Scores
-    are not computed here, so ``sci_score`` is null."""
-    p = roster_officials(spark, tables_dir)
-    for col, val in (("uf", uf), ("partido_sigla", partido_sigla), ("cargo", cargo)):
-        if val is not None:
-            p = p.filter(F.col(col) == val)
-    total = p.select(F.count(F.lit(1))).scalar()
-    page = p
-    if after is not None:
-        page = page.filter(F.struct("source", "id_externo") > F.struct(F.lit(after[0]), F.lit(after[1])))
-    page = page.orderBy("source", "id_externo").limit(n)
-    return page.select(
-        "source", "id_externo", "nome", "cargo", "uf", "partido_sigla",
-        F.lit(None).cast("int").alias("sci_score"), total.cast("bigint").alias("total"))
+    in (source, id_externo) order, with the total count of matches. It is read
+    from the profiles stored in ``profiles_dir``; without that folder they
+    are stored first, without scores."""
+    if profiles_dir is None:
+        profiles_dir = new_run_dir(spark, "profiles")
+        store_profiles(spark, tables_dir, profiles_dir)
+    page = read_page(spark, profiles_dir, O.KEY, {"uf": uf, "partido_sigla": partido_sigla, "cargo": cargo}, after, n)
+    return page.select("source", "id_externo", "nome", "cargo", "uf", "partido_sigla", "sci_score", "total")
 
 
 DEFAULT_SEARCHES = ["maria", "jose da", "sergio", "ana", "ines brandao", ""]
 
 
-def search_officials(spark: SparkSession, tables_dir: str, queries: list[str] | None = None) -> DataFrame:
-    people = roster_officials(spark, tables_dir).select("source", "id_externo", "nome", "nome_civil")
-    q = spark.createDataFrame([(x,) for x in (queries if queries is not None else DEFAULT_SEARCHES)],
-                              "query string")
-    return O.search_names(people, q, ["source", "id_externo"], ["nome", "nome_civil"])
+def store_official_names(spark: SparkSession, tables_dir: str, index_dir: str) -> None:
+    """Index the names of all officials below ``index_dir`` for ``search_officials``."""
+    write_name_index(roster_officials(spark, tables_dir), O.KEY, ["nome", "nome_civil"], index_dir)
+
+
+def search_officials(spark: SparkSession, tables_dir: str, queries: list[str] | None = None, index_dir: str | None = None) -> DataFrame:
+    """Officials with names in which every word of a query begins a word. The
+    index in ``index_dir`` answers; without that folder it is written first."""
+    if index_dir is None:
+        index_dir = new_run_dir(spark, "official_names")
+        store_official_names(spark, tables_dir, index_dir)
+    return search_name_index(spark, index_dir, queries if queries is not None else DEFAULT_SEARCHES, O.KEY)
 
 
 def official_roster_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from civiclens.functions.text import name_key
 from civiclens.operators.gazettes import appointments
-from civiclens.operators.officials import search_names
 from civiclens.operators.payloads import flatten_contracts
 from civiclens.operators.ranking import number_rows
 from civiclens.operators.registry import ingest_companies
@@ -15,6 +14,7 @@ from civiclens.operators.transparency import flag_sanctioned
 from civiclens.plans.routing import route_run
 from civiclens.plans.votes import merge_edges
 from civiclens.sources.dumps import read_headered_csv
+from civiclens.sources.name_index import search_name_index, write_name_index
 
 
 def test_numbering_without_exchange_reuse(spark):
@@ -63,10 +63,10 @@ def test_unreadable_fields_are_errors(spark, tmp_path):
     assert "campo ilegivel: t.id" in [r.reason for r in spark.read.parquet(str(tmp_path / "out/_erros")).collect()]
 
 
-def test_same_query_twice(spark):
+def test_same_query_twice(spark, tmp_path):
     people = spark.createDataFrame([(1, "Ana Lima")], "id int, nome string")
-    queries = spark.createDataFrame([("ana",), ("ana",)], "query string")
-    assert [tuple(r) for r in search_names(people, queries, ["id"], ["nome"]).collect()] == [("ana", 1)]
+    write_name_index(people, ["id"], ["nome"], str(tmp_path))
+    assert [tuple(r) for r in search_name_index(spark, str(tmp_path), ["ana", "ana"], ["id"]).collect()] == [("ana", 1)]
 
 
 def test_zero_capital(spark):

@@ -131,18 +131,6 @@ def test_hiring_edges_from_agency_text(spark):
     assert [r.pessoa_cpf_hash for r in unresolved.collect()] == ["h3"]
 
 
-def test_name_search_prefixes_without_accents(spark):
-    from civiclens.operators.officials import search_names
-    long_word = "Pedro" + "a" * 70
-    # made-up people for the test
-    people = spark.createDataFrame([("1", "Maria da Silva", None), ("2", "Mário Silveira", "José Mário"),
-                                    ("3", long_word, None)], "id string, nome string, nome_civil string")
-    queries = spark.createDataFrame([("maria",), ("SILV",), ("mario jose",), ("da x",), (long_word[:72],), ("",)],
-                                    "query string")
-    got = {(r.query, r.id) for r in search_names(people, queries, ["id"], ["nome", "nome_civil"]).collect()}
-    assert got == {("SILV", "1"), ("SILV", "2"), (long_word[:72], "3"), ("maria", "1"), ("mario jose", "2")}
-
-
 def test_profile_pages_follow_the_cursor(spark):
     from civiclens.plans.officials import official_profiles
 
