@@ -1,10 +1,11 @@
 """Declared raw record types and their validation.
 
 A record contract lists fields with a kind (text, integer, money, date,
-timestamp, URL or enumeration) and whether the field is required. A
+timestamp, URL, enumeration or list) and whether the field is required. A
 required field must be present (an empty string counts as present); any
 present value must read as its kind, so a bad optional value fails the
-record too; fields the record has beyond the contract are ignored. Text
+record too; fields the record has beyond the contract are ignored. A list
+may declare the fields of its items, and one bad item fails the record. Text
 values are read with explicit formats through the ``try_`` functions, so
 "present but unreadable" and "absent" stay apart.
 """
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from civiclens.functions.numbers import parse_number
 from civiclens.functions.text import strip_ws
@@ -26,12 +27,34 @@ from civiclens.operators.quality import HTTP_URL, reasons
 @dataclass(frozen=True)
 class Field:
     name: str
-    kind: str = "text"          # text, int, money, date, timestamp, url, enum
+    kind: str = "text"          # text, int, money, date, timestamp, url, enum, list
     required: bool = False
     values: tuple[str, ...] = ()
+    items: tuple[Field, ...] = ()   # of a list of records; without them the items are texts, none of them null
 
 
-def _readable(c: Column, f: Field, is_text: bool) -> Column:
+def _bad_item(item: Column, item_type: DataType, fields: Sequence[Field]) -> Column:
+    """Whether an item of a list lacks a required field or has an unreadable one."""
+    if not fields:
+        return item.isNull()
+    types = {f.name: f.dataType for f in item_type.fields} if isinstance(item_type, StructType) else {}
+    bad = item.isNull()
+    for f in fields:
+        if f.name not in types:
+            bad = bad | F.lit(f.required)
+            continue
+        value = item[f.name]
+        readable = F.coalesce(_readable(value, f, types[f.name]), F.lit(False))
+        bad = bad | F.when(value.isNull(), F.lit(f.required)).otherwise(~readable)
+    return bad
+
+
+def _readable(c: Column, f: Field, data_type: DataType) -> Column:
+    is_text = isinstance(data_type, StringType)
+    if f.kind == "list":
+        if not isinstance(data_type, ArrayType):
+            return F.lit(False)
+        return ~F.exists(c, lambda item: _bad_item(item, data_type.elementType, f.items))
     if f.kind == "enum":
         return strip_ws(c).isin(*f.values)
     if f.kind == "url":
@@ -61,8 +84,7 @@ def contract_checks(df: DataFrame, fields: Sequence[Field]) -> list[tuple[Column
         c = F.col(f.name)
         if f.required:
             checks.append((c.isNull(), f"missing:{f.name}"))
-        is_text = isinstance(types[f.name], StringType)
-        checks.append((c.isNotNull() & ~F.coalesce(_readable(c, f, is_text), F.lit(False)), f"bad:{f.name}"))
+        checks.append((c.isNotNull() & ~F.coalesce(_readable(c, f, types[f.name]), F.lit(False)), f"bad:{f.name}"))
     return checks
 
 
@@ -109,3 +131,10 @@ CONTRACTS: dict[str, list[Field]] = {
         Field("valor", "money", True), Field("data_assinatura", "date", True), Field("data_fim_vigencia", "date"),
         Field("cnpj_contratado"), Field("nome_contratado"), Field("modalidade_licitacao")],
 }
+
+# Lawsuits as the court crawl lands them, with their litigants.
+LAWSUITS = [
+    Field("numero_cnj", required=True), Field("classe", required=True), Field("assuntos", "list"), Field("tribunal", required=True),
+    Field("vara"), Field("data_ajuizamento", "date"), Field("situacao"), Field("valor_causa", "money"),
+    Field("partes", "list", items=(Field("nome", required=True), Field("cpf_cnpj"),
+                                   Field("tipo", "enum", True, ("Autor", "Reu", "Terceiro"))))]
