@@ -93,11 +93,21 @@ def similar_classes(members: DataFrame, alike: Callable[[DataFrame], DataFrame],
         found = cut_lineage(alike(cut_lineage(pairs, "pairs")), "similar_pairs")
         if found.isEmpty():
             break
-        known = classes.select(F.col("id").alias("a"), F.col("class_id").alias("b"))
-        classes = cut_lineage(connected_components(known.unionByName(found)), "classes")
+        classes = _joined_classes(classes, found)
     return classes
 
 
+def _joined_classes(classes: DataFrame, found: DataFrame) -> DataFrame:
+    """``classes`` (id, class_id) after the links ``found`` (a, b) tie some of
+    them together or to new items. Only the linked classes are grouped anew."""
+    ends = [classes.select(F.col("id").alias(end), F.col("class_id").alias(f"class_{end}")) for end in "ab"]
+    ties = found.join(ends[0], "a", "left").join(ends[1], "b", "left").select(F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b"))
+    tied = cut_lineage(connected_components(cut_lineage(ties.distinct(), "class_ties")), "tied_classes")
+    renamed = small_side(tied.select(F.col("id").alias("class_id"), F.col("class_id").alias("new_id")))
+    kept = classes.join(renamed, "class_id", "left").select("id", F.coalesce("new_id", "class_id").alias("class_id"))
+    return cut_lineage(kept.unionByName(tied.join(classes, "id", "left_anti")), "classes")
+
+
 def _every_link(members: DataFrame, alike: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``similar_classes`` without any link lost. Where few members stand apart
     from a bucket's largest class, they are compared with all others, and
