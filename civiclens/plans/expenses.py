@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 from civiclens.functions.numbers import parse_number
 from civiclens.functions.privacy import hash_id
+from civiclens.functions.text import strip_ws
 from civiclens.operators import anomalies as A
 from civiclens.operators.findings import expense_findings
 from civiclens.operators.quality import dedup_first as dedup
+from civiclens.operators.quality import reasons
 from civiclens.operators.ranking import top_k
 from civiclens.plans.elections import ingest_campaign_expenses
 from civiclens.plans.officials import link_officials
+from civiclens.plans.quality import expense_contract_checks
 from civiclens.session import cut_lineage, new_run_dir
 from civiclens.settings import salt_of
+from civiclens.sources.snapshots import SnapshotStore
 from civiclens.sources.tables import read_table, store_partitioned
 
 GROUP = ["source", "legislator_id"]
@@ -125,3 +129,33 @@ def shared_suppliers(spark: SparkSession, tables_dir: str, salt: str | None = No
     office = side(kept, F.col("source"), F.col("legislator_id"), "cnpj_cpf_fornecedor", parse_number("valor_liquido", "auto"), "gabinete")
     campaign = side(ingest_campaign_expenses(spark, tables_dir), F.lit("tse"), F.col("sq_candidato"), "cnpj_cpf_fornecedor", F.col("valor"), "campanha")
     return office.join(campaign, ["person_id", "fornecedor_hash"])
+
+
+def expense_refresh(spark: SparkSession, tables_dir: str, store_root: str | None = None, salt: str | None = None) -> DataFrame:
+    """Whole expense job of both houses: drop repeats, reject rows that break
+    the expense record type, hash supplier ids and publish the rest as the next
+    version below ``store_root``.
+
+    A senate amount may be missing or unreadable and counts as 0, since that
+    source leaves it out for nil expenses. Repeats, rejected rows (without
+    supplier ids) and counts per house are stored beside, under the same version.
+    """
+    root = store_root or new_run_dir(spark, "expense_refresh")
+    store = SnapshotStore(spark, f"{root}/despesas")
+    version = f"v={(store.versions() or [0])[-1] + 1:06d}"
+    kept, repeats = expenses_kept(spark, tables_dir)
+    senate = F.col("source") == "senado"
+    checked = cut_lineage(kept.withColumn("reason", reasons(*expense_contract_checks(kept, amount_needed=~senate))), "checked_expenses")
+    hashed = hash_id("cnpj_cpf_fornecedor", salt_of(spark, salt), "cpf_or_cnpj")
+    repeats.withColumn("fornecedor_hash", hashed).drop("cnpj_cpf_fornecedor").write.mode("overwrite").parquet(f"{root}/repetidas/{version}")
+    (checked.filter("reason is not null").select("source", "legislator_id", "run_date", "ano", "mes", "tipo_despesa", "reason")
+     .write.mode("overwrite").parquet(f"{root}/quarantine/{version}"))
+    (checked.groupBy("source").agg(F.count_if(F.col("reason").isNull()).alias("validas"), F.sum("dup_count").alias("repetidas"),
+                                   F.count_if(F.col("reason").isNotNull()).alias("rejeitadas"))
+     .write.mode("overwrite").parquet(f"{root}/contagens/{version}"))
+    delivered = lambda c: F.when(strip_ws(c) != "", F.col(c))
+    amount = parse_number("valor_liquido", "auto")
+    return store.publish(checked.filter("reason is null").select(
+        "source", F.col("legislator_id").cast("string").alias("id_externo"), "run_date", "ano", "mes", delivered("tipo_despesa").alias("tipo_despesa"),
+        F.when(senate, F.coalesce(amount, F.lit(0))).otherwise(amount).cast("decimal(18,2)").alias("valor"),
+        delivered("nome_fornecedor").alias("fornecedor_nome"), hashed.alias("fornecedor_hash"), delivered("numero_documento").alias("numero_documento")))

@@ -3,7 +3,7 @@ dry-run counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclens.functions.dates import parse_iso_date
@@ -22,12 +22,14 @@ def uf_too_long(c="sigla_uf"):
     return F.coalesce(F.length(strip_ws(c)) > 2, F.lit(False))
 
 
-def expense_contract_checks(e: DataFrame) -> list:
+def expense_contract_checks(e: DataFrame, amount_needed: Column | None = None) -> list:
+    """Failed rules of the expense record type; rows outside ``amount_needed`` may lack a readable amount."""
     required = None
     for c in ("legislator_id", "ano", "mes", "tipo_despesa"):
         b = F.col(c).isNull()
         required = b if required is None else required | b
-    required = required | parse_number("valor_liquido", "auto").isNull()
+    no_amount = parse_number("valor_liquido", "auto").isNull()
+    required = required | (no_amount if amount_needed is None else no_amount & amount_needed)
     mes_bad = F.coalesce(~F.col("mes").between(1, 12), F.lit(False))
     url_bad = F.col("url_documento").isNotNull() & ~F.col("url_documento").rlike(Q.HTTP_URL)
     return [(required, "required"), (mes_bad, "mes"), (url_bad, "url")]
