@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["legislators", "relatives", "expenses", "votes", "candidates", "assets", "donations",
-          "contracts", "registry_companies", "registry_partners", "api_pages"]
+          "contracts", "registry_companies", "registry_partners", "api_pages", "portal_pages"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
