@@ -1,7 +1,7 @@
 """Company groups over chains, circles and a partner with many companies."""
 
 from civiclens.functions.privacy import digits_only
-from civiclens.plans.ownership import company_groups, group_companies, holdings
+from civiclens.plans.ownership import company_groups, group_companies, holdings, reached_companies
 from civiclens.plans.registry import ingest_partners
 
 from .conftest import sf_dir
@@ -47,3 +47,13 @@ def test_groups_of_the_registry(spark):
             pairs.append((persons.setdefault(r.id, r.cnpj_basico), r.cnpj_basico))
     expected = united(pairs, {r.cnpj_basico for r in rows} | {a for a, _ in owned})
     assert {r.cnpj_basico: r.grupo for r in company_groups(spark, sf_dir()).collect()} == expected
+
+
+def test_chains_and_circles_of_holdings(spark):
+    held = [("p", False, "c0")] + [(f"c{i}", True, f"c{i + 1}") for i in range(12)] + [("c12", True, "c3"), ("c0", True, "c5"), ("q", False, "c12"), (None, None, "c7")]
+    starts = spark.createDataFrame([("a", "p"), ("b", "q"), ("c", "nobody")], "who string, owner string")
+    held = spark.createDataFrame(held * 2, "owner string, is_company boolean, company string")
+    got = {(r.who, r.company): r.steps for r in reached_companies(starts, held).collect()}
+    from_a = {0: 1, 1: 2, 2: 3, 3: 4, 4: 5} | {i: i - 3 for i in range(5, 13)}
+    from_b = {12: 1} | {i: i - 1 for i in range(3, 12)}
+    assert got == {("a", f"c{i}"): n for i, n in from_a.items()} | {("b", f"c{i}"): n for i, n in from_b.items()}
