@@ -37,6 +37,13 @@ def conform_roster(rows: DataFrame, source: str, salt: str) -> DataFrame:
         "mandato_inicio", "mandato_fim", "run_date", SEQ)
 
 
+def persons_by_hash(records: DataFrame) -> DataFrame:
+    """(cpf_hash, person_id) of the people whose official records (source,
+    id_externo, cpf_hash) carry a hash: the smallest 'source:id_externo' of each."""
+    return (records.filter(F.col("cpf_hash").isNotNull()).groupBy("cpf_hash")
+            .agg(F.min_by(F.concat_ws(":", "source", "id_externo"), F.struct("source", "id_externo")).alias("person_id")))
+
+
 def link_officials(records: DataFrame) -> DataFrame:
     """One person id across sources.
 
@@ -57,8 +64,7 @@ def link_officials(records: DataFrame) -> DataFrame:
                        name_key(F.coalesce(F.col("nome_civil"), F.col("nome"))).alias("_name"),
                        F.concat_ws(":", "source", "id_externo").alias("_rid"),
                        F.struct("source", "id_externo").alias("_ord"))
-    by_hash = (r.filter(F.col("cpf_hash").isNotNull()).groupBy("cpf_hash")
-               .agg(F.min_by("_rid", "_ord").alias("_hash_pid")))
+    by_hash = persons_by_hash(records).withColumnRenamed("person_id", "_hash_pid")
     r = r.join(by_hash, "cpf_hash", "left")
     r = r.withColumn("_pid", F.coalesce(F.col("_hash_pid"), F.col("_rid")))
     rec = F.struct("_rid", "_pid", "cpf_hash")
