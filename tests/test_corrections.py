@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import time
 
 from pyspark.sql import functions as F
 
@@ -28,6 +29,21 @@ def test_numbering_without_exchange_reuse(spark):
         spark.conf.set("spark.sql.exchange.reuse", before)
 
 
+def test_plain_names_cost_less_than_names_in_other_scripts(spark):
+    """Only names with characters beyond ASCII are looked up in the long list of those that become several."""
+    def seconds(letters):
+        name = F.concat(F.translate(F.col("id").cast("string"), "0123456789", letters), F.lit(f" {letters} {letters}"))
+        names = spark.range(0, 40_000, 1, 2).select(name_key(name))
+        runs = []
+        for _ in range(3):
+            start = time.perf_counter()
+            names.write.format("noop").mode("overwrite").save()
+            runs.append(time.perf_counter() - start)
+        return min(runs)
+
+    assert seconds("abcdefghij") < 0.6 * seconds("абвгдежзик")
+
+
 def test_name_key_decomposes_every_script(spark):
     names = {" João ": "JOAO", "Й": "И", "Ά": "Α", "№ 5": "NO 5", "ĳssel": "IJSSEL", "ﬁm": "FIM", "a b": "A B"}
     got = spark.createDataFrame([(n,) for n in names], "n string").select("n", name_key("n").alias("k")).collect()
