@@ -18,10 +18,10 @@ from civiclens.functions.privacy import digits_only, hash_id
 from civiclens.operators import registry as R
 from civiclens.operators import scoring as S
 from civiclens.operators import votes as V
-from civiclens.operators.elections import conform_assets
+from civiclens.operators.elections import conform_assets, ingest_donations
 from civiclens.plans import transparency as T
-from civiclens.plans.elections import _assets, _donations
-from civiclens.plans.officials import _tse_officials, link_officials, roster_officials
+from civiclens.plans.elections import _assets, _sets
+from civiclens.plans.officials import linked_records
 from civiclens.plans.registry import enriched_companies, family_contracts
 from civiclens.session import cut_lineage, new_run_dir
 from civiclens.settings import salt_of
@@ -41,8 +41,12 @@ BANDS = [(250, "Critico"), (500, "Baixo"), (750, "Moderado")]
 
 
 def person_records(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
-    """(source, id_externo, person_id) of every official record, stored once."""
-    return cut_lineage(link_officials(spark, tables_dir, salt).select("source", "id_externo", "person_id"), "person_records")
+    """(source, id_externo, person_id, cpf_hash) of every official record, stored once."""
+    return cut_lineage(linked_records(spark, tables_dir, salt).drop("matched_by"), "person_records")
+
+
+def _stored_sets(spark, tables_dir):
+    return cut_lineage(_sets(spark, tables_dir), "candidate_sets")
 
 
 def _of_person(df: DataFrame, people: DataFrame, source: Column, record_id: Column) -> DataFrame:
@@ -55,19 +59,19 @@ def _scored(df: DataFrame, severity: Column) -> DataFrame:
     return df.withColumn("severity", S.clamp01(severity)).withColumn("points", F.round(250 * F.col("severity")).cast("int"))
 
 
-def wealth_vs_income(spark: SparkSession, tables_dir: str, salt: str | None = None, people: DataFrame | None = None) -> DataFrame:
+def wealth_vs_income(spark: SparkSession, tables_dir: str, salt: str | None = None, people: DataFrame | None = None,
+                     sets: DataFrame | None = None) -> DataFrame:
     """Growth of declared wealth between a person's first and last declaration
     against the pay of the years between."""
     s = salt_of(spark, salt)
     people = people if people is not None else person_records(spark, tables_dir, s)
-    assets = _of_person(conform_assets(_assets(spark, tables_dir)), people, F.lit("tse"), F.col("mandatario_id_externo"))
+    assets = _of_person(conform_assets(_assets(spark, tables_dir, sets if sets is not None else _stored_sets(spark, tables_dir))), people, F.lit("tse"), F.col("mandatario_id_externo"))
     years = assets.groupBy("person_id", "ano_eleicao").agg(F.sum("valor_declarado").cast(MONEY_SUM).alias("total"))
     span = years.groupBy("person_id").agg(
         F.min("ano_eleicao").alias("ano_inicial"), F.max("ano_eleicao").alias("ano_final"),
         F.min_by("total", "ano_eleicao").alias("primeiro"), F.max_by("total", "ano_eleicao").alias("ultimo")).filter("ano_final > ano_inicial")
-    tse, _, _ = _tse_officials(spark, tables_dir, s)
-    hashes = roster_officials(spark, tables_dir, s).select("source", "id_externo", "cpf_hash").unionByName(tse.select("source", "id_externo", "cpf_hash"))
-    hashes = hashes.filter(F.col("cpf_hash").isNotNull()).join(people, ["source", "id_externo"]).select("person_id", "cpf_hash").distinct()
+    span = cut_lineage(span, "wealth_spans")
+    hashes = people.filter(F.col("cpf_hash").isNotNull()).select("person_id", "cpf_hash").distinct()
     pay = read_table(spark, tables_dir, "salaries").distinct().select(hash_id("cpf", s, "cpf").alias("cpf_hash"), "ano", "valor_bruto")
     pay = (pay.join(hashes, "cpf_hash").join(span.select("person_id", "ano_inicial", "ano_final"), "person_id")
            .filter("ano > ano_inicial and ano <= ano_final").groupBy("person_id").agg(F.sum("valor_bruto").cast(MONEY_SUM).alias("remuneracao")))
@@ -83,9 +87,10 @@ def wealth_vs_income(spark: SparkSession, tables_dir: str, salt: str | None = No
         "inexplicado", "severity", "points")
 
 
-def sector_donations(spark: SparkSession, tables_dir: str, people: DataFrame) -> DataFrame:
+def sector_donations(spark: SparkSession, tables_dir: str, people: DataFrame, sets: DataFrame | None = None) -> DataFrame:
     """Donations of companies whose industry is known, per person and industry division."""
-    given = _donations(spark, tables_dir).withColumn("_d", digits_only("cpf_cnpj_doador")).filter(F.length("_d") == 14)
+    rows = read_table(spark, tables_dir, "donations", with_seq=True).filter(F.length(digits_only("nr_cpf_cnpj_doador")) == 14)
+    given = ingest_donations(rows, sets if sets is not None else _stored_sets(spark, tables_dir)).withColumn("_d", digits_only("cpf_cnpj_doador"))
     sectors = enriched_companies(spark, tables_dir).filter(F.col("cnae_principal").isNotNull()).select(
         F.col("cnpj_basico").alias("_root"), F.left("cnae_principal", F.lit(2)).alias("setor"))
     given = given.withColumn("_root", F.left("_d", F.lit(8))).join(sectors, "_root")
@@ -102,9 +107,9 @@ def sector_votes(spark: SparkSession, tables_dir: str, people: DataFrame) -> Dat
     return _of_person(votes, people, F.col("source"), F.col("mandatario_id_externo")).select("person_id", "setor", "data", "voto")
 
 
-def _votes_and_donations(spark, tables_dir, people):
+def _votes_and_donations(spark, tables_dir, people, sets=None):
     people = people if people is not None else person_records(spark, tables_dir)
-    return (cut_lineage(sector_votes(spark, tables_dir, people), "sector_votes"), cut_lineage(sector_donations(spark, tables_dir, people), "sector_donations"))
+    return (cut_lineage(sector_votes(spark, tables_dir, people), "sector_votes"), cut_lineage(sector_donations(spark, tables_dir, people, sets), "sector_donations"))
 
 
 def vote_donor_alignment(spark: SparkSession, tables_dir: str, inputs: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
@@ -151,10 +156,11 @@ def amendment_links(spark: SparkSession, tables_dir: str, salt: str | None = Non
 def deductions(spark: SparkSession, tables_dir: str, people: DataFrame) -> DataFrame:
     """(person_id, dimensao, points, metrica) of every dimension that takes
     points, the highest of a person's rows each."""
-    inputs = _votes_and_donations(spark, tables_dir, people)
+    sets = _stored_sets(spark, tables_dir)
+    inputs = _votes_and_donations(spark, tables_dir, people, sets)
     by_record = lambda df: _of_person(df, people, F.col("official_source"), F.col("official_id"))
     parts = {
-        "patrimonio": (wealth_vs_income(spark, tables_dir, people=people), "inexplicado"),
+        "patrimonio": (wealth_vs_income(spark, tables_dir, people=people, sets=sets), "inexplicado"),
         "voto_doador": (vote_donor_alignment(spark, tables_dir, inputs), "pct_favoravel"),
         "contrato_familiar": (by_record(family_contracts(spark, tables_dir)), "valor"),
         "emenda_vinculo": (by_record(amendment_links(spark, tables_dir)), "valor_vinculado"),

@@ -1,6 +1,7 @@
 """The consistency score, its parts, and the transparency jobs that feed it."""
 
 import datetime as dt
+import hashlib
 import json
 
 import pytest
@@ -94,3 +95,18 @@ def test_caucus_members_over_pages(spark, tmp_path):
                             ("frentes/membros", {"frente_id": "6", "titulo": "t", "id_legislatura": "57"}, 1, {"dados": []}), ("frentes/membros", {"frente_id": "7"}, 1, "{")])
     got = {r.frente_id: (r.titulo, r.membros) for r in transparency.assemble_caucuses(spark, str(tmp_path)).collect()}
     assert got == {5: ("new", [1, 3]), 6: ("t", [])}
+
+
+def test_wealth_reads_assets_and_candidates_once(spark, tmp_path):
+    # People, ids and amounts made up for this test.
+    spark.createDataFrame([("10", 2018, "2018", "Ana", "11111111111", "1", "SENADOR", "P", "SP", "APTO", "ELEITO")],
+                          "sq_candidato string, dump_year int, ano_eleicao string, nm_candidato string, nr_cpf_candidato string, nr_candidato string, ds_cargo string, "
+                          "sg_partido string, sg_uf string, ds_situacao_candidatura string, ds_sit_tot_turno string").write.parquet(f"{tmp_path}/candidates.parquet")
+    spark.createDataFrame([("10", 2018, "2018", "Casa", "x", "100,00"), ("10", 2018, "2022", "Casa", "x", "300,00")],
+                          "sq_candidato string, dump_year int, ano_eleicao string, ds_tipo_bem_candidato string, ds_bem_candidato string, vr_bem_candidato string") \
+        .write.parquet(f"{tmp_path}/assets.parquet")
+    spark.sql("select '11111111111' cpf, 2020 ano, 'x' orgao, 50.00bd valor_bruto").write.parquet(f"{tmp_path}/salaries.parquet")
+    people = spark.createDataFrame([("tse", "10", "p", hashlib.sha256(b"s:11111111111").hexdigest())], "source string, id_externo string, person_id string, cpf_hash string")
+    got = scoring.wealth_vs_income(spark, str(tmp_path), "s", people)
+    assert [(r.person_id, r.crescimento, r.remuneracao, r.points) for r in got.collect()] == [("p", 200, 50, 188)]
+    assert not [f for f in got.inputFiles() if "assets.parquet" in f or "candidates.parquet" in f]
