@@ -100,10 +100,12 @@ def sector_donations(spark: SparkSession, tables_dir: str, people: DataFrame, se
 def sector_votes(spark: SparkSession, tables_dir: str, people: DataFrame) -> DataFrame:
     """Votes of each person on bills that concern an industry division, once for each division."""
     raw = read_table(spark, tables_dir, "votes")
-    sectors = (raw.select("source", F.col("id_votacao").alias("votacao_id_externo"), "data", "id_proposicao").distinct()
+    sectors = cut_lineage(raw.select("source", F.col("id_votacao").alias("votacao_id_externo"), "data", "id_proposicao").distinct()
                .join(read_table(spark, tables_dir, "bill_sectors"), "id_proposicao")
-               .select("source", "votacao_id_externo", "data", F.col("divisao_cnae").alias("setor")).distinct())
-    votes = V.conform_votes(raw)[0].join(sectors, ["source", "votacao_id_externo", "data"])
+               .select("source", "votacao_id_externo", "data", F.col("divisao_cnae").alias("setor")).distinct(), "roll_call_sectors")
+    # Votes are accepted or rejected by roll call, so those without an industry can go first.
+    roll_calls = sectors.select("source", F.col("votacao_id_externo").alias("id_votacao"), "data").distinct()
+    votes = V.conform_votes(raw.join(roll_calls, V.ROLL_CALL, "left_semi"))[0].join(sectors, ["source", "votacao_id_externo", "data"])
     return _of_person(votes, people, F.col("source"), F.col("mandatario_id_externo")).select("person_id", "setor", "data", "voto")
 
 

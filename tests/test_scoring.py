@@ -110,3 +110,19 @@ def test_wealth_reads_assets_and_candidates_once(spark, tmp_path):
     got = scoring.wealth_vs_income(spark, str(tmp_path), "s", people)
     assert [(r.person_id, r.crescimento, r.remuneracao, r.points) for r in got.collect()] == [("p", 200, 50, 188)]
     assert not [f for f in got.inputFiles() if "assets.parquet" in f or "candidates.parquet" in f]
+
+
+def test_only_votes_on_bills_with_an_industry_are_conformed(spark, tmp_path, monkeypatch):
+    at = dt.datetime(2024, 6, 1)
+    votes = [(1, "camara", "a", at, 7, "Sim", 1, 0, DAY), (1, "camara", "b", at, 8, "Sim", 1, 0, DAY), (1, "camara", "c", at, None, "Sim", 1, 0, DAY),
+             (1, "camara", "d", at, 7, "Sim", 1, 0, DAY), (2, "camara", "d", at, None, "?", 1, 1, DAY)]
+    spark.createDataFrame(votes, "legislator_id long, source string, id_votacao string, data timestamp, id_proposicao long, voto string, page int, pos int, run_date date") \
+        .write.parquet(f"{tmp_path}/votes.parquet")
+    spark.createDataFrame([(7, "01"), (7, "02"), (7, "02")], "id_proposicao long, divisao_cnae string").write.parquet(f"{tmp_path}/bill_sectors.parquet")
+    people = spark.createDataFrame([("camara", "1", "p"), ("camara", "2", "q")], "source string, id_externo string, person_id string")
+    conform, seen = scoring.V.conform_votes, []
+    monkeypatch.setattr(scoring.V, "conform_votes", lambda v: seen.append(v) or conform(v))
+    got = scoring.sector_votes(spark, str(tmp_path), people).collect()
+    # The unknown vote rejects the whole roll call d, though its own row names no bill.
+    assert sorted((r.person_id, r.setor, r.voto) for r in got) == [("p", "01", "Sim"), ("p", "02", "Sim")]
+    assert {r.id_votacao for r in seen[0].collect()} == {"a", "d"}
