@@ -15,14 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclens.functions.privacy import digits_only, hash_id
-from civiclens.operators import registry as R
 from civiclens.operators import scoring as S
 from civiclens.operators import votes as V
 from civiclens.operators.elections import conform_assets, ingest_donations
 from civiclens.plans import transparency as T
 from civiclens.plans.elections import _assets, _sets
 from civiclens.plans.officials import linked_records
-from civiclens.plans.registry import enriched_companies, family_contracts
+from civiclens.plans.registry import enriched_companies, family_contracts, relatives_partnerships
 from civiclens.session import cut_lineage, new_run_dir
 from civiclens.settings import salt_of
 from civiclens.sources.tables import read_table, store_partitioned
@@ -134,19 +133,18 @@ def vote_shift_after_donation(spark: SparkSession, tables_dir: str, inputs: tupl
     return _scored(shift, F.col("variacao") / 100)
 
 
-def amendment_links(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
+def amendment_links(spark: SparkSession, tables_dir: str, salt: str | None = None, partnerships: DataFrame | None = None) -> DataFrame:
     """Per official: the amendments that the official wrote and that pay a
     relative or a company in which a relative is a partner, and their share of
     all that the official's amendments paid."""
     s = salt_of(spark, salt)
     kin = read_table(spark, tables_dir, "relatives").filter(F.length(digits_only("relative_cpf")) == 11).select(
-        "official_source", "official_id", hash_id("relative_cpf", s, "cpf").alias("_hash")).distinct()
-    partners = R.ingest_partners(read_table(spark, tables_dir, "registry_partners")).filter("tipo_socio = 2").select(
-        hash_id("cpf_cnpj_socio", s, "cpf").alias("_hash"), F.col("cnpj_basico").alias("_root"))
-    written = T.amendment_edges(spark, tables_dir).select("official_source", "official_id", "numero").join(
-        T.latest_amendments(spark, tables_dir, s)[0], "numero")
-    people = written.join(kin.withColumnRenamed("_hash", "beneficiario_hash"), ["official_source", "official_id", "beneficiario_hash"], "left_semi")
-    companies = written.join(kin.join(partners, "_hash").select("official_source", "official_id", F.col("_root").alias("beneficiario_raiz")).distinct(),
+        "official_source", "official_id", hash_id("relative_cpf", s, "cpf").alias("beneficiario_hash")).distinct()
+    partnerships = partnerships if partnerships is not None else relatives_partnerships(spark, tables_dir)
+    amendments = cut_lineage(T.latest_amendments(spark, tables_dir, s)[0], "latest_amendments")
+    written = T.authorships(spark, tables_dir, amendments).select("official_source", "official_id", "numero").join(amendments, "numero")
+    people = written.join(kin, ["official_source", "official_id", "beneficiario_hash"], "left_semi")
+    companies = written.join(partnerships.select("official_source", "official_id", F.col("cnpj_basico").alias("beneficiario_raiz")).distinct(),
                              ["official_source", "official_id", "beneficiario_raiz"], "left_semi")
     key = ["official_source", "official_id"]
     linked = people.unionByName(companies).select(*key, "numero", "valor_pago").distinct().groupBy(*key).agg(
@@ -160,12 +158,13 @@ def deductions(spark: SparkSession, tables_dir: str, people: DataFrame) -> DataF
     points, the highest of a person's rows each."""
     sets = _stored_sets(spark, tables_dir)
     inputs = _votes_and_donations(spark, tables_dir, people, sets)
+    partnerships = cut_lineage(relatives_partnerships(spark, tables_dir), "relatives_partnerships")
     by_record = lambda df: _of_person(df, people, F.col("official_source"), F.col("official_id"))
     parts = {
         "patrimonio": (wealth_vs_income(spark, tables_dir, people=people, sets=sets), "inexplicado"),
         "voto_doador": (vote_donor_alignment(spark, tables_dir, inputs), "pct_favoravel"),
-        "contrato_familiar": (by_record(family_contracts(spark, tables_dir)), "valor"),
-        "emenda_vinculo": (by_record(amendment_links(spark, tables_dir)), "valor_vinculado"),
+        "contrato_familiar": (by_record(family_contracts(spark, tables_dir, partnerships=partnerships)), "valor"),
+        "emenda_vinculo": (by_record(amendment_links(spark, tables_dir, partnerships=partnerships)), "valor_vinculado"),
         "gabinete_familiar": (by_record(T.family_hiring(spark, tables_dir)), "n_parentes"),
         "voto_pos_doacao": (vote_shift_after_donation(spark, tables_dir, inputs), "variacao"),
     }

@@ -126,3 +126,11 @@ def test_only_votes_on_bills_with_an_industry_are_conformed(spark, tmp_path, mon
     # The unknown vote rejects the whole roll call d, though its own row names no bill.
     assert sorted((r.person_id, r.setor, r.voto) for r in got) == [("p", "01", "Sim"), ("p", "02", "Sim")]
     assert {r.id_votacao for r in seen[0].collect()} == {"a", "d"}
+
+
+def test_staff_acts_are_parsed_once(spark, tmp_path):
+    pages(spark, tmp_path, [("atos-pessoal", {}, 1, [{"nome": "Ana", "cpf": "11111111111"}, {"nome": "Rui", "cpf": "12"}, {"nome": "Eva", "cpf": " "}]), ("atos-pessoal", {}, 1, "[{")])
+    got = transparency.conform_appointments(spark, str(tmp_path), out_dir=f"{tmp_path}/out")
+    assert [r.pessoa_nome for r in got.collect()] == ["Ana"]
+    assert {(r.page_id, r.pos, r.reason) for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()} == {(0, 1, "cpf invalido"), (1, None, "corpo nao e JSON")}
+    assert not [f for f in got.inputFiles() if "portal_pages" in f]
