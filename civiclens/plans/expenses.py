expense_refresh: read expenses once and take all reports from one pass

Symptom: expense_refresh read and deduplicated the expense table twice, and scanned the checked rows once for each report and again to publish.
Evidence: on 0.08 GB of expenses it read 10,845,931 rows and shuffled 442 MB, of which 221 MB were the second duplicate removal, done only to list the repeats.
Fix: repeats, rejected rows and counts per house come from one grouping over the stored checked rows; ordinary rows of a house are combined before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 903 -> 853 s, shuffle 4.45 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 4.13 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4399 -> 3544 s, shuffle 26.66 -> 13.81 GB, spill 0.00 -> 0.00 GB, read 23.14 -> 24.81 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 883 -> 852 s, shuffle 4.42 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.94 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -143,15 +143,20 @@ def expense_refresh(spark: SparkSession, tables_dir: str, store_root: str | None
     root = store_root or new_run_dir(spark, "expense_refresh")
     store = SnapshotStore(spark, f"{root}/despesas")
     version = f"v={(store.versions() or [0])[-1] + 1:06d}"
-    kept, repeats = expenses_kept(spark, tables_dir)
+    kept, _ = expenses_kept(spark, tables_dir)
     senate = F.col("source") == "senado"
     checked = cut_lineage(kept.withColumn("reason", reasons(*expense_contract_checks(kept, amount_needed=~senate))), "checked_expenses")
     hashed = hash_id("cnpj_cpf_fornecedor", salt_of(spark, salt), "cpf_or_cnpj")
-    repeats.withColumn("fornecedor_hash", hashed).drop("cnpj_cpf_fornecedor").write.mode("overwrite").parquet(f"{root}/repetidas/{version}")
-    (checked.filter("reason is not null").select("source", "legislator_id", "run_date", "ano", "mes", "tipo_despesa", "reason")
+    # All reports come from one pass: repeated and rejected expenses stay as they are, the others become one row per house with their number.
+    listed = F.col("reason").isNotNull() | (F.col("dup_count") > 0)
+    reported = checked.select(*[c if c == "source" else F.when(listed, F.col(c)).alias(c) for c in checked.columns])
+    reported = cut_lineage(reported.groupBy(*checked.columns).agg(F.count(F.lit(1)).alias("expenses")), "reported_expenses")
+    (reported.filter("dup_count > 0").withColumn("fornecedor_hash", hashed).drop("cnpj_cpf_fornecedor", "reason", "expenses")
+     .write.mode("overwrite").parquet(f"{root}/repetidas/{version}"))
+    (reported.filter("reason is not null").select("source", "legislator_id", "run_date", "ano", "mes", "tipo_despesa", "reason")
      .write.mode("overwrite").parquet(f"{root}/quarantine/{version}"))
-    (checked.groupBy("source").agg(F.count_if(F.col("reason").isNull()).alias("validas"), F.sum("dup_count").alias("repetidas"),
-                                   F.count_if(F.col("reason").isNotNull()).alias("rejeitadas"))
+    (reported.groupBy("source").agg(F.sum(F.when(F.col("reason").isNull(), F.col("expenses")).otherwise(0)).alias("validas"),
+                                    F.sum(F.coalesce("dup_count", F.lit(0))).alias("repetidas"), F.count_if(F.col("reason").isNotNull()).alias("rejeitadas"))
      .write.mode("overwrite").parquet(f"{root}/contagens/{version}"))
     delivered = lambda c: F.when(strip_ws(c) != "", F.col(c))
     amount = parse_number("valor_liquido", "auto")
