@@ -119,16 +119,22 @@ def shared_suppliers(spark: SparkSession, tables_dir: str, salt: str | None = No
     s = salt_of(spark, salt)
     people = cut_lineage(link_officials(spark, tables_dir, s).select("source", "id_externo", "person_id"), "person_records")
 
-    def side(rows: DataFrame, source, record, supplier: str, amount, name: str) -> DataFrame:
+    def paid(rows: DataFrame, source, record, supplier: str, amount) -> DataFrame:
         rows = rows.select(source.alias("source"), record.cast("string").alias("id_externo"), hash_id(supplier, s, "cpf_or_cnpj").alias("fornecedor_hash"), amount.alias("v"))
         return (rows.filter("fornecedor_hash is not null and v is not null").groupBy("source", "id_externo", "fornecedor_hash")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("v")).join(people, ["source", "id_externo"])
-                .groupBy("person_id", "fornecedor_hash").agg(F.sum("n").alias(f"n_{name}"), F.sum("v").cast("decimal(28,2)").alias(f"total_{name}")))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("v")))
+
+    def totals(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        return rows.groupBy("person_id", "fornecedor_hash", *keys).agg(F.sum("n").alias(f"n_{name}"), F.sum("v").cast("decimal(28,2)").alias(f"total_{name}"))
 
     kept, _ = expenses_kept(spark, tables_dir)
-    office = side(kept, F.col("source"), F.col("legislator_id"), "cnpj_cpf_fornecedor", parse_number("valor_liquido", "auto"), "gabinete")
-    campaign = side(ingest_campaign_expenses(spark, tables_dir), F.lit("tse"), F.col("sq_candidato"), "cnpj_cpf_fornecedor", F.col("valor"), "campanha")
-    return office.join(campaign, ["person_id", "fornecedor_hash"])
+    office = paid(kept, F.col("source"), F.col("legislator_id"), "cnpj_cpf_fornecedor", parse_number("valor_liquido", "auto"))
+    campaign = paid(ingest_campaign_expenses(spark, tables_dir), F.lit("tse"), F.col("sq_candidato"), "cnpj_cpf_fornecedor", F.col("valor"))
+    campaign = totals(campaign.join(people, ["source", "id_externo"]), "campanha")
+    # The campaigns' suppliers go to every record of their person, so office payments meet them where they were summed and aren't shuffled again.
+    both = office.join(campaign.join(people, "person_id"), ["source", "id_externo", "fornecedor_hash"])
+    return (totals(both, "gabinete", "n_campanha", "total_campanha")
+            .select("person_id", "fornecedor_hash", "n_gabinete", "total_gabinete", "n_campanha", "total_campanha"))
 
 
 def expense_refresh(spark: SparkSession, tables_dir: str, store_root: str | None = None, salt: str | None = None) -> DataFrame:
