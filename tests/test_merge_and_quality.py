@@ -145,3 +145,15 @@ def test_numbering_spreads_a_hot_group_and_stays_dense(spark):
     for g in ("hot", "cold"):
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
         assert [got[(g, r[2])] for r in ordered] == list(range(1, len(ordered) + 1))
+
+
+def test_numbering_shuffles_rows_only_into_their_ranges(spark):
+    from civiclens.operators.ranking import number_rows
+    rows = [("a", 2), ("a", 1), ("a", 1), ("a", None), ("b", 5), (None, 1)]
+    out = number_rows(spark.createDataFrame(rows, "g string, v int"), ["g"], [F.col("v").desc_nulls_last()], "seq", partitions=4)
+    # rows without a group have no list to be numbered in
+    assert sorted((r.g, r.seq, r.v) for r in out.collect()) == [("a", 1, 2), ("a", 2, 1), ("a", 3, 1), ("a", 4, None), ("b", 1, 5)]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "Window" not in plan
+    empty = number_rows(spark.createDataFrame([], "g string, v int"), ["g"], [F.col("v")])
+    assert empty.columns == ["g", "v", "seq"] and empty.count() == 0
